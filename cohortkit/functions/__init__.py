@@ -2,6 +2,9 @@
 
 from cohortkit.functions.keyed_hash import (
     DEFAULT_SEED,
+    hash_below,
+    key_part,
+    key_text,
     keyed_hash,
     keyed_sample_predicate,
     int_between,
@@ -18,6 +21,9 @@ from cohortkit.functions.labels import (
 
 __all__ = [
     "DEFAULT_SEED",
+    "hash_below",
+    "key_part",
+    "key_text",
     "keyed_hash",
     "keyed_sample_predicate",
     "int_between",

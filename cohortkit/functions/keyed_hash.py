@@ -29,14 +29,24 @@ def _as_column(key: str | Column) -> Column:
     return F.col(key) if isinstance(key, str) else key
 
 
+def key_part(*keys: str | Column) -> Column:
+    """The ``|k1|k2...`` tail of a hashed text, NULL keys written as ``<null>``."""
+    parts = []
+    for k in keys:
+        parts += [F.lit("|"), F.coalesce(_as_column(k).cast("string"), F.lit(NULL_KEY))]
+    return F.concat(*parts)
+
+
+def key_text(salt: str, *keys: str | Column, seed: int = DEFAULT_SEED) -> Column:
+    """The text ``seed|salt|k1|k2...`` that the keyed hash digests."""
+    if not keys:
+        raise ValueError("a keyed hash needs at least one key")
+    return F.concat(F.lit(f"{seed}|{salt}"), key_part(*keys))
+
+
 def keyed_hash(salt: str, *keys: str | Column, seed: int = DEFAULT_SEED) -> Column:
     """Unsigned 32-bit keyed hash of ``keys`` under ``salt`` and ``seed`` (a bigint column)."""
-    if not keys:
-        raise ValueError("keyed_hash needs at least one key")
-    parts = [F.lit(f"{seed}|{salt}")] + [
-        F.coalesce(_as_column(k).cast("string"), F.lit(NULL_KEY)) for k in keys
-    ]
-    digest = F.md5(F.concat_ws("|", *parts))
+    digest = F.md5(key_text(salt, *keys, seed=seed))
     return F.conv(F.substring(digest, 1, 8), 16, 10).cast("bigint")
 
 
@@ -62,8 +72,23 @@ def sample_threshold(fraction: float) -> int:
     return int(fraction * HASH_RANGE)
 
 
+def hash_below(text: Column, fraction: float) -> Column:
+    """True when the keyed hash of ``text`` is below ``sample_threshold(fraction)``.
+
+    Compares the MD5 hex digest with the threshold written as 8 lower-case hex
+    digits: the digest's first 8 digits are below it exactly when the hash
+    is, and an equal prefix makes the longer digest compare greater. This
+    skips the hex-to-integer conversion on what is often the hottest
+    expression of a job.
+    """
+    threshold = sample_threshold(fraction)
+    if threshold >= HASH_RANGE:
+        return F.lit(True)
+    return F.md5(text) < F.lit(f"{threshold:08x}")
+
+
 def keyed_sample_predicate(
     fraction: float, *keys: str | Column, salt: str = "sample", seed: int = DEFAULT_SEED
 ) -> Column:
     """Boolean column: keep the row in a keyed Bernoulli sample of ``fraction``."""
-    return keyed_hash(salt, *keys, seed=seed) < F.lit(sample_threshold(fraction))
+    return hash_below(key_text(salt, *keys, seed=seed), fraction)

@@ -23,7 +23,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortkit.functions.keyed_hash import DEFAULT_SEED, int_between, keyed_hash, keyed_sample_predicate, pick
+from cohortkit.functions.keyed_hash import DEFAULT_SEED, hash_below, int_between, key_part, keyed_hash, pick
 from cohortkit.functions.labels import NOT_VACCINATED, VACCINATED, dose_label
 from cohortkit.operators.crosstab import category_counts
 from cohortkit.operators.relational import cross_with_small, distinct_count
@@ -132,10 +132,18 @@ def cohort_of(
     fraction: float = COHORT_FRACTION,
     seed: int = DEFAULT_SEED,
 ) -> DataFrame:
-    """The sampled cohort: one row per kept (usable location row, user) pair."""
-    users = spread(enriched_users(names, seed), "userName")
-    locs = usable_locations(locations)
-    keep = keyed_sample_predicate(fraction, F.col("country"), F.col("userName"), seed=seed)
+    """The sampled cohort: one row per kept (usable location row, user) pair.
+
+    A pair is kept when ``h('sample', country, userName)`` falls below the
+    fraction. The hashed text is assembled from a prefix computed once per
+    location row and a suffix computed once per user, so each pair costs
+    one concatenation and one digest.
+    """
+    users = spread(enriched_users(names, seed), "userName").withColumn("__suffix", key_part("userName"))
+    locs = usable_locations(locations).withColumn(
+        "__prefix", F.concat(F.lit(f"{seed}|sample"), key_part("country"))
+    )
+    keep = hash_below(F.concat(F.col("__prefix"), F.col("__suffix")), fraction)
     return cross_with_small(users, locs, condition=keep).select(*COHORT_COLUMNS)
 
 
@@ -284,29 +292,29 @@ def attach_group_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def stage_row_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Row counts at each stage of the report: names, users, locations, cohort, report."""
+    """Row counts at each stage of the report: names, users, locations, cohort, report.
+
+    Three one-row aggregations, each turned into its stage rows with
+    ``explode``, so that no aggregation (in particular the cohort) runs twice.
+    """
     t = Tables(spark, tables_dir)
-    names_stats = t.baby_names.agg(
-        F.count(F.lit(1)).alias("names_rows"), distinct_count("first_name").alias("distinct_users")
+
+    def stages(df: DataFrame, named: dict) -> DataFrame:
+        rows = F.array(*[F.struct(F.lit(k).alias("stage"), v.cast("bigint").alias("rows")) for k, v in named.items()])
+        return df.select(F.explode(rows).alias("s")).select("s.stage", "s.rows")
+
+    names_stats = stages(
+        t.baby_names,
+        {"names_rows": F.count(F.lit(1)), "distinct_users": distinct_count("first_name")},
     )
-    location_stats = usable_locations(t.locations).agg(F.count(F.lit(1)).alias("location_rows"))
+    location_stats = stages(usable_locations(t.locations), {"location_rows": F.count(F.lit(1))})
     report = report_of(cohort_of(t.locations, t.baby_names))
     status_total = sum(F.coalesce(F.col(c), F.lit(0)) for c in REPORT_STATUS_COLUMNS)
-    report_stats = report.agg(
-        F.coalesce(F.sum(status_total), F.lit(0)).cast("bigint").alias("cohort_rows"),
-        F.count(F.lit(1)).alias("report_rows"),
-    )
-
-    def stage(df: DataFrame, name: str) -> DataFrame:
-        return df.select(F.lit(name).alias("stage"), F.col(name).cast("bigint").alias("rows"))
-
-    return (
-        stage(names_stats, "names_rows")
-        .unionByName(stage(names_stats, "distinct_users"))
-        .unionByName(stage(location_stats, "location_rows"))
-        .unionByName(stage(report_stats, "cohort_rows"))
-        .unionByName(stage(report_stats, "report_rows"))
+    report_stats = stages(
+        report,
+        {"cohort_rows": F.coalesce(F.sum(status_total), F.lit(0)), "report_rows": F.count(F.lit(1))},
     )
+    return names_stats.unionByName(location_stats).unionByName(report_stats)
 
 
 # ---------------------------------------------------------------------------

@@ -182,10 +182,20 @@ def change_log(country_store: DataFrame, drops: DataFrame) -> DataFrame:
 
 
 def upsert_change_log(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:
-    """The per-drop change log of loading every drop, written beside the store."""
+    """Load every drop into the store and write the per-drop change log beside it.
+
+    Under ``work_dir`` (by default a new folder under the checkpoint folder):
+    ``store`` holds the initial table and the loaded table as two versions,
+    ``change_log`` the log, ``rejects`` the rows without a country.
+    """
     t = Tables(spark, tables_dir)
     work = work_dir or new_work_dir(spark, "upsert_change_log")
-    log = change_log(t.country_store, t.report_drops)
+    store = KeyedStore(spark, f"{work}/store")
+    if store.latest_version() is None:
+        store.commit(store_from_table(t.country_store))
+    initial = store.read(store.versions()[0])
+    upsert_into_store(store, t.report_drops, rejects_dir=f"{work}/rejects")
+    log = change_log(public_view(initial).withColumnRenamed("updated_at", "loaded_at"), t.report_drops)
     log.write.mode("errorifexists").parquet(f"{work}/change_log")
     return spark.read.parquet(f"{work}/change_log")
 

@@ -68,7 +68,11 @@ def orchestrated_run(spark: SparkSession, tables_dir: str, work_dir: str | None
     run_date, ready_at = newest["g"]["run_date"], newest["g"]["ready_at"]
 
     names = t.baby_names.where(F.col("landed_at") <= F.lit(ready_at).cast("timestamp_ntz"))
-    report = report_of(cohort_of(t.locations, names))
+    # The report is written once as a table: the single-file export checks its
+    # size and then writes it, and neither should compute the cohort again.
+    report_table = f"{work}/reports/run_date={run_date}"
+    report_of(cohort_of(t.locations, names)).write.mode("errorifexists").parquet(report_table)
+    report = spark.read.parquet(report_table)
     outbound = f"{work}/outbound"
     report_path = export_csv_single_file(report, outbound, REPORT_FILE.format(run_date=run_date))
     marker = spark.createDataFrame([(run_date, report_path)], "run_date string, report_path string")

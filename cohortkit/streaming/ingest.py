@@ -72,3 +72,30 @@ def ingest_available(
 def read_ingested(spark: SparkSession, table_dir: str) -> DataFrame:
     """The ingested table; only committed batches are visible."""
     return spark.read.parquet(table_dir)
+
+
+def start_manifest(
+    spark: SparkSession,
+    landing_dir: str,
+    schema: T.StructType,
+    key: str,
+    table_dir: str,
+    checkpoint_dir: str,
+    file_format: str = "parquet",
+    options: dict[str, str] | None = None,
+) -> StreamingQuery:
+    """Take in landed notice files, keeping each ``key`` once however often it is delivered.
+
+    The keys seen so far live in the stream's state store, so a copy that
+    arrives in a later micro-batch, or after a restart, is still dropped.
+    Arrival order does not matter: copies are identical, so whichever comes
+    first is the row kept. State grows with the number of distinct keys,
+    one small entry each.
+    """
+    rows = landed_files(spark, landing_dir, schema, file_format, options).dropDuplicates([key])
+    return (
+        rows.writeStream.format("parquet")
+        .option("checkpointLocation", checkpoint_dir)
+        .trigger(availableNow=True)
+        .start(table_dir)
+    )

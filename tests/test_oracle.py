@@ -52,6 +52,7 @@ JOBS = [
     (notices.inputs_ready_gate, notices.INPUTS_READY_GATE_SQL),
     (notices.marker_triggered_load, notices.MARKER_TRIGGERED_LOAD_SQL),
     (exports.csv_export, exports.EXPORT_ROUND_TRIP_SQL),
+    (exports.report_reload, cohort.COUNTRY_REPORT_SQL),
 ]
 
 # Jobs whose results run to millions of rows are compared as counted multisets.

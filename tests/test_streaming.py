@@ -72,3 +72,24 @@ def test_triggered_upsert_equals_batch_load_with_late_and_replayed_drops(spark):
     assert {r[0]: r[2] for r in streamed} == {"Aland": 5, "Borea": 2}
     rejects = spark.read.parquet(f"{work}/rejects")
     assert rejects.where(F.col("country").isNull()).count() == 1
+
+
+def test_manifest_stream_drops_copies_across_batches_and_restarts(spark):
+    from cohortkit.sources.tables import INBOUND_FILES_SCHEMA
+    from cohortkit.streaming.ingest import start_manifest
+
+    work = new_work_dir(spark, "manifest_test")
+    at = datetime.datetime(2024, 3, 1, 8)
+    notice = lambda i, kind: (i, f"outbound/reports/{kind}_{i}", kind, 10, at, "20240301")
+    deliveries = [
+        [notice(1, "report"), notice(2, "ready"), notice(2, "ready")],
+        [notice(3, "ready"), notice(1, "report")],  # a copy in a later batch
+        [notice(2, "ready")],  # and one after a restart
+    ]
+    for rows in deliveries:
+        spark.createDataFrame(rows, INBOUND_FILES_SCHEMA).coalesce(1).write.mode("append").parquet(f"{work}/landing")
+        start_manifest(
+            spark, f"{work}/landing", INBOUND_FILES_SCHEMA, "event_id", f"{work}/out", f"{work}/ckpt"
+        ).awaitTermination()
+    got = sorted(r.event_id for r in read_ingested(spark, f"{work}/out").collect())
+    assert got == [1, 2, 3]
