@@ -27,7 +27,7 @@ from cohortkit.functions.keyed_hash import DEFAULT_SEED, hash_below, int_between
 from cohortkit.functions.labels import NOT_VACCINATED, VACCINATED, dose_label
 from cohortkit.operators.crosstab import category_counts
 from cohortkit.operators.relational import cross_with_small, distinct_count
-from cohortkit.session import broadcast_if_small
+from cohortkit.session import DEFAULT_BROADCAST_ROWS, row_count_at_most
 from cohortkit.sources.tables import Tables
 
 # Health statuses, in hash-index order.
@@ -193,17 +193,19 @@ def dose_report_of(cohort: DataFrame) -> DataFrame:
     return _per_country(cohort, {str(d): F.col("medCount") == d for d in doses})
 
 
-def with_group_counts(cohort: DataFrame) -> DataFrame:
+def with_group_counts(cohort: DataFrame, countries_bounded: bool = False) -> DataFrame:
     """Each cohort row plus its country's counts per vaccine, counted over the whole cohort.
 
     The per-country totals are aggregated (partially, then finally) and
     joined back NULL-safely, so NULL-country rows get their group's counts.
-    The totals have one row per country of the location list, whose size is
-    checked before it is broadcast; the detail rows are never shuffled.
+    With ``countries_bounded`` the caller vouches that the cohort has a
+    bounded number of countries, and the totals are broadcast so the detail
+    rows are never shuffled; otherwise Spark picks the join.
     """
     columns = {v: F.col("med") == v for v in VACCINE_VALUES}
     totals = category_counts(cohort, ["country"], columns).withColumnRenamed("country", "__country")
-    totals, _ = broadcast_if_small(totals)
+    if countries_bounded:
+        totals = F.broadcast(totals)
     joined = cohort.join(totals, cohort["country"].eqNullSafe(totals["__country"]), "left")
     return joined.select(*COHORT_COLUMNS, *VACCINE_VALUES)
 
@@ -286,9 +288,15 @@ def status_vaccine_crosstab(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def attach_group_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Cohort rows with their country's per-vaccine totals beside them."""
+    """Cohort rows with their country's per-vaccine totals beside them.
+
+    A cohort has at most one country per usable location row, so once the
+    location list's size is checked the totals are known to be small enough
+    to broadcast, without counting them (which would cost a cohort pass).
+    """
     t = Tables(spark, tables_dir)
-    return with_group_counts(cohort_of(t.locations, t.baby_names))
+    bounded = row_count_at_most(usable_locations(t.locations), DEFAULT_BROADCAST_ROWS)
+    return with_group_counts(cohort_of(t.locations, t.baby_names), countries_bounded=bounded)
 
 
 def stage_row_counts(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -6,9 +6,10 @@ same ``event_id``; each job below treats such copies as one notice.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cohortkit.operators.ordered import last_before
 from cohortkit.plans.reports import store_from_table, upsert_into_store
 from cohortkit.session import new_work_dir
 from cohortkit.sources.keyed_store import KeyedStore
@@ -56,15 +57,16 @@ def inputs_ready_gate(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def match_markers(notices: DataFrame) -> DataFrame:
+def match_markers(notices: DataFrame, segment_unit: str = "hour") -> DataFrame:
     """Each ready marker with the report it announces.
 
     The report is the latest ``report`` notice of the same run date that
     landed no later than the marker (ties to the greater path). This is an
-    as-of join done as one ordered pass per run date: markers and reports are
-    interleaved by time, reports before markers at equal times, and each
-    marker takes the last report seen so far. No marker is paired with every
-    report of its date.
+    as-of join done as an ordered pass: markers and reports of a run date
+    are interleaved by time, reports before markers at equal times, and each
+    marker takes the last report before it. No marker is paired with every
+    report of its date, and the pass is split by ``segment_unit`` of the
+    landing time so that a busy run date is spread over several tasks.
     """
     unique = manifest(notices)
     markers = unique.where(F.col("kind") == READY_KIND).select(
@@ -73,14 +75,15 @@ def match_markers(notices: DataFrame) -> DataFrame:
     reports = unique.where(F.col("kind") == REPORT_KIND).select(
         F.lit(None).cast("bigint").alias("event_id"), "run_date", "landed_at", F.lit(0).alias("is_marker"), "file_path"
     )
-    timeline = markers.unionByName(reports)
-    so_far = (
-        Window.partitionBy("run_date")
-        .orderBy("landed_at", "is_marker", "file_path")
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    )
     report = F.when(F.col("is_marker") == 0, F.struct(F.col("file_path").alias("path"), F.col("landed_at").alias("at")))
-    matched = timeline.withColumn("report", F.last(report, ignorenulls=True).over(so_far))
+    matched = last_before(
+        markers.unionByName(reports),
+        keys=["run_date"],
+        order=["landed_at", "is_marker", "file_path"],
+        segment=F.date_trunc(segment_unit, "landed_at"),
+        value=report,
+        out="report",
+    )
     return matched.where(F.col("is_marker") == 1).select(
         "event_id",
         "run_date",

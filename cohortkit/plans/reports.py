@@ -16,9 +16,10 @@ before the shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cohortkit.operators.ordered import last_before
 from cohortkit.session import broadcast_if_small, new_work_dir
 from cohortkit.sources.keyed_store import KeyedStore
 from cohortkit.sources.tables import REPORT_COUNTS, Tables
@@ -142,27 +143,36 @@ def _same_values(prefix_a: str, prefix_b: str) -> Column:
     return cond
 
 
-def change_log(country_store: DataFrame, drops: DataFrame) -> DataFrame:
+def change_log(country_store: DataFrame, drops: DataFrame, segment_unit: str = "day") -> DataFrame:
     """Per drop, the store keys it inserted, changed and left as they were.
 
     Drops apply in ascending (published_at, drop_id). The value a drop meets
-    for a key is what the previous drop naming that key wrote (a ``lag`` over
-    the drops of that key), or the initial table's item if none did.
+    for a key is what the previous drop naming that key wrote, or the
+    initial table's item if none did. The look-back runs per (country,
+    ``segment_unit`` of published_at) with a carry between segments, so a
+    country named by every drop does not put all its drops in one task.
     """
     winners = drop_winners(drops)
-    by_key = Window.partitionBy("country").orderBy("published_at", "drop_id")
     value_cols = ["continent", *REPORT_COUNTS]
-    with_prev = winners.select(
-        "*",
-        F.lag("drop_id").over(by_key).alias("prev_drop"),
-        *[F.lag(c).over(by_key).alias(f"prev_{c}") for c in value_cols],
+    own = F.struct(F.lit(True).alias("seen"), *[F.col(c).alias(c) for c in value_cols])
+    with_prev = last_before(
+        winners,
+        keys=["country"],
+        order=["published_at", "drop_id"],
+        segment=F.date_trunc(segment_unit, "published_at"),
+        value=own,
+        out="prev",
+    ).select(
+        *winners.columns,
+        F.col("prev.seen").isNotNull().alias("has_prev"),
+        *[F.col(f"prev.{c}").alias(f"prev_{c}") for c in value_cols],
     )
     initial = country_store.select("country", *[F.col(c).alias(f"init_{c}") for c in value_cols]).withColumn(
         "in_store", F.lit(True)
     )
     initial, _ = broadcast_if_small(initial)
     met = with_prev.join(initial, "country", "left")
-    first_time = F.col("prev_drop").isNull()
+    first_time = ~F.col("has_prev")
     kind = (
         F.when(first_time & F.col("in_store").isNull(), F.lit("inserted"))
         .when(first_time & _same_values("", "init_"), F.lit("unchanged"))
