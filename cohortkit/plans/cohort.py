@@ -326,7 +326,7 @@ def stage_row_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB) stating what the cohort jobs return
+# DuckDB SQL stating what the cohort jobs return
 # ---------------------------------------------------------------------------
 
 # h(salt, userName) as DuckDB SQL, for the statements below.

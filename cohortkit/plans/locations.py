@@ -69,7 +69,7 @@ def right_outer_join(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB) stating what these jobs return
+# DuckDB SQL stating what these jobs return
 # ---------------------------------------------------------------------------
 
 RENAME_COLUMNS_SQL = (

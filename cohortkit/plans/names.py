@@ -111,7 +111,7 @@ def gender_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB) stating what these jobs return
+# DuckDB SQL stating what these jobs return
 # ---------------------------------------------------------------------------
 
 PROJECT_COLUMNS_SQL = "SELECT gender, first_name FROM baby_names"

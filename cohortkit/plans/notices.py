@@ -130,7 +130,7 @@ def marker_triggered_load(spark: SparkSession, tables_dir: str, work_dir: str |
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB) stating what these jobs return
+# DuckDB SQL stating what these jobs return
 # ---------------------------------------------------------------------------
 
 INBOUND_MANIFEST_DEDUP_SQL = "SELECT DISTINCT * FROM inbound_files"

@@ -24,7 +24,7 @@ def threshold_label(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB) stating what these jobs return
+# DuckDB SQL stating what these jobs return
 # ---------------------------------------------------------------------------
 
 DROP_COLUMNS_SQL = "SELECT ID, Code FROM people"

@@ -1,4 +1,4 @@
-"""Every job with reference SQL returns what its SQL states, on clean and on odd tables.
+"""Every job with DuckDB SQL beside its code returns what the SQL states, on clean and on odd tables.
 
 The odd tables hold NULLs, repeated rows and repeated keys; sf0.001 is a
 clean small scale.
