@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cohortkit.session import DEFAULT_BROADCAST_ROWS, broadcast_if_small
+from cohortkit.session import DEFAULT_BROADCAST_BYTES, DEFAULT_BROADCAST_ROWS, broadcast_if_small
 
 
 def _col(c: str | Column) -> Column:
@@ -58,16 +58,18 @@ def cross_with_small(
     small: DataFrame,
     condition: Column | None = None,
     max_small_rows: int = DEFAULT_BROADCAST_ROWS,
+    max_small_bytes: int = DEFAULT_BROADCAST_BYTES,
 ) -> DataFrame:
     """Pair every row of ``large`` with every row of ``small`` that meets ``condition``.
 
-    ``small`` is broadcast only after a bounded count proves it has at most
-    ``max_small_rows`` rows; each task of ``large`` then streams its own rows
-    against the broadcast copy and evaluates ``condition`` as it pairs, so the
-    unfiltered pairs are never materialised or shuffled. Past the bound, the
-    pairing is left to Spark's non-broadcast nested-loop join.
+    ``small`` is broadcast only after a bounded pass proves it has at most
+    ``max_small_rows`` rows and ``max_small_bytes`` of values. Each task of
+    ``large`` then streams its own rows against the broadcast copy and
+    evaluates ``condition`` as it pairs, so the unfiltered pairs are never
+    materialised or shuffled. Past the bounds, the pairing is left to
+    Spark's non-broadcast nested-loop join.
     """
-    small, _ = broadcast_if_small(small, max_small_rows)
+    small, _ = broadcast_if_small(small, max_small_rows, max_small_bytes)
     if condition is None:
         return large.crossJoin(small)
     return large.join(small, on=condition, how="inner")

@@ -27,7 +27,7 @@ from cohortkit.functions.keyed_hash import DEFAULT_SEED, hash_below, int_between
 from cohortkit.functions.labels import NOT_VACCINATED, VACCINATED, dose_label
 from cohortkit.operators.crosstab import category_counts
 from cohortkit.operators.relational import cross_with_small, distinct_count
-from cohortkit.session import DEFAULT_BROADCAST_ROWS, row_count_at_most
+from cohortkit.session import fits_in_broadcast
 from cohortkit.sources.tables import Tables
 
 # Health statuses, in hash-index order.
@@ -295,7 +295,7 @@ def attach_group_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     to broadcast, without counting them (which would cost a cohort pass).
     """
     t = Tables(spark, tables_dir)
-    bounded = row_count_at_most(usable_locations(t.locations), DEFAULT_BROADCAST_ROWS)
+    bounded = fits_in_broadcast(usable_locations(t.locations))
     return with_group_counts(cohort_of(t.locations, t.baby_names), countries_bounded=bounded)
 
 
