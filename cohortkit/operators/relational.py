@@ -43,14 +43,14 @@ def keep_first_by(
     sort_fields = []
     for i, c in enumerate(order):
         if nulls_last:
-            sort_fields.append(F.col(c).isNull().alias(f"__o{i}_null"))
-        sort_fields.append(F.col(c).alias(f"__o{i}"))
-    payload = [F.col(c).alias(c) for c in rest]
+            sort_fields.append(F.col(f"`{c}`").isNull().alias(f"__o{i}_null"))
+        sort_fields.append(F.col(f"`{c}`").alias(f"__o{i}"))
+    payload = [F.col(f"`{c}`").alias(c) for c in rest]
     winner = F.min(F.struct(*sort_fields, *payload)).alias("__first")
-    picked = df.groupBy(*keys).agg(winner)
-    return picked.select(*[F.col(c) for c in keys], *[F.col(f"__first.{c}").alias(c) for c in rest]).select(
-        *df.columns
-    )
+    picked = df.groupBy(*[F.col(f"`{c}`") for c in keys]).agg(winner)
+    first = F.col("__first")
+    kept = [F.col(f"`{c}`") for c in keys] + [first.getField(c).alias(c) for c in rest]
+    return picked.select(*kept).select(*[F.col(f"`{c}`") for c in df.columns])
 
 
 def cross_with_small(

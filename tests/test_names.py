@@ -33,3 +33,12 @@ def test_slice_of_a_short_table(spark):
     df = spark.range(8)
     assert [r.id for r in slice_rows(df, ["id"], 5, 20).collect()] == [5, 6, 7]
     assert slice_rows(df, [F.col("id").desc()], 0, 2).collect()[0].id == 7
+
+
+def test_keep_first_by_with_awkward_column_names(spark):
+    df = spark.createDataFrame(
+        [("Ava", "b", 2), ("Ava", "a", 3), ("Ben", None, 1)], "`Child's First Name` string, `g.x` string, n int"
+    )
+    kept = keep_first_by(df, ["Child's First Name"], ["g.x", "n"])
+    assert kept.columns == ["Child's First Name", "g.x", "n"]
+    assert sorted(map(tuple, kept.collect()), key=str) == [("Ava", "a", 3), ("Ben", None, 1)]
