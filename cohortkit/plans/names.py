@@ -24,6 +24,8 @@ LISTED_GENDERS = ["FEMALE", "MALE"]
 NAMES_SKETCH_RSD = 0.01
 
 _OUTER_SPACE = r"^\s+|\s+$"
+# The nominal run date inside an inbound names file path, e.g. names_20240225_ab12.csv.
+_NOMINAL_DATE = r"names_(\d{8})_"
 
 
 def project_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -110,6 +112,30 @@ def gender_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return per_name.where(F.col("genders") >= 2)
 
 
+def late_names_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Names files that landed on a later day than the run date in their name.
+
+    A late file is taken in when it lands, so it moves names' first
+    sightings and the landing order away from file-name order; this lists
+    each such file with how many days late it was and how many rows it
+    brought. Files are grouped first (a partial aggregation per file), so a
+    file holding a large share of all rows costs no more than any other.
+    """
+    files = Tables(spark, tables_dir).baby_names.groupBy("source_file").agg(
+        F.min("landed_at").alias("landed_at"), F.count(F.lit(1)).alias("rows")
+    )
+    digits = F.regexp_extract("source_file", _NOMINAL_DATE, 1)
+    nominal = F.when(digits != "", F.to_date(digits, "yyyyMMdd"))
+    dated = files.select(
+        "source_file",
+        nominal.alias("run_date"),
+        "landed_at",
+        F.datediff(F.to_date("landed_at"), nominal).alias("days_late"),
+        "rows",
+    )
+    return dated.where(F.col("days_late") > 0)
+
+
 # ---------------------------------------------------------------------------
 # DuckDB SQL stating what these jobs return
 # ---------------------------------------------------------------------------
@@ -158,3 +184,13 @@ SELECT first_name AS userName, count(DISTINCT gender) AS genders, count(*) AS ro
 FROM baby_names WHERE first_name IS NOT NULL
 GROUP BY first_name HAVING count(DISTINCT gender) >= 2
 """
+
+LATE_NAMES_FILES_SQL = r"""
+SELECT source_file, run_date, landed_at, CAST(date_diff('day', run_date, CAST(landed_at AS DATE)) AS INTEGER) AS days_late, rows
+FROM (
+  SELECT source_file,
+    CAST(strptime(nullif(regexp_extract(source_file, 'names_(\d{8})_', 1), ''), '%Y%m%d') AS DATE) AS run_date,
+    min(landed_at) AS landed_at, count(*) AS rows
+  FROM baby_names GROUP BY source_file
+) WHERE date_diff('day', run_date, CAST(landed_at AS DATE)) > 0
+"""

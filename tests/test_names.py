@@ -42,3 +42,25 @@ def test_keep_first_by_with_awkward_column_names(spark):
     kept = keep_first_by(df, ["Child's First Name"], ["g.x", "n"])
     assert kept.columns == ["Child's First Name", "g.x", "n"]
     assert sorted(map(tuple, kept.collect()), key=str) == [("Ava", "a", 3), ("Ben", None, 1)]
+
+
+def test_late_names_files_from_hand_made_files(spark, tmp_path):
+    import datetime
+
+    from cohortkit.sources.tables import NAMES_SCHEMA
+
+    def row(i, path, landed):
+        return (i, 2023, "F", "X", "Ava", path, landed)
+
+    rows = [
+        row(1, "inbound/names/names_20240110_aa.csv", datetime.datetime(2024, 1, 10, 23, 59)),
+        row(2, "inbound/names/names_20240110_bb.csv", datetime.datetime(2024, 2, 9, 8, 0)),
+        row(3, "inbound/names/names_20240110_bb.csv", datetime.datetime(2024, 2, 9, 8, 0)),
+        row(4, "inbound/names/odd_name.csv", datetime.datetime(2024, 3, 1)),
+    ]
+    d = str(tmp_path)
+    spark.createDataFrame(rows, NAMES_SCHEMA).write.parquet(f"{d}/baby_names.parquet")
+    got = [tuple(r) for r in names.late_names_files(spark, d).collect()]
+    assert got == [
+        ("inbound/names/names_20240110_bb.csv", datetime.date(2024, 1, 10), datetime.datetime(2024, 2, 9, 8, 0), 30, 2)
+    ]
