@@ -36,8 +36,8 @@ class KeyedStore:
         root = jvm.org.apache.hadoop.fs.Path(self.root)
         return jvm, root.getFileSystem(conf), root
 
-    def versions(self) -> list[int]:
-        """Committed version numbers, oldest first."""
+    def _version_dirs(self) -> list[tuple[int, bool]]:
+        """(number, committed) for every version folder, committed or not."""
         jvm, fs, root = self._fs()
         if not fs.exists(root):
             return []
@@ -45,10 +45,14 @@ class KeyedStore:
         for status in fs.listStatus(root):
             m = _VERSION_DIR.match(status.getPath().getName())
             if m and status.isDirectory():
-                if fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
-                    found.append(int(m.group(1)))
+                committed = fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS"))
+                found.append((int(m.group(1)), committed))
         return sorted(found)
 
+    def versions(self) -> list[int]:
+        """Committed version numbers, oldest first."""
+        return [v for v, committed in self._version_dirs() if committed]
+
     def version_path(self, version: int) -> str:
         return f"{self.root}/version={version:08d}"
 
@@ -64,8 +68,13 @@ class KeyedStore:
         return self.spark.read.parquet(self.version_path(version))
 
     def commit(self, df: DataFrame) -> int:
-        """Write ``df`` as the next version and return its number."""
-        latest = self.latest_version()
-        version = 1 if latest is None else latest + 1
+        """Write ``df`` as the next version and return its number.
+
+        The number comes after every existing version folder, including one
+        left uncommitted by a write that died, so such a folder never blocks
+        later commits (and stays unread).
+        """
+        existing = self._version_dirs()
+        version = existing[-1][0] + 1 if existing else 1
         df.write.mode("errorifexists").parquet(self.version_path(version))
         return version

@@ -59,8 +59,9 @@ def test_store_versions_and_uncommitted_writes(spark):
         store.version_path(7)
     )
     assert store.latest_version() == 1
+    # The dead write neither shows nor blocks the next commit.
     reports.upsert_into_store(store, fixtures.drops(spark, [("Cusp", 3, 2)]))
-    assert store.versions() == [1, 2]
+    assert store.versions() == [1, 8]
     assert store.read(1).count() == 2 and store.read().count() == 3
 
 
