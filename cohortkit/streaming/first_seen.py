@@ -10,6 +10,11 @@ Replays are harmless: a batch re-run after a failure produces the same rows,
 so a second copy changes nothing when the newest entry per name is taken.
 Each write goes to a fresh folder, and only folders whose write completed
 (``_SUCCESS``) are read, so no file is ever overwritten or deleted.
+
+:func:`compact_first_seen` folds the log into a snapshot that stands for
+every batch up to its number; readers then take the newest snapshot and only
+the batches after it, so reading stays proportional to the table, not to the
+length of the stream's history.
 """
 
 from __future__ import annotations
@@ -72,7 +77,8 @@ def start_first_seen(
     )
 
 
-def _committed_attempts(spark: SparkSession, log_dir: str) -> list[str]:
+def _committed(spark: SparkSession, log_dir: str, pattern: str) -> list[tuple[int, str]]:
+    """(number, folder) of every committed write matching ``pattern`` (``batch`` or ``snapshot``)."""
     jvm = spark.sparkContext._jvm
     conf = spark.sparkContext._jsc.hadoopConfiguration()
     root = jvm.org.apache.hadoop.fs.Path(log_dir)
@@ -80,19 +86,55 @@ def _committed_attempts(spark: SparkSession, log_dir: str) -> list[str]:
     if not fs.exists(root):
         return []
     found = []
-    for status in fs.globStatus(jvm.org.apache.hadoop.fs.Path(f"{log_dir}/batch=*/attempt=*/_SUCCESS")):
-        found.append(status.getPath().getParent().toString())
+    statuses = fs.globStatus(jvm.org.apache.hadoop.fs.Path(f"{log_dir}/{pattern}=*/attempt=*/_SUCCESS")) or []
+    for status in statuses:
+        folder = status.getPath().getParent()
+        number = int(folder.getParent().getName().split("=", 1)[1])
+        found.append((number, folder.toString()))
     return found
 
 
-def read_first_seen(spark: SparkSession, log_dir: str) -> DataFrame:
-    """The current first-seen table: the newest logged entry per name."""
-    paths = _committed_attempts(spark, log_dir)
-    if not paths:
-        schema = "userName string, first_landed_at timestamp_ntz, first_file string, rows bigint"
-        return spark.createDataFrame([], schema)
-    log = spark.read.option("basePath", log_dir).parquet(*paths)
+def _newest_entries(log: DataFrame) -> DataFrame:
     newest = log.groupBy("userName").agg(
         F.max(F.struct("batch_id", "first_landed_at", "first_file", "rows")).alias("n")
     )
     return newest.select("userName", *[F.col(f"n.{c}").alias(c) for c in FIRST_SEEN_COLUMNS[1:]])
+
+
+def _current_log(spark: SparkSession, log_dir: str) -> tuple[DataFrame | None, int]:
+    """The log entries a reader needs, and the newest batch they cover."""
+    snapshots = _committed(spark, log_dir, "snapshot")
+    covered = max((n for n, _ in snapshots), default=-1)
+    paths = [p for n, p in snapshots if n == covered][:1]
+    batches = [(n, p) for n, p in _committed(spark, log_dir, "batch") if n > covered]
+    paths += [p for _, p in batches]
+    if not paths:
+        return None, covered
+    newest = max([covered, *[n for n, _ in batches]])
+    log = spark.read.parquet(*paths).select("userName", "first_landed_at", "first_file", "rows", "batch_id")
+    return log, newest
+
+
+def read_first_seen(spark: SparkSession, log_dir: str) -> DataFrame:
+    """The current first-seen table: the newest logged entry per name."""
+    log, _ = _current_log(spark, log_dir)
+    if log is None:
+        schema = "userName string, first_landed_at timestamp_ntz, first_file string, rows bigint"
+        return spark.createDataFrame([], schema)
+    return _newest_entries(log).select(*FIRST_SEEN_COLUMNS)
+
+
+def compact_first_seen(spark: SparkSession, log_dir: str) -> int | None:
+    """Write a snapshot of the current table covering every batch logged so far.
+
+    Returns the newest batch the snapshot covers, or None when there is
+    nothing to compact. Safe to run while the stream runs: batches that land
+    after the snapshot's number are still read on top of it.
+    """
+    log, newest = _current_log(spark, log_dir)
+    if log is None:
+        return None
+    snapshot = _newest_entries(log).withColumn("batch_id", F.lit(newest).cast("bigint"))
+    path = f"{log_dir}/snapshot={newest:012d}/attempt={uuid.uuid4().hex}"
+    snapshot.write.mode("errorifexists").parquet(path)
+    return newest

@@ -11,7 +11,7 @@ from cohortkit.plans import reports
 from cohortkit.session import new_work_dir
 from cohortkit.sources.keyed_store import KeyedStore
 from cohortkit.sources.tables import NAMES_SCHEMA
-from cohortkit.streaming.first_seen import first_seen, read_first_seen, start_first_seen
+from cohortkit.streaming.first_seen import compact_first_seen, first_seen, read_first_seen, start_first_seen
 from cohortkit.streaming.ingest import ingest_available, read_ingested
 from cohortkit.streaming.upsert import start_triggered_upsert
 
@@ -39,9 +39,14 @@ def test_ingest_takes_each_file_once_across_restarts(spark):
 def test_first_seen_stream_equals_batch(spark):
     work = new_work_dir(spark, "first_seen_test")
     files = [_names_file(spark, 3, ["Ava", "Ben"]), _names_file(spark, 1, ["Ava", None]), _names_file(spark, 2, ["Ava"])]
-    for f in files:
+    for i, f in enumerate(files):
         f.coalesce(1).write.mode("append").parquet(f"{work}/landing")
         start_first_seen(spark, f"{work}/landing", NAMES_SCHEMA, f"{work}/log", f"{work}/ckpt").awaitTermination()
+        if i == 1:
+            # Compacting between batches changes nothing a reader sees.
+            before = {tuple(r) for r in read_first_seen(spark, f"{work}/log").collect()}
+            assert compact_first_seen(spark, f"{work}/log") is not None
+            assert {tuple(r) for r in read_first_seen(spark, f"{work}/log").collect()} == before
     streamed = {tuple(r) for r in read_first_seen(spark, f"{work}/log").collect()}
     everything = files[0].unionByName(files[1]).unionByName(files[2])
     assert streamed == {tuple(r) for r in first_seen(everything).collect()}
