@@ -93,13 +93,12 @@ def with_age(users: DataFrame, seed: int = DEFAULT_SEED) -> DataFrame:
     return users.withColumn("age", int_between(*AGE_RANGE, "age", "userName", seed=seed))
 
 
-def enriched_users(names: DataFrame, seed: int = DEFAULT_SEED, with_ages: bool = False) -> DataFrame:
-    """The user table: distinct names, kept gender and every seeded attribute.
+def with_attributes(users: DataFrame, seed: int = DEFAULT_SEED, with_ages: bool = False) -> DataFrame:
+    """``users`` plus every seeded attribute of ``userName``.
 
     Each attribute has its own salt, so the attributes are independent of one
     another; ``med`` is set even for users with no dose.
     """
-    users = distinct_users(names)
     users = with_dose_count(with_vaccine(with_status(users, seed), seed), seed)
     users = users.withColumn("vaccineStatus", dose_label(F.col("medCount")))
     if with_ages:
@@ -107,6 +106,11 @@ def enriched_users(names: DataFrame, seed: int = DEFAULT_SEED, with_ages: bool =
     return users
 
 
+def enriched_users(names: DataFrame, seed: int = DEFAULT_SEED, with_ages: bool = False) -> DataFrame:
+    """The user table: distinct names, kept gender and every seeded attribute."""
+    return with_attributes(distinct_users(names), seed, with_ages)
+
+
 def pairing_partitions(spark: SparkSession) -> int:
     """How many tasks share the pairing work: at least one per core."""
     shuffle = int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -139,9 +143,13 @@ def cohort_of(
     location row and a suffix computed once per user, so each pair costs
     one concatenation and one digest.
     """
-    users = spread(enriched_users(names, seed), "userName").withColumn("__suffix", key_part("userName"))
+    # Everything per user is computed before the spread's exchange, where it
+    # is materialised once per user. Computed after it, in the pairing stage,
+    # generated code would evaluate it inside the pair loop, once per pair.
+    suffix = key_part("userName").cast("binary")
+    users = spread(enriched_users(names, seed).withColumn("__suffix", suffix), "userName")
     locs = usable_locations(locations).withColumn(
-        "__prefix", F.concat(F.lit(f"{seed}|sample"), key_part("country"))
+        "__prefix", F.concat(F.lit(f"{seed}|sample"), key_part("country")).cast("binary")
     )
     keep = hash_below(F.concat(F.col("__prefix"), F.col("__suffix")), fraction)
     return cross_with_small(users, locs, condition=keep).select(*COHORT_COLUMNS)
