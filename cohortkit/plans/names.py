@@ -125,7 +125,8 @@ def late_names_files(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.min("landed_at").alias("landed_at"), F.count(F.lit(1)).alias("rows")
     )
     digits = F.regexp_extract("source_file", _NOMINAL_DATE, 1)
-    nominal = F.when(digits != "", F.to_date(digits, "yyyyMMdd"))
+    # An impossible date such as 20241399 gives NULL rather than failing the job.
+    nominal = F.when(digits != "", F.try_to_date(digits, "yyyyMMdd"))
     dated = files.select(
         "source_file",
         nominal.alias("run_date"),
@@ -189,7 +190,7 @@ LATE_NAMES_FILES_SQL = r"""
 SELECT source_file, run_date, landed_at, CAST(date_diff('day', run_date, CAST(landed_at AS DATE)) AS INTEGER) AS days_late, rows
 FROM (
   SELECT source_file,
-    CAST(strptime(nullif(regexp_extract(source_file, 'names_(\d{8})_', 1), ''), '%Y%m%d') AS DATE) AS run_date,
+    CAST(try_strptime(nullif(regexp_extract(source_file, 'names_(\d{8})_', 1), ''), '%Y%m%d') AS DATE) AS run_date,
     min(landed_at) AS landed_at, count(*) AS rows
   FROM baby_names GROUP BY source_file
 ) WHERE date_diff('day', run_date, CAST(landed_at AS DATE)) > 0

@@ -57,6 +57,7 @@ def test_late_names_files_from_hand_made_files(spark, tmp_path):
         row(2, "inbound/names/names_20240110_bb.csv", datetime.datetime(2024, 2, 9, 8, 0)),
         row(3, "inbound/names/names_20240110_bb.csv", datetime.datetime(2024, 2, 9, 8, 0)),
         row(4, "inbound/names/odd_name.csv", datetime.datetime(2024, 3, 1)),
+        row(5, "inbound/names/names_20241399_cc.csv", datetime.datetime(2024, 3, 1)),
     ]
     d = str(tmp_path)
     spark.createDataFrame(rows, NAMES_SCHEMA).write.parquet(f"{d}/baby_names.parquet")
