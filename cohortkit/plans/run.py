@@ -13,13 +13,15 @@ Steps, each waiting for the one before:
 5. Load: read the published file back with its declared schema, upsert it
    into the keyed store as one drop, then record the marker as consumed.
 
-The function returns the keyed store after the load. All folders live under
-``work_dir``, by default a new folder under the checkpoint folder.
+The function returns the keyed store after the load. A one-row summary of
+the run (its report and cohort row counts, observed while the report is
+written) goes to ``runs``. All folders live under ``work_dir``, by default a
+new folder under the checkpoint folder.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from cohortkit.functions.keyed_hash import keyed_hash
@@ -70,9 +72,19 @@ def orchestrated_run(spark: SparkSession, tables_dir: str, work_dir: str | None
     names = t.baby_names.where(F.col("landed_at") <= F.lit(ready_at).cast("timestamp_ntz"))
     # The report is written once as a table: the single-file export checks its
     # size and then writes it, and neither should compute the cohort again.
+    # Its row counts are observed during that one write, with no extra pass.
     report_table = f"{work}/reports/run_date={run_date}"
-    report_of(cohort_of(t.locations, names)).write.mode("errorifexists").parquet(report_table)
+    counts = Observation(f"report_{run_date}")
+    status_total = sum(F.coalesce(F.col(c), F.lit(0)) for c in ("Affected", "Dead", "Recovered"))
+    report_of(cohort_of(t.locations, names)).observe(
+        counts, F.count(F.lit(1)).alias("report_rows"), F.sum(status_total).alias("cohort_rows")
+    ).write.mode("errorifexists").parquet(report_table)
     report = spark.read.parquet(report_table)
+    observed = counts.get
+    spark.createDataFrame(
+        [(run_date, ready_at, int(observed["report_rows"]), int(observed["cohort_rows"] or 0))],
+        "run_date string, ready_at string, report_rows bigint, cohort_rows bigint",
+    ).write.mode("errorifexists").parquet(f"{work}/runs/run_date={run_date}")
     outbound = f"{work}/outbound"
     report_path = export_csv_single_file(report, outbound, REPORT_FILE.format(run_date=run_date))
     marker = spark.createDataFrame([(run_date, report_path)], "run_date string, report_path string")

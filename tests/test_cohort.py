@@ -78,7 +78,10 @@ def test_report_does_not_depend_on_partitioning(spark, data_dir):
 def test_report_totals_agree(spark, data_dir):
     t = f"{data_dir}/odd"
     report = cohort.country_report(spark, t)
-    z = lambda c: F.coalesce(F.col(c), F.lit(0))
+
+    def z(c):
+        return F.coalesce(F.col(c), F.lit(0))
+
     bad = report.where(z("Affected") + z("Dead") + z("Recovered") != z("Not Vaccinated") + z("Vaccinated"))
     assert bad.count() == 0
 

@@ -86,3 +86,27 @@ def test_keyed_upsert_replay_changes_nothing(spark, data_dir):
     reports.upsert_into_store(store, spark.read.parquet(f"{t}/report_drops.parquet"))
     assert store.versions() == [1, 2, 3]
     assert {tuple(r) for r in reports.public_view(store.read()).collect()} == first
+
+
+def test_derive_column_replaces_an_existing_column(spark, data_dir, tmp_path):
+    drops = spark.read.parquet(f"{data_dir}/odd/report_drops.parquet").withColumn("cases", F.lit(-1).cast("bigint"))
+    drops.write.parquet(f"{tmp_path}/report_drops.parquet")
+    out = reports.derive_column(spark, str(tmp_path))
+    assert out.columns.count("cases") == 1
+    assert out.where(F.col("cases") == -1).count() == 0
+
+
+def test_orchestrated_run_records_observed_counts(spark, data_dir):
+    from cohortkit.plans import run
+
+    work = new_work_dir(spark, "run_test")
+    store = run.orchestrated_run(spark, f"{data_dir}/sf0.001", work_dir=work)
+    summary = spark.read.parquet(f"{work}/runs").first()
+    report = spark.read.parquet(f"{work}/reports")
+
+    def z(c):
+        return F.coalesce(F.col(c), F.lit(0))
+
+    assert summary.report_rows == report.count()
+    assert summary.cohort_rows == report.agg(F.sum(z("Affected") + z("Dead") + z("Recovered"))).first()[0]
+    assert store.count() >= report.where(F.col("country").isNotNull()).count()

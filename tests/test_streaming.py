@@ -85,7 +85,10 @@ def test_manifest_stream_drops_copies_across_batches_and_restarts(spark):
 
     work = new_work_dir(spark, "manifest_test")
     at = datetime.datetime(2024, 3, 1, 8)
-    notice = lambda i, kind: (i, f"outbound/reports/{kind}_{i}", kind, 10, at, "20240301")
+
+    def notice(i, kind):
+        return (i, f"outbound/reports/{kind}_{i}", kind, 10, at, "20240301")
+
     deliveries = [
         [notice(1, "report"), notice(2, "ready"), notice(2, "ready")],
         [notice(3, "ready"), notice(1, "report")],  # a copy in a later batch
