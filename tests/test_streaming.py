@@ -101,3 +101,16 @@ def test_manifest_stream_drops_copies_across_batches_and_restarts(spark):
         ).awaitTermination()
     got = sorted(r.event_id for r in read_ingested(spark, f"{work}/out").collect())
     assert got == [1, 2, 3]
+
+
+def test_ingest_of_headed_csv_files(spark):
+    from cohortkit.sources.csv import export_csv
+
+    work = new_work_dir(spark, "csv_ingest_test")
+    first = _names_file(spark, 1, ["Ava", " Ben ", None, "Zoë"])
+    export_csv(first, f"{work}/landing/a")
+    options = {"header": "true", "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
+               "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+    ingest_available(spark, f"{work}/landing/*", NAMES_SCHEMA, f"{work}/table", f"{work}/ckpt", "csv", options)
+    got = sorted((r.record_id, r.first_name, r.landed_at) for r in read_ingested(spark, f"{work}/table").collect())
+    assert got == sorted((r.record_id, r.first_name, r.landed_at) for r in first.collect())
