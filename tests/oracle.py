@@ -46,11 +46,28 @@ def assert_same(df, sql: str, tables_dir: str) -> None:
     assert not missing and not extra, f"missing {list(missing)[:3]} extra {list(extra)[:3]}"
 
 
-def assert_same_multiset(df, sql: str, tables_dir: str) -> None:
-    """As :func:`assert_same`, for large results: both sides are counted per distinct row first."""
-    cols, expected = duckdb_rows(
-        f"SELECT *, count(*) AS __n FROM ({sql}) GROUP BY ALL", tables_dir
-    )
-    assert df.columns == cols[:-1]
-    got = rows_of(df.groupBy(*[df[c] for c in df.columns]).count())
-    assert Counter(got) == Counter(expected)
+def assert_same_multiset(df, sql: str, tables_dir: str, scratch: str) -> None:
+    """As :func:`assert_same`, for large results, compared inside DuckDB.
+
+    Spark writes its result to Parquet under ``scratch``; DuckDB then checks
+    that neither side has a row (counted with multiplicity) the other lacks.
+    """
+    out = f"{scratch}/result.parquet"
+    df.write.parquet(out)
+    con = duckdb.connect()
+    for f in sorted(os.listdir(tables_dir)):
+        if f.endswith(".parquet"):
+            con.execute(f"CREATE VIEW {f[:-8]} AS SELECT * FROM read_parquet('{tables_dir}/{f}')")
+    con.execute(f"CREATE VIEW expected AS {sql}")
+    con.execute(f"CREATE VIEW got AS SELECT * FROM read_parquet('{out}/*.parquet')")
+    expected_cols = [c[0] for c in con.execute("SELECT * FROM expected LIMIT 0").description]
+    assert df.columns == expected_cols
+    cols = ", ".join(f'"{c}"' for c in expected_cols)
+
+    def count(query: str) -> int:
+        return con.execute(f"SELECT count(*) FROM ({query})").fetchall()[0][0]
+
+    n_extra = count(f"SELECT {cols} FROM got EXCEPT ALL SELECT {cols} FROM expected")
+    n_missing = count(f"SELECT {cols} FROM expected EXCEPT ALL SELECT {cols} FROM got")
+    total = count("SELECT * FROM got")
+    assert (n_extra, n_missing) == (0, 0), f"{n_extra} extra and {n_missing} missing rows of {total}"

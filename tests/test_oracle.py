@@ -73,6 +73,16 @@ def test_job_matches_sql(spark, data_dir, tables, job, sql):
 
 @pytest.mark.parametrize("tables", ["odd", "sf0.001"])
 @pytest.mark.parametrize("job,sql", LARGE_JOBS, ids=[j.__name__ for j, _ in LARGE_JOBS])
-def test_large_job_matches_sql(spark, data_dir, tables, job, sql):
+def test_large_job_matches_sql(spark, data_dir, tables, job, sql, tmp_path):
     tables_dir = f"{data_dir}/{tables}"
-    assert_same_multiset(job(spark, tables_dir), sql, tables_dir)
+    assert_same_multiset(job(spark, tables_dir), sql, tables_dir, str(tmp_path))
+
+
+def test_large_comparison_catches_missing_and_repeated_rows(spark, data_dir, tmp_path):
+    tables_dir = f"{data_dir}/sf0.001"
+    rows = spark.read.parquet(f"{tables_dir}/locations.parquet")
+    with pytest.raises(AssertionError):
+        assert_same_multiset(rows.limit(rows.count() - 1), "SELECT * FROM locations", tables_dir, f"{tmp_path}/a")
+    with pytest.raises(AssertionError):
+        assert_same_multiset(rows.unionByName(rows.limit(1)), "SELECT * FROM locations", tables_dir, f"{tmp_path}/b")
+    assert_same_multiset(rows, "SELECT * FROM locations", tables_dir, f"{tmp_path}/c")
