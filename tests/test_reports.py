@@ -3,9 +3,7 @@
 from __future__ import annotations
 
 import datetime
-import uuid
 
-import pytest
 from pyspark.sql import functions as F
 
 import fixtures
