@@ -25,3 +25,14 @@ def test_scale_settings_turn_on_adaptive_execution():
     conf = scale_settings(8000)
     assert conf["spark.sql.adaptive.enabled"] == "true"
     assert int(conf["spark.sql.shuffle.partitions"]) == 24000
+
+
+def test_command_line_saves_a_job_result(spark, data_dir, tmp_path):
+    from cohortkit import cli
+    from cohortkit.plans import cohort
+
+    out = f"{tmp_path}/report"
+    cli.main(["country_report", f"{data_dir}/sf0.001", out])
+    saved = {tuple(r) for r in spark.read.parquet(out).collect()}
+    assert saved == {tuple(r) for r in cohort.country_report(spark, f"{data_dir}/sf0.001").collect()}
+    assert len(cli.jobs()) >= 40
