@@ -1,4 +1,7 @@
-"""Small hand-made tables in the shapes of the job's inputs."""
+"""Small hand-made tables in the shapes of the job's inputs.
+
+Names, places and file paths here are made up for the tests.
+"""
 
 from __future__ import annotations
 

@@ -64,3 +64,25 @@ def test_threshold_label_matches_python_rule(spark, codes):
     df = spark.createDataFrame([(c,) for c in codes], "code string")
     got = [r.v for r in df.select(threshold_label(F.col("code")).alias("v")).collect()]
     assert got == [python_label(c) for c in codes]
+
+
+@SETTINGS
+@given(
+    st.lists(
+        st.tuples(st.sampled_from(["Ava", "AVA", "Ben", None]), st.one_of(st.none(), st.sampled_from(["F", "M", "f"]))),
+        min_size=1,
+        max_size=60,
+    )
+)
+def test_keep_first_by_equals_brute_force(spark, rows):
+    from cohortkit.operators.relational import keep_first_by
+
+    numbered = [(name, gender, i) for i, (name, gender) in enumerate(rows)]
+    df = spark.createDataFrame(numbered, "name string, gender string, id int").repartition(3)
+    got = {tuple(r) for r in keep_first_by(df, ["name"], ["gender", "id"]).collect()}
+    want = {}
+    for name, gender, i in numbered:
+        rank = (gender is None, gender or "", i)
+        if name not in want or rank < want[name][0]:
+            want[name] = (rank, (name, gender, i))
+    assert got == {row for _, row in want.values()}
