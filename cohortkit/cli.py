@@ -40,7 +40,7 @@ def jobs() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
         ],
         locations: [
             "rename_columns", "filter_not_null", "locations_clean", "country_dedup", "duplicate_locations",
-            "right_outer_join",
+            "right_outer_join", "store_coverage",
         ],
         people: ["drop_columns", "threshold_label"],
         reports: [

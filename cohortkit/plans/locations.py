@@ -68,6 +68,27 @@ def right_outer_join(spark: SparkSession, tables_dir: str) -> DataFrame:
     return joined.select("country", "loaded_at", "iso_code", "location_continent")
 
 
+def store_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which countries the location list and the keyed store each know.
+
+    One row per exact country found in either: whether usable location rows
+    name it (and how many), and whether the store holds an item for it. A
+    stored country with no location row is never refreshed by a report; a
+    location country missing from the store is added by the next load. Both
+    sides are reduced to one row per country before the full outer join.
+    """
+    t = Tables(spark, tables_dir)
+    located = usable_locations(t.locations).groupBy("country").agg(F.count(F.lit(1)).alias("location_rows"))
+    stored = t.country_store.select(F.col("country").alias("stored_country")).distinct()
+    both = located.join(stored, located["country"] == stored["stored_country"], "full_outer")
+    return both.select(
+        F.coalesce("country", "stored_country").alias("country"),
+        F.col("location_rows").isNotNull().alias("in_locations"),
+        F.col("stored_country").isNotNull().alias("in_store"),
+        F.coalesce("location_rows", F.lit(0)).alias("location_rows"),
+    )
+
+
 # ---------------------------------------------------------------------------
 # DuckDB SQL stating what these jobs return
 # ---------------------------------------------------------------------------
@@ -95,3 +116,11 @@ SELECT s.country, s.loaded_at, l.iso_code, l.continent AS location_continent
 FROM (SELECT * FROM locations WHERE continent IS NOT NULL) l
 RIGHT JOIN country_store s ON l.location = s.country
 """
+
+STORE_COVERAGE_SQL = """
+WITH l AS (SELECT location AS country, count(*) AS location_rows FROM locations WHERE continent IS NOT NULL GROUP BY location),
+s AS (SELECT DISTINCT country FROM country_store)
+SELECT coalesce(l.country, s.country) AS country, l.location_rows IS NOT NULL AS in_locations,
+  s.country IS NOT NULL AS in_store, coalesce(l.location_rows, 0) AS location_rows
+FROM l FULL OUTER JOIN s ON l.country = s.country
+"""

@@ -39,6 +39,7 @@ JOBS = [
     (locations.country_dedup, locations.COUNTRY_DEDUP_SQL),
     (locations.duplicate_locations, locations.DUPLICATE_LOCATIONS_SQL),
     (locations.right_outer_join, locations.RIGHT_OUTER_JOIN_SQL),
+    (locations.store_coverage, locations.STORE_COVERAGE_SQL),
     (people.drop_columns, people.DROP_COLUMNS_SQL),
     (people.threshold_label, people.THRESHOLD_LABEL_SQL),
     (reports.derive_column, reports.DERIVE_COLUMN_SQL),
