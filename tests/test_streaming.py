@@ -114,3 +114,20 @@ def test_ingest_of_headed_csv_files(spark):
     ingest_available(spark, f"{work}/landing/*", NAMES_SCHEMA, f"{work}/table", f"{work}/ckpt", "csv", options)
     got = sorted((r.record_id, r.first_name, r.landed_at) for r in read_ingested(spark, f"{work}/table").collect())
     assert got == sorted((r.record_id, r.first_name, r.landed_at) for r in first.collect())
+
+
+def test_ingest_keeps_polling_with_a_processing_time_trigger(spark):
+    from cohortkit.streaming.ingest import start_ingest
+
+    work = new_work_dir(spark, "polling_test")
+    _names_file(spark, 1, ["Ava"]).coalesce(1).write.mode("append").parquet(f"{work}/landing")
+    query = start_ingest(
+        spark, f"{work}/landing", NAMES_SCHEMA, f"{work}/table", f"{work}/ckpt", run_once=False, processing_time="1 second"
+    )
+    try:
+        query.processAllAvailable()
+        _names_file(spark, 2, ["Ben", "Cy"]).coalesce(1).write.mode("append").parquet(f"{work}/landing")
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert read_ingested(spark, f"{work}/table").count() == 3
