@@ -1,0 +1 @@
+"""Table access, declared schemas, CSV import and export, and the versioned keyed store."""
