@@ -108,3 +108,19 @@ def test_orchestrated_run_records_observed_counts(spark, data_dir):
     assert summary.report_rows == report.count()
     assert summary.cohort_rows == report.agg(F.sum(z("Affected") + z("Dead") + z("Recovered"))).first()[0]
     assert store.count() >= report.where(F.col("country").isNotNull()).count()
+
+
+def test_marker_load_upserts_exactly_the_announced_reports(spark, data_dir):
+    from cohortkit.plans import notices
+
+    t = f"{data_dir}/odd"
+    work = new_work_dir(spark, "marker_test")
+    matches = notices.marker_triggered_load(spark, t, work_dir=work)
+    store = KeyedStore(spark, f"{work}/store")
+    announced = matches.where(F.col("report_path").isNotNull()).select(F.col("report_path").alias("file_name"))
+    drops = spark.read.parquet(f"{t}/report_drops.parquet").join(announced.distinct(), "file_name", "left_semi")
+    initial = reports.store_from_table(spark.read.parquet(f"{t}/country_store.parquet"))
+    expected = {tuple(r) for r in reports.public_view(reports.merge_drops(initial, drops)).collect()}
+    assert {tuple(r) for r in reports.public_view(store.read()).collect()} == expected
+    consumed = spark.read.parquet(f"{work}/consumed")
+    assert consumed.count() == matches.count()
