@@ -66,8 +66,8 @@ def cross_with_small(
     ``max_small_rows`` rows and ``max_small_bytes`` of values. Each task of
     ``large`` then streams its own rows against the broadcast copy and
     evaluates ``condition`` as it pairs, so the unfiltered pairs are never
-    materialised or shuffled. Past the bounds, the pairing is left to
-    Spark's non-broadcast nested-loop join.
+    materialised or shuffled. Past the bounds, no hint is given and Spark's
+    planner picks the join (a cartesian product or a nested-loop join).
     """
     small, _ = broadcast_if_small(small, max_small_rows, max_small_bytes)
     if condition is None:
