@@ -36,3 +36,15 @@ def test_command_line_saves_a_job_result(spark, data_dir, tmp_path):
     saved = {tuple(r) for r in spark.read.parquet(out).collect()}
     assert saved == {tuple(r) for r in cohort.country_report(spark, f"{data_dir}/sf0.001").collect()}
     assert len(cli.jobs()) >= 40
+
+
+def test_pairing_past_the_broadcast_bound_gives_the_same_rows(spark):
+    from cohortkit.operators.relational import cross_with_small
+
+    large = spark.range(300).select(F.col("id").alias("a"))
+    small = spark.range(40).select(F.col("id").alias("b"))
+    cond = (F.col("a") + F.col("b")) % 7 == 0
+    hinted = cross_with_small(large, small, cond)
+    fallback = cross_with_small(large, small, cond, max_small_rows=5)
+    assert sorted(map(tuple, hinted.collect())) == sorted(map(tuple, fallback.collect()))
+    assert fallback.count() == sum(1 for a in range(300) for b in range(40) if (a + b) % 7 == 0)
