@@ -37,6 +37,7 @@ def jobs() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
         names: [
             "project_columns", "row_counts", "dedup_by_key", "distinct_rows", "pivot_count", "bernoulli_sample",
             "row_slice", "approx_distinct_users", "name_case_variants", "gender_conflicts", "late_names_files",
+            "gender_spellings",
         ],
         locations: [
             "rename_columns", "filter_not_null", "locations_clean", "country_dedup", "duplicate_locations",

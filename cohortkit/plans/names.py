@@ -112,6 +112,17 @@ def gender_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return per_name.where(F.col("genders") >= 2)
 
 
+def gender_spellings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows per (names file, exact gender spelling), NULL being one spelling.
+
+    Gender is spelled per file (FEMALE, Female, F, padded...), and the
+    cohort keeps spellings apart, so this is the table to read before
+    deciding how to fold them. One partial aggregation per file and spelling.
+    """
+    names = Tables(spark, tables_dir).baby_names
+    return names.groupBy("source_file", "gender").agg(F.count(F.lit(1)).alias("rows"))
+
+
 def late_names_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Names files that landed on a later day than the run date in their name.
 
@@ -186,6 +197,8 @@ FROM baby_names WHERE first_name IS NOT NULL
 GROUP BY first_name HAVING count(DISTINCT gender) >= 2
 """
 
+GENDER_SPELLINGS_SQL = "SELECT source_file, gender, count(*) AS rows FROM baby_names GROUP BY source_file, gender"
+
 LATE_NAMES_FILES_SQL = r"""
 SELECT source_file, run_date, landed_at, CAST(date_diff('day', run_date, CAST(landed_at AS DATE)) AS INTEGER) AS days_late, rows
 FROM (

@@ -33,6 +33,7 @@ JOBS = [
     (names.name_case_variants, names.NAME_CASE_VARIANTS_SQL),
     (names.gender_conflicts, names.GENDER_CONFLICTS_SQL),
     (names.late_names_files, names.LATE_NAMES_FILES_SQL),
+    (names.gender_spellings, names.GENDER_SPELLINGS_SQL),
     (locations.rename_columns, locations.RENAME_COLUMNS_SQL),
     (locations.filter_not_null, locations.FILTER_NOT_NULL_SQL),
     (locations.locations_clean, locations.LOCATIONS_CLEAN_SQL),
