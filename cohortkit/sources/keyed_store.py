@@ -20,6 +20,8 @@ import re
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cohortkit.sources import files
+
 _VERSION_DIR = re.compile(r"^version=(\d{8})$")
 
 
@@ -30,22 +32,12 @@ class KeyedStore:
         self.spark = spark
         self.root = root.rstrip("/")
 
-    def _fs(self):
-        jvm = self.spark.sparkContext._jvm
-        conf = self.spark.sparkContext._jsc.hadoopConfiguration()
-        root = jvm.org.apache.hadoop.fs.Path(self.root)
-        return jvm, root.getFileSystem(conf), root
-
     def _version_dirs(self) -> list[tuple[int, bool]]:
         """(number, committed) for every version folder, committed or not."""
-        jvm, fs, root = self._fs()
-        if not fs.exists(root):
-            return []
         found = []
-        for status in fs.listStatus(root):
-            m = _VERSION_DIR.match(status.getPath().getName())
-            if m and status.isDirectory():
-                committed = fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS"))
+        for name, committed in files.child_dirs(self.spark, self.root):
+            m = _VERSION_DIR.match(name)
+            if m:
                 found.append((int(m.group(1)), committed))
         return sorted(found)
 

@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
+from cohortkit.sources import files
 from cohortkit.streaming.ingest import landed_files
 
 FIRST_SEEN_COLUMNS = ["userName", "first_landed_at", "first_file", "rows"]
@@ -79,18 +80,10 @@ def start_first_seen(
 
 def _committed(spark: SparkSession, log_dir: str, pattern: str) -> list[tuple[int, str]]:
     """(number, folder) of every committed write matching ``pattern`` (``batch`` or ``snapshot``)."""
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    root = jvm.org.apache.hadoop.fs.Path(log_dir)
-    fs = root.getFileSystem(conf)
-    if not fs.exists(root):
-        return []
     found = []
-    statuses = fs.globStatus(jvm.org.apache.hadoop.fs.Path(f"{log_dir}/{pattern}=*/attempt=*/_SUCCESS")) or []
-    for status in statuses:
-        folder = status.getPath().getParent()
-        number = int(folder.getParent().getName().split("=", 1)[1])
-        found.append((number, folder.toString()))
+    for folder in files.committed_folders(spark, f"{log_dir}/{pattern}=*/attempt=*"):
+        number = int(folder.rstrip("/").split("/")[-2].split("=", 1)[1])
+        found.append((number, folder))
     return found
 
 
