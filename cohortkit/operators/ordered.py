@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 
 
 def _renamed(df: DataFrame, cols: Sequence[str], prefix: str) -> tuple[DataFrame, list[str]]:
+    """``df`` with ``cols`` renamed apart, so it can be joined back to a frame it came from."""
     names = [f"{prefix}{i}" for i in range(len(cols))]
     others = [c for c in df.columns if c not in cols]
     return df.select(*[F.col(c).alias(n) for c, n in zip(cols, names)], *others), names
@@ -56,11 +57,11 @@ def last_before(
     earlier = Window.partitionBy(*keys, seg).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
     d = d.withColumn("__inner", F.last(val, ignorenulls=True).over(earlier))
 
-    rank = F.struct(*[F.col(c) for c in order])
+    # One aggregation lists every (key, segment) with its last non-NULL value:
+    # rows whose value is NULL get a NULL rank, which max_by passes over.
+    rank = F.when(F.col(val).isNotNull(), F.struct(*[F.col(c) for c in order]))
     group = [*keys, seg]
-    tails = d.where(F.col(val).isNotNull()).groupBy(*group).agg(F.max_by(val, rank).alias("__tail"))
-    tails, tail_cols = _renamed(tails, group, "__t")
-    seg_tails = _join_on(d.select(*group).distinct(), tails, group, tail_cols)
+    seg_tails = d.groupBy(*group).agg(F.max_by(val, rank).alias("__tail"))
     previous = Window.partitionBy(*keys).orderBy(seg).rowsBetween(Window.unboundedPreceding, -1)
     carry = seg_tails.select(*group, F.last("__tail", ignorenulls=True).over(previous).alias("__carry"))
     carry, carry_cols = _renamed(carry, group, "__c")

@@ -143,7 +143,9 @@ def _same_values(prefix_a: str, prefix_b: str) -> Column:
     return cond
 
 
-def change_log(country_store: DataFrame, drops: DataFrame, segment_unit: str = "day") -> DataFrame:
+def change_log(
+    country_store: DataFrame, drops: DataFrame, segment_unit: str = "day", winners: DataFrame | None = None
+) -> DataFrame:
     """Per drop, the store keys it inserted, changed and left as they were.
 
     Drops apply in ascending (published_at, drop_id). The value a drop meets
@@ -151,8 +153,10 @@ def change_log(country_store: DataFrame, drops: DataFrame, segment_unit: str = "
     initial table's item if none did. The look-back runs per (country,
     ``segment_unit`` of published_at) with a carry between segments, so a
     country named by every drop does not put all its drops in one task.
+    ``winners`` may pass :func:`drop_winners` already written as a table, so
+    that the look-back's two passes read it instead of computing it twice.
     """
-    winners = drop_winners(drops)
+    winners = drop_winners(drops) if winners is None else winners
     value_cols = ["continent", *REPORT_COUNTS]
     own = F.struct(F.lit(True).alias("seen"), *[F.col(c).alias(c) for c in value_cols])
     with_prev = last_before(
@@ -196,7 +200,9 @@ def upsert_change_log(spark: SparkSession, tables_dir: str, work_dir: str | None
 
     Under ``work_dir`` (by default a new folder under the checkpoint folder):
     ``store`` holds the initial table and the loaded table as two versions,
-    ``change_log`` the log, ``rejects`` the rows without a country.
+    ``change_log`` the log, ``rejects`` the rows without a country, and
+    ``winners`` each drop's row per country, written once and read by both
+    passes of the log.
     """
     t = Tables(spark, tables_dir)
     work = work_dir or new_work_dir(spark, "upsert_change_log")
@@ -205,7 +211,11 @@ def upsert_change_log(spark: SparkSession, tables_dir: str, work_dir: str | None
         store.commit(store_from_table(t.country_store))
     initial = store.read(store.versions()[0])
     upsert_into_store(store, t.report_drops, rejects_dir=f"{work}/rejects")
-    log = change_log(public_view(initial).withColumnRenamed("updated_at", "loaded_at"), t.report_drops)
+    drop_winners(t.report_drops).write.mode("errorifexists").parquet(f"{work}/winners")
+    winners = spark.read.parquet(f"{work}/winners")
+    log = change_log(
+        public_view(initial).withColumnRenamed("updated_at", "loaded_at"), t.report_drops, winners=winners
+    )
     log.write.mode("errorifexists").parquet(f"{work}/change_log")
     return spark.read.parquet(f"{work}/change_log")
 
