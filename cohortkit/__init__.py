@@ -16,7 +16,9 @@ Sub-packages:
 - ``operators``  DataFrame -> DataFrame building blocks (dedup, sample, pivot...)
 - ``sources``    table access, CSV import/export and the versioned keyed store
 - ``plans``      the jobs themselves, each a function of (spark, tables_dir)
-- ``streaming``  file-arrival ingestion and triggered upserts
+- ``streaming``  file-arrival ingestion, notice manifest, first-seen names, triggered upserts
+- ``session``    size checks that guard broadcasts, the shared work folder, cluster settings
+- ``cli``        run one batch job with ``spark-submit`` and save its result as Parquet
 """
 
 __all__ = ["functions", "operators", "sources", "plans", "streaming"]
