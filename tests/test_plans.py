@@ -41,3 +41,24 @@ def test_names_groupings_combine_before_the_shuffle(spark, data_dir):
             if "Exchange hashpartitioning" in line:
                 below = "\n".join(lines[i + 1 : i + 3])
                 assert "Aggregate" in below, (job.__name__, line)
+
+
+def test_upsert_is_one_aggregation_without_windows(spark, data_dir):
+    from cohortkit.plans.reports import merge_drops, store_from_table
+
+    t = f"{data_dir}/sf0.001"
+    store = store_from_table(spark.read.parquet(f"{t}/country_store.parquet"))
+    plan = _final_plan(merge_drops(store, spark.read.parquet(f"{t}/report_drops.parquet")))
+    assert "Window" not in plan and "SortMergeJoin" not in plan
+    assert plan.count("Exchange hashpartitioning") == 1
+
+
+def test_marker_look_back_windows_are_split_by_segment(spark, data_dir):
+    from cohortkit.plans.notices import match_markers
+
+    plan = _final_plan(match_markers(spark.read.parquet(f"{data_dir}/sf0.001/inbound_files.parquet")))
+    windows = [line for line in plan.splitlines() if "Window [" in line]
+    assert windows
+    # The per-row look-back is partitioned by (run_date, segment); only the
+    # small per-segment carry is partitioned by run_date alone.
+    assert any("__segment" in w.split("], [")[1] for w in windows if "], [" in w)
