@@ -2,7 +2,8 @@
 
 Byte-pair tokenizers first cut a text into words and never merge across a cut.
 Both kinds used here always cut between a non-space and the white space after
-it, so the ids of a text are the ids of its space-led words in order. Words
+it, and between a letter and punctuation, so the ids of a text are the ids of
+its space-led words in order. Words
 repeat far more often than they are new, which makes a dictionary of encoded
 words several times faster than encoding every text from scratch.
 """
@@ -17,9 +18,12 @@ import numpy as np
 
 # Unicode's White_Space characters, the set that tokenizers' patterns call \s.
 _SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
-_WORDS = re.compile(f"[{_SPACE}]*[^{_SPACE}]+|[{_SPACE}]+")
-# About 200 MB a worker when full. Later new words are still encoded, not kept.
-CACHED_WORDS = 600_000
+_LETTER = r"A-Za-z\xc0-\xd6\xd8-\xf6\xf8-\u024f"
+# A word ends before white space, or between a Latin letter and ASCII punctuation.
+# The apostrophe doesn't count, since it starts contractions.
+_WORDS = re.compile(f"[{_SPACE}]*(?:[{_LETTER}]+(?=[!-&(-/:-@|])|[^{_SPACE}]+)|[{_SPACE}]+")
+# About 300 MB a worker when full. Later new words are still encoded, not kept.
+CACHED_WORDS = 1_500_000
 
 
 class WordEncoder(dict):
