@@ -37,24 +37,11 @@ def category_counts(
     return df.groupBy(*group_by).agg(*aggs)
 
 
-def present_values(df: DataFrame, column: str) -> list:
-    """The distinct values of ``column``, sorted with NULL first, as Spark's ``pivot`` lists them.
-
-    Bounded by ``spark.sql.pivotMaxValues``: more distinct values than that
-    is an error rather than an unbounded collect to the driver.
-    """
-    limit = int(df.sparkSession.conf.get("spark.sql.pivotMaxValues", "10000"))
-    found = df.select(column).distinct().orderBy(F.col(column).asc_nulls_first()).limit(limit + 1).collect()
-    if len(found) > limit:
-        raise ValueError(f"{column} has more than {limit} distinct values to pivot on")
-    return [r[0] for r in found]
-
-
 def pivot_count(
     df: DataFrame,
     group_by: Sequence[str],
     pivot_column: str,
-    values: Sequence | None,
+    values: Sequence,
     zero_as_null: bool = True,
     extra: Sequence[Column] = (),
 ) -> DataFrame:
@@ -62,13 +49,9 @@ def pivot_count(
 
     Each value becomes a column named by its text and matches exactly
     (NULL-safe, so a NULL value has a column named ``null``). Groups with no
-    matching row in any column still appear. With ``values=None`` the
-    columns are the values present, found first by :func:`present_values`;
-    pass the list when it is known, for a fixed schema and no extra job.
-    ``zero_as_null=False`` writes 0 in empty cells.
+    matching row in any column still appear. ``zero_as_null=False`` writes 0
+    in empty cells.
     """
-    if values is None:
-        values = present_values(df, pivot_column)
     columns = {
         ("null" if v is None else str(v)): F.col(pivot_column).eqNullSafe(F.lit(v)) for v in values
     }

@@ -9,12 +9,16 @@ map side rather than sent whole to one reducer.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import pandas as pd
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from cohortkit.operators.crosstab import pivot_count as pivot_count_op
 from cohortkit.operators.relational import distinct_count, keep_first_by, slice_rows
 from cohortkit.operators.sampling import keyed_sample
+from cohortkit.session import new_work_dir
+from cohortkit.sources.attempts import write_attempt
 from cohortkit.sources.tables import Tables
 
 # Gender spellings that get their own column in the per-year count.
@@ -23,6 +27,15 @@ LISTED_GENDERS = ["FEMALE", "MALE"]
 # still lie within the 5% error a per-year estimate may have.
 NAMES_SKETCH_RSD = 0.01
 
+# Short ethnicity spellings and what they stand for.
+ETHNICITY_SPELLINGS = {
+    "BLK": "BLACK",
+    "HISP": "HISPANIC",
+    "WHT": "WHITE",
+    "MULTI": "MULTIPLE",
+    "NOT STAT": "NOT STATED",
+}
+
 _OUTER_SPACE = r"^\s+|\s+$"
 # The nominal run date inside an inbound names file path, e.g. names_20240225_ab12.csv.
 _NOMINAL_DATE = r"names_(\d{8})_"
@@ -82,8 +95,13 @@ def approx_distinct_users(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def fold_name(name: F.Column) -> F.Column:
-    """A name without outer white space, lower-cased; accents are left alone."""
-    return F.lower(F.regexp_replace(name, _OUTER_SPACE, ""))
+    """A name without outer white space, lower-cased letter by letter; accents are left alone.
+
+    Lower-casing a whole word can depend on a letter's place in it, as with a
+    final sigma, so each letter is lower-cased on its own.
+    """
+    letters = F.regexp_extract_all(F.regexp_replace(name, _OUTER_SPACE, ""), F.lit("(?s)."), 0)
+    return F.array_join(F.transform(letters, F.lower), "")
 
 
 def name_case_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -100,6 +118,47 @@ def name_case_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
     return folded.where(F.col("variants") >= 2)
 
 
+@F.pandas_udf(T.StringType())
+def _composed(text: pd.Series) -> pd.Series:
+    """Composed Unicode form (NFC), which Spark has no function for."""
+    return text.str.normalize("NFC")
+
+
+def clean_names(names: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(one row per record in one form, rows without a name) of a names table.
+
+    Names lose outer white space and letter case and take their composed
+    Unicode form. Gender and ethnicity are brought to one spelling each.
+    """
+    has_name = F.coalesce(F.regexp_replace("first_name", _OUTER_SPACE, "") != "", F.lit(False))
+    plain = lambda c: F.nullif(F.upper(F.regexp_replace(c, _OUTER_SPACE, "")), F.lit(""))
+    gender, ethnicity = plain("gender"), plain("ethnicity")
+    spelled = F.create_map(*[F.lit(x) for pair in ETHNICITY_SPELLINGS.items() for x in pair])
+    cleaned = names.where(has_name).dropDuplicates(["record_id"]).select(
+        "record_id",
+        "year_of_birth",
+        F.when(gender.isin("F", "FEMALE"), "FEMALE").when(gender.isin("M", "MALE"), "MALE").alias("gender"),
+        F.coalesce(F.try_element_at(spelled, ethnicity), ethnicity).alias("ethnicity"),
+        _composed(fold_name(F.col("first_name"))).alias("userName"),
+    )
+    return cleaned, names.where(~has_name)
+
+
+def names_clean(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Names records in one spelling; rows without a name go to ``quarantine`` under ``work_dir``."""
+    cleaned, nameless = clean_names(Tables(spark, tables_dir).baby_names)
+    write_attempt(nameless, f"{work_dir or new_work_dir(spark, 'names_clean')}/quarantine", "nameless")
+    return cleaned
+
+
+def name_rankings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Names by number of children within each year of birth and gender, equal numbers sharing a rank."""
+    cleaned, _ = clean_names(Tables(spark, tables_dir).baby_names)
+    counted = cleaned.groupBy("year_of_birth", "gender", "userName").agg(F.count(F.lit(1)).alias("children"))
+    order = Window.partitionBy("year_of_birth", "gender").orderBy(F.desc("children"))
+    return counted.withColumn("rank", F.rank().over(order))
+
+
 def gender_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Names whose rows carry two or more distinct gender values, with the one kept."""
     names = Tables(spark, tables_dir).baby_names.where(F.col("first_name").isNotNull())
@@ -191,6 +250,21 @@ FROM baby_names WHERE first_name IS NOT NULL
 GROUP BY 1 HAVING count(DISTINCT first_name) >= 2
 """
 
+NAMES_CLEAN_SQL = r"""
+SELECT DISTINCT record_id, year_of_birth,
+  CASE WHEN upper(trim(gender)) IN ('F', 'FEMALE') THEN 'FEMALE' WHEN upper(trim(gender)) IN ('M', 'MALE') THEN 'MALE' END AS gender,
+  CASE upper(trim(ethnicity)) WHEN 'BLK' THEN 'BLACK' WHEN 'HISP' THEN 'HISPANIC' WHEN 'WHT' THEN 'WHITE'
+    WHEN 'MULTI' THEN 'MULTIPLE' WHEN 'NOT STAT' THEN 'NOT STATED' WHEN '' THEN NULL ELSE upper(trim(ethnicity)) END AS ethnicity,
+  nfc_normalize(lower(regexp_replace(first_name, '^\s+|\s+$', '', 'g'))) AS userName
+FROM baby_names WHERE regexp_replace(first_name, '^\s+|\s+$', '', 'g') <> ''
+"""
+
+NAME_RANKINGS_SQL = f"""
+WITH cleaned AS ({NAMES_CLEAN_SQL}),
+counted AS (SELECT year_of_birth, gender, userName, count(*) AS children FROM cleaned GROUP BY ALL)
+SELECT *, CAST(rank() OVER (PARTITION BY year_of_birth, gender ORDER BY children DESC) AS INTEGER) AS rank FROM counted
+"""
+
 GENDER_CONFLICTS_SQL = """
 SELECT first_name AS userName, count(DISTINCT gender) AS genders, count(*) AS rows, min(gender) AS kept_gender
 FROM baby_names WHERE first_name IS NOT NULL

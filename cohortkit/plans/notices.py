@@ -6,12 +6,15 @@ same ``event_id``; each job below treats such copies as one notice.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cohortkit.operators.ordered import last_before
 from cohortkit.plans.reports import store_from_table, upsert_into_store
 from cohortkit.session import new_work_dir
+from cohortkit.sources.attempts import read_attempts, write_attempt
 from cohortkit.sources.keyed_store import KeyedStore
 from cohortkit.sources.tables import Tables
 
@@ -93,21 +96,31 @@ def match_markers(notices: DataFrame, segment_unit: str = "hour") -> DataFrame:
     )
 
 
+CONSUMED_SCHEMA = "event_id bigint, run_date string, marker_at timestamp_ntz"
+
+
 def load_marked_reports(
     matches: DataFrame, drops: DataFrame, store: KeyedStore, consumed_dir: str, rejects_dir: str | None = None
-) -> int:
-    """Load the reports that markers announce, then record the markers as consumed.
-
-    The consumed list is written only after the store's new version is
-    committed, so a failure in between leaves the markers unconsumed and a
-    rerun loads the same reports again, which the upsert rule makes
-    harmless. Returns the store version written.
+) -> DataFrame:
+    """Load the reports that new markers announce, then record those markers as consumed.
+
+    Markers consumed by earlier runs are skipped. A marker without a report,
+    or whose report has no rows in ``drops`` yet, stays pending for a later
+    run. The consumed list is written only after the store's new version is
+    published, so a failure in between leaves the markers pending and a rerun
+    loads the same reports again, which the upsert rule makes harmless.
+    Returns the markers consumed by this run.
     """
-    announced = matches.where(F.col("report_path").isNotNull()).select(F.col("report_path").alias("file_name")).distinct()
-    batch = drops.join(announced, "file_name", "left_semi")
-    version = upsert_into_store(store, batch, rejects_dir=rejects_dir)
-    matches.select("event_id", "run_date", "marker_at").write.mode("errorifexists").parquet(consumed_dir)
-    return version
+    spark = drops.sparkSession
+    arrived = drops.select(F.col("file_name").alias("report_path")).distinct()
+    ready = matches.join(read_attempts(spark, consumed_dir, CONSUMED_SCHEMA), "event_id", "left_anti")
+    run = uuid.uuid4().hex
+    loading = write_attempt(ready.join(arrived, "report_path", "left_semi"), f"{consumed_dir}_loading", run)
+    if not loading.isEmpty():
+        announced = loading.select(F.col("report_path").alias("file_name")).distinct()
+        upsert_into_store(store, drops.join(announced, "file_name", "left_semi"), rejects_dir, step=run)
+        write_attempt(loading.select("event_id", "run_date", "marker_at"), consumed_dir, run)
+    return loading
 
 
 def marker_triggered_load(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:
@@ -115,20 +128,62 @@ def marker_triggered_load(spark: SparkSession, tables_dir: str, work_dir: str |
 
     Returns the marker-to-report matches. The store (seeded from the initial
     keyed table), its rejects and the consumed markers live under
-    ``work_dir``, by default a new folder under the checkpoint folder.
+    ``work_dir``, by default a new folder under the checkpoint folder. Another
+    run there loads only what is new.
     """
     t = Tables(spark, tables_dir)
     work = work_dir or new_work_dir(spark, "marker_triggered_load")
-    matches_path = f"{work}/matches"
-    match_markers(t.inbound_files).write.mode("errorifexists").parquet(matches_path)
-    matches = spark.read.parquet(matches_path)
+    matches = write_attempt(match_markers(t.inbound_files), work, "matches")
     store = KeyedStore(spark, f"{work}/store")
-    if store.latest_version() is None:
-        store.commit(store_from_table(t.country_store))
+    store.create(store_from_table(t.country_store))
     load_marked_reports(matches, t.report_drops, store, f"{work}/consumed", rejects_dir=f"{work}/rejects")
     return matches
 
 
+def monthly_marker_loads(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:
+    """What a loader that runs at the end of each month consumed and loaded, month by month.
+
+    A marker whose report lands after it waits for that report. Its month is
+    the one in which both were there. The upsert keeps a maximum, so loading
+    all months at once leaves the store that monthly runs would. The log of
+    the months comes from when each report and each country was first loaded.
+    """
+    t = Tables(spark, tables_dir)
+    work = work_dir or new_work_dir(spark, "monthly_marker_loads")
+    files = t.report_drops.select(F.col("file_name").alias("file_path")).distinct()
+    notices = manifest(t.inbound_files)
+    known = notices.where(F.col("kind") == REPORT_KIND).join(files, "file_path", "left_semi").select(*notices.columns)
+    matches = match_markers(known.unionByName(notices.where(F.col("kind") == READY_KIND)))
+    # With no report before a marker, the next one after it is the first of its run date.
+    earliest = known.groupBy("run_date").agg(F.min("landed_at").alias("landed_at"))
+    first = known.join(earliest, ["run_date", "landed_at"]).groupBy("run_date").agg(
+        F.max("file_path").alias("first_path"), F.max("landed_at").alias("first_at")
+    )
+    report_at = F.coalesce("report_landed_at", "first_at")
+    matched = matches.join(first, "run_date", "left").select(
+        "event_id",
+        "run_date",
+        "marker_at",
+        F.coalesce("report_path", "first_path").alias("report_path"),
+        F.when(report_at.isNotNull(), F.to_date(F.date_trunc("month", F.greatest("marker_at", report_at)))).alias("month"),
+    )
+    matched = write_attempt(matched, work, "matches")
+    store = KeyedStore(spark, f"{work}/store")
+    store.create(store_from_table(t.country_store))
+    load_marked_reports(matched, t.report_drops, store, f"{work}/consumed", rejects_dir=f"{work}/rejects")
+
+    consumed = matched.where("month is not null")
+    markers = consumed.groupBy("month").agg(F.count(F.lit(1)).alias("markers"))
+    loaded = consumed.groupBy(F.col("report_path").alias("file_name")).agg(F.min("month").alias("month"))
+    reports = loaded.groupBy("month").agg(F.count(F.lit(1)).alias("reports"))
+    countries = t.report_drops.where("country is not null").join(loaded, "file_name").groupBy("country").agg(F.min("month").alias("month"))
+    added = countries.join(t.country_store, "country", "left_anti").groupBy("month").agg(F.count(F.lit(1)).alias("added"))
+    keys = t.country_store.agg(F.count_distinct("country").alias("initial"))
+    log = markers.join(reports, "month", "left").join(added, "month", "left").crossJoin(keys)
+    total = F.sum(F.coalesce("added", F.lit(0))).over(Window.orderBy("month"))
+    return log.select("month", "markers", F.coalesce("reports", F.lit(0)).alias("reports"), (F.col("initial") + total).alias("store_keys"))
+
+
 # ---------------------------------------------------------------------------
 # DuckDB SQL stating what these jobs return
 # ---------------------------------------------------------------------------
@@ -157,3 +212,22 @@ best AS (
 SELECT m.event_id, m.run_date, m.marker_at, b.file_path AS report_path, b.landed_at AS report_landed_at
 FROM m LEFT JOIN (SELECT * FROM best WHERE rn = 1) b ON b.event_id = m.event_id
 """
+
+MONTHLY_MARKER_LOADS_SQL = """
+WITH n AS (SELECT DISTINCT * FROM inbound_files),
+r AS (SELECT DISTINCT run_date, landed_at, file_path FROM n WHERE kind = 'report' AND file_path IN (SELECT file_name FROM report_drops)),
+m AS (
+  SELECT n.event_id, n.landed_at AS marker_at, r.landed_at, r.file_path, row_number() OVER (PARTITION BY n.event_id ORDER BY
+    r.landed_at <= n.landed_at DESC, CASE WHEN r.landed_at <= n.landed_at THEN r.landed_at END DESC, r.landed_at, r.file_path DESC) AS rn
+  FROM n JOIN r ON r.run_date = n.run_date WHERE n.kind = 'ready'
+),
+c AS (SELECT *, CAST(date_trunc('month', greatest(marker_at, landed_at)) AS DATE) AS month FROM m WHERE rn = 1),
+f AS (SELECT file_path, min(month) AS month FROM c GROUP BY 1),
+k AS (
+  SELECT country, min(month) AS month FROM f JOIN report_drops d ON d.file_name = f.file_path
+  WHERE country IS NOT NULL AND country NOT IN (SELECT country FROM country_store) GROUP BY 1
+)
+SELECT month, count(*) AS markers, (SELECT count(*) FROM f WHERE f.month = c.month) AS reports,
+  (SELECT count(DISTINCT country) FROM country_store) + (SELECT count(*) FROM k WHERE k.month <= c.month) AS store_keys
+FROM c GROUP BY month
+"""

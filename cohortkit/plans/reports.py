@@ -16,11 +16,12 @@ before the shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cohortkit.operators.ordered import last_before
 from cohortkit.session import broadcast_if_small, new_work_dir
+from cohortkit.sources.attempts import write_attempt
 from cohortkit.sources.keyed_store import KeyedStore
 from cohortkit.sources.tables import REPORT_COUNTS, Tables
 
@@ -85,19 +86,20 @@ def public_view(store: DataFrame) -> DataFrame:
     return store.select(*STORE_COLUMNS)
 
 
-def upsert_into_store(store: KeyedStore, drops: DataFrame, rejects_dir: str | None = None) -> int:
-    """Apply ``drops`` to the newest version of ``store`` and commit the result.
+def upsert_into_store(store: KeyedStore, drops: DataFrame, rejects_dir: str | None = None, step: str = "load") -> int:
+    """Apply ``drops`` to the newest version of ``store`` and publish the result.
 
-    Rows without a country are written to ``rejects_dir`` (when given) and
-    change nothing. Returns the new version number.
+    Rows without a country go to ``rejects_dir`` (when given) as an attempt of
+    ``step`` and change nothing. Loading the same drops again gives the same
+    table, and readers of the rejects see each step's once. Returns the new
+    version number.
     """
-    current = store.read()
-    if current is None:
-        raise ValueError(f"store {store.root} has no committed version to upsert into")
+    if store.latest_version() is None:
+        raise ValueError(f"store {store.root} has no version to upsert into")
     loadable, rejected = split_rejects(drops)
     if rejects_dir is not None:
-        rejected.write.mode("errorifexists").parquet(rejects_dir)
-    return store.commit(merge_drops(current, loadable))
+        write_attempt(rejected, rejects_dir, step)
+    return store.update(lambda current: merge_drops(current, loadable))
 
 
 def keyed_upsert(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:
@@ -105,17 +107,47 @@ def keyed_upsert(spark: SparkSession, tables_dir: str, work_dir: str | None = No
 
     Under ``work_dir`` (by default a new folder under the checkpoint folder)
     the store's first version is the initial table, the second the table
-    after the load; rejects go to ``rejects``.
+    after the load; rejects go to ``rejects``. Another run there loads the
+    drops again, which changes nothing.
     """
     t = Tables(spark, tables_dir)
     work = work_dir or new_work_dir(spark, "keyed_upsert")
     store = KeyedStore(spark, f"{work}/store")
-    if store.latest_version() is None:
-        store.commit(store_from_table(t.country_store))
+    store.create(store_from_table(t.country_store))
     version = upsert_into_store(store, t.report_drops, rejects_dir=f"{work}/rejects")
     return public_view(store.read(version))
 
 
+def store_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every state of every country in the keyed store, with when it began and ended.
+
+    The first state is the initial item; then comes the winning row of each
+    publication time. A state with the same values as the one before prolongs
+    it. The window holds one row per country and publication time, after a
+    partial aggregation.
+    """
+    t = Tables(spark, tables_dir)
+    values = ["continent", *REPORT_COUNTS]
+    winner = F.max(F.struct("drop_id", *REPORT_COUNTS, "continent")).alias("w")
+    loaded = t.report_drops.where("country is not null").groupBy("country", F.col("published_at").alias("valid_from")).agg(winner)
+    states = loaded.select("country", F.lit(1).alias("from_drop"), "valid_from", *[F.col(f"w.{c}").alias(c) for c in values])
+    initial = t.country_store.select("country", F.lit(0).alias("from_drop"), F.col("loaded_at").alias("valid_from"), *values)
+    order = Window.partitionBy("country").orderBy("from_drop", "valid_from")
+    state = F.struct(*values)
+    before = F.lag(state).over(order)
+    changed = initial.unionByName(states).withColumn("begins", F.row_number().over(order) == 1).withColumn("before", before)
+    same = F.lit(True)
+    for c in values:
+        same = same & F.col(c).eqNullSafe(F.col(f"before.{c}"))
+    return changed.where(F.col("begins") | ~same).select(
+        "country",
+        F.row_number().over(order).alias("version"),
+        *values,
+        "valid_from",
+        F.lead("valid_from").over(order).alias("valid_to"),
+    )
+
+
 def drop_winners(drops: DataFrame) -> DataFrame:
     """One row per (drop_id, country) with a country: the row that drop loads for it."""
     w = F.max(
@@ -200,24 +232,21 @@ def upsert_change_log(spark: SparkSession, tables_dir: str, work_dir: str | None
 
     Under ``work_dir`` (by default a new folder under the checkpoint folder):
     ``store`` holds the initial table and the loaded table as two versions,
-    ``change_log`` the log, ``rejects`` the rows without a country, and
-    ``winners`` each drop's row per country, written once and read by both
-    passes of the log.
+    ``step=change_log`` the log, ``rejects`` the rows without a country, and
+    ``step=winners`` each drop's row per country, written once and read by
+    both passes of the log. Another run there writes the same log again.
     """
     t = Tables(spark, tables_dir)
     work = work_dir or new_work_dir(spark, "upsert_change_log")
     store = KeyedStore(spark, f"{work}/store")
-    if store.latest_version() is None:
-        store.commit(store_from_table(t.country_store))
+    store.create(store_from_table(t.country_store))
     initial = store.read(store.versions()[0])
     upsert_into_store(store, t.report_drops, rejects_dir=f"{work}/rejects")
-    drop_winners(t.report_drops).write.mode("errorifexists").parquet(f"{work}/winners")
-    winners = spark.read.parquet(f"{work}/winners")
+    winners = write_attempt(drop_winners(t.report_drops), work, "winners")
     log = change_log(
         public_view(initial).withColumnRenamed("updated_at", "loaded_at"), t.report_drops, winners=winners
     )
-    log.write.mode("errorifexists").parquet(f"{work}/change_log")
-    return spark.read.parquet(f"{work}/change_log")
+    return write_attempt(log, work, "change_log")
 
 
 def derive_column(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -372,3 +401,26 @@ FROM (
            affected, dead, recovered, not_vaccinated, vaccinated
 ) GROUP BY drop_id HAVING max(n) > 1
 """
+
+STORE_HISTORY_SQL = """
+WITH d AS (
+  SELECT *, row_number() OVER (PARTITION BY country, published_at ORDER BY drop_id DESC, affected DESC NULLS LAST,
+    dead DESC NULLS LAST, recovered DESC NULLS LAST, not_vaccinated DESC NULLS LAST, vaccinated DESC NULLS LAST,
+    continent DESC NULLS LAST) AS rn
+  FROM report_drops WHERE country IS NOT NULL
+),
+s AS (
+  SELECT country, 0 AS k, loaded_at AS valid_from, [continent, affected::VARCHAR, dead::VARCHAR, recovered::VARCHAR,
+    not_vaccinated::VARCHAR, vaccinated::VARCHAR] AS v, continent, affected, dead, recovered, not_vaccinated, vaccinated
+  FROM country_store
+  UNION ALL
+  SELECT country, 1, published_at, [continent, affected::VARCHAR, dead::VARCHAR, recovered::VARCHAR,
+    not_vaccinated::VARCHAR, vaccinated::VARCHAR], continent, affected, dead, recovered, not_vaccinated, vaccinated
+  FROM d WHERE rn = 1
+),
+c AS (SELECT *, lag(v) OVER w AS before, row_number() OVER w AS n FROM s WINDOW w AS (PARTITION BY country ORDER BY k, valid_from))
+SELECT country, CAST(row_number() OVER w AS INTEGER) AS version, continent, affected, dead, recovered, not_vaccinated,
+  vaccinated, valid_from, lead(valid_from) OVER w AS valid_to
+FROM c WHERE n = 1 OR v IS DISTINCT FROM before
+WINDOW w AS (PARTITION BY country ORDER BY k, valid_from)
+"""

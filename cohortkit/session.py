@@ -47,15 +47,6 @@ def new_work_dir(spark: SparkSession, job: str) -> str:
     return f"{checkpoint_root(spark)}/cohortkit/{job}/{uuid.uuid4().hex}"
 
 
-def row_count_at_most(df: DataFrame, max_rows: int) -> bool:
-    """True when ``df`` has at most ``max_rows`` rows.
-
-    Counts at most ``max_rows + 1`` rows, so the check stays cheap even when
-    the answer is no.
-    """
-    return df.limit(max_rows + 1).count() <= max_rows
-
-
 def _value_bytes(df: DataFrame):
     sizes = []
     for field in df.schema.fields:

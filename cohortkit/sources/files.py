@@ -1,14 +1,17 @@
 """The few file-system operations the jobs need, through Hadoop's FileSystem API.
 
 Spark reads and writes tables itself; these cover what it has no DataFrame
-call for: checking that a folder exists, listing committed version folders,
-and renaming one finished file into place. They go through the session's
+call for: checking that a folder exists, listing finished folders, moving one
+finished file into place, and small text files. They go through the session's
 Hadoop configuration, so they work on any URI Spark can write to (HDFS,
 object stores, local disks).
 """
 
 from __future__ import annotations
 
+import os
+import uuid
+
 from pyspark.sql import SparkSession
 
 
@@ -23,18 +26,57 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
-def child_dirs(spark: SparkSession, path: str) -> list[tuple[str, bool]]:
-    """(name, has _SUCCESS) for each sub-folder of ``path``; empty when ``path`` is missing."""
+def make_folder(spark: SparkSession, path: str) -> None:
+    fs, p = _fs(spark, path)
+    fs.mkdirs(p)
+
+
+def child_names(spark: SparkSession, path: str) -> list[str]:
+    """Names of the files and folders in ``path``; empty when ``path`` is missing."""
+    fs, p = _fs(spark, path)
+    return [status.getPath().getName() for status in fs.listStatus(p)] if fs.exists(p) else []
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """Contents of a small text file."""
+    fs, p = _fs(spark, path)
+    stream = fs.open(p)
+    try:
+        return bytes(stream.readAllBytes()).decode()
+    finally:
+        stream.close()
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small text file, replacing an earlier one."""
     fs, p = _fs(spark, path)
-    if not fs.exists(p):
-        return []
-    Path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
-    found = []
-    for status in fs.listStatus(p):
-        if status.isDirectory():
-            committed = fs.exists(Path(status.getPath(), "_SUCCESS"))
-            found.append((status.getPath().getName(), bool(committed)))
-    return found
+    stream = fs.create(p, True)
+    stream.write(bytearray(text.encode()))
+    stream.close()
+
+
+def publish_text(spark: SparkSession, path: str, text: str) -> bool:
+    """Create the small file ``path`` complete and at once; False if it exists already.
+
+    The text is written beside it first. A local disk then links it into
+    place, other file systems rename it, and both refuse a name that is taken.
+    """
+    draft = f"{path}.{uuid.uuid4().hex}.draft"
+    write_text(spark, draft, text)
+    fs, source = _fs(spark, draft)
+    _, target = _fs(spark, path)
+    if fs.getUri().getScheme() == "file":
+        try:
+            os.link(source.toUri().getPath(), target.toUri().getPath())
+            return True
+        except FileExistsError:
+            return False
+        finally:
+            fs.delete(source, False)
+    if not fs.exists(target) and fs.rename(source, target):
+        return True
+    fs.delete(source, False)
+    return False
 
 
 def committed_folders(spark: SparkSession, pattern: str) -> list[str]:

@@ -1,29 +1,29 @@
 """A table kept unique by key, stored as immutable Parquet versions.
 
 Plain Parquet has no ``MERGE INTO``, and overwriting the folder a job is
-reading from would destroy its own input. So every change is written as a new
-complete version next to the old ones::
-
-    <root>/version=00000001/part-*.parquet, _SUCCESS
-    <root>/version=00000002/...
-
-Readers take the newest version whose ``_SUCCESS`` marker exists, so a write
-that fails half-way is never seen, and the previous version stays readable
-until the new one is committed. Two writers racing for the same version
-number cannot both succeed, because a version folder is only ever created
-with ``errorifexists``. Nothing is deleted.
+reading from would destroy its own input. So every change writes a complete
+new table into a folder of its own, and then publishes it under the next
+version number::
+
+    <root>/data/<random name>/part-*.parquet
+    <root>/versions/00000001, 00000002, ...   each names its data folder
+
+A version file appears complete or not at all, and only if its number is
+still free. Of two writers that merged into the same version, one publishes
+and the other merges again into what the first wrote, so no change is lost. A
+writer that dies leaves an unpublished folder that nobody reads or waits for.
+Nothing is deleted.
 """
 
 from __future__ import annotations
 
-import re
+import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
 from cohortkit.sources import files
 
-_VERSION_DIR = re.compile(r"^version=(\d{8})$")
-
 
 class KeyedStore:
     """Versioned Parquet table under ``root``."""
@@ -32,41 +32,40 @@ class KeyedStore:
         self.spark = spark
         self.root = root.rstrip("/")
 
-    def _version_dirs(self) -> list[tuple[int, bool]]:
-        """(number, committed) for every version folder, committed or not."""
-        found = []
-        for name, committed in files.child_dirs(self.spark, self.root):
-            m = _VERSION_DIR.match(name)
-            if m:
-                found.append((int(m.group(1)), committed))
-        return sorted(found)
-
     def versions(self) -> list[int]:
-        """Committed version numbers, oldest first."""
-        return [v for v, committed in self._version_dirs() if committed]
-
-    def version_path(self, version: int) -> str:
-        return f"{self.root}/version={version:08d}"
+        """Published version numbers, oldest first."""
+        return sorted(int(name) for name in files.child_names(self.spark, f"{self.root}/versions") if name.isdigit())
 
     def latest_version(self) -> int | None:
-        v = self.versions()
-        return v[-1] if v else None
+        return max(self.versions(), default=None)
 
     def read(self, version: int | None = None) -> DataFrame | None:
-        """The given version, or the newest committed one; None for an empty store."""
+        """The given version, or the newest one; None for an empty store."""
         version = self.latest_version() if version is None else version
         if version is None:
             return None
-        return self.spark.read.parquet(self.version_path(version))
+        folder = files.read_text(self.spark, f"{self.root}/versions/{version:08d}")
+        return self.spark.read.parquet(f"{self.root}/data/{folder}")
 
-    def commit(self, df: DataFrame) -> int:
-        """Write ``df`` as the next version and return its number.
+    def update(self, merge: Callable[[DataFrame | None], DataFrame]) -> int:
+        """Publish ``merge(newest version)`` as the next version and return its number.
 
-        The number comes after every existing version folder, including one
-        left uncommitted by a write that died, so such a folder never blocks
-        later commits (and stays unread).
+        ``merge`` gets None for an empty store. It runs again whenever another
+        writer published in the meantime.
         """
-        existing = self._version_dirs()
-        version = existing[-1][0] + 1 if existing else 1
-        df.write.mode("errorifexists").parquet(self.version_path(version))
-        return version
+        while True:
+            newest = self.latest_version()
+            folder = uuid.uuid4().hex
+            merge(None if newest is None else self.read(newest)).write.parquet(f"{self.root}/data/{folder}")
+            version = (newest or 0) + 1
+            if files.publish_text(self.spark, f"{self.root}/versions/{version:08d}", folder):
+                return version
+
+    def commit(self, df: DataFrame) -> int:
+        """Publish ``df`` as the next version, whatever the version before it holds."""
+        return self.update(lambda _: df)
+
+    def create(self, df: DataFrame) -> None:
+        """Publish ``df`` as version 1, unless the store has one already."""
+        if self.latest_version() is None:
+            self.update(lambda current: df if current is None else current)

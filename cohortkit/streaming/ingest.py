@@ -14,6 +14,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
+# Spark skips files that are older than this against the newest one it has seen.
+MAX_FILE_AGE = "36500d"
+
 
 def landed_files(
     spark: SparkSession,
@@ -23,8 +26,15 @@ def landed_files(
     options: dict[str, str] | None = None,
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
-    """A stream of the rows of files landing in ``landing_dir``, oldest files first."""
-    reader = spark.readStream.schema(schema).format(file_format)
+    """A stream of the rows of files landing in ``landing_dir``, oldest files first.
+
+    A file counts as new however old its modification time is. For that, the
+    stream's checkpoint remembers the names of all files it has read. Headed
+    CSV files must have the schema's columns in its order.
+    """
+    reader = spark.readStream.schema(schema).format(file_format).option("maxFileAge", MAX_FILE_AGE)
+    if file_format == "csv":
+        reader = reader.option("enforceSchema", "false")
     if options:
         reader = reader.options(**options)
     if max_files_per_trigger:

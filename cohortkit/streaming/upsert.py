@@ -7,19 +7,18 @@ maximum by (published_at, drop_id, ...), an old drop that arrives late never
 overwrites a newer one, a replayed batch changes nothing, and the final store
 equals the batch load over all drops whatever the batch boundaries.
 
-Rows without a country are appended to a rejects log, one fresh folder per
-batch attempt, tagged with the batch id.
+Rows without a country go to a rejects log, tagged with the batch id. Read it
+with :func:`cohortkit.sources.attempts.read_attempts`, which takes each batch
+once however often it ran.
 """
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from cohortkit.plans.reports import merge_drops, split_rejects
+from cohortkit.plans.reports import upsert_into_store
 from cohortkit.sources.keyed_store import KeyedStore
 from cohortkit.sources.tables import REPORT_DROPS_SCHEMA
 from cohortkit.streaming.ingest import landed_files
@@ -27,15 +26,9 @@ from cohortkit.streaming.ingest import landed_files
 
 def _apply_batch(store: KeyedStore, rejects_dir: str):
     def apply(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
+        batch = batch.withColumn("batch_id", F.lit(batch_id).cast("bigint")).persist()
         try:
-            loadable, rejected = split_rejects(batch)
-            path = f"{rejects_dir}/batch={batch_id:012d}/attempt={uuid.uuid4().hex}"
-            rejected.withColumn("batch_id", F.lit(batch_id).cast("bigint")).write.mode("errorifexists").parquet(path)
-            current = store.read()
-            if current is None:
-                raise ValueError(f"store {store.root} has no committed version to upsert into")
-            store.commit(merge_drops(current, loadable))
+            upsert_into_store(store, batch, rejects_dir, step=f"batch-{batch_id:012d}")
         finally:
             batch.unpersist()
 

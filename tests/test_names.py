@@ -65,3 +65,9 @@ def test_late_names_files_from_hand_made_files(spark, tmp_path):
     assert got == [
         ("inbound/names/names_20240110_bb.csv", datetime.date(2024, 1, 10), datetime.datetime(2024, 2, 9, 8, 0), 30, 2)
     ]
+
+
+def test_names_fold_letter_by_letter(spark):
+    # A final sigma would make these two differ if whole words were lower-cased.
+    rows = spark.createDataFrame([("ΑΣ",), ("ασ",), (" Ασ ",)], "first_name string")
+    assert {r[0] for r in rows.select(names.fold_name(F.col("first_name"))).collect()} == {"ασ"}

@@ -31,6 +31,8 @@ JOBS = [
     (names.bernoulli_sample, names.BERNOULLI_SAMPLE_SQL),
     (names.row_slice, names.ROW_SLICE_SQL),
     (names.name_case_variants, names.NAME_CASE_VARIANTS_SQL),
+    (names.names_clean, names.NAMES_CLEAN_SQL),
+    (names.name_rankings, names.NAME_RANKINGS_SQL),
     (names.gender_conflicts, names.GENDER_CONFLICTS_SQL),
     (names.late_names_files, names.LATE_NAMES_FILES_SQL),
     (names.gender_spellings, names.GENDER_SPELLINGS_SQL),
@@ -51,9 +53,11 @@ JOBS = [
     (reports.replayed_drops, reports.REPLAYED_DROPS_SQL),
     (reports.keyed_upsert, reports.KEYED_UPSERT_SQL),
     (reports.upsert_change_log, reports.UPSERT_CHANGE_LOG_SQL),
+    (reports.store_history, reports.STORE_HISTORY_SQL),
     (notices.inbound_manifest_dedup, notices.INBOUND_MANIFEST_DEDUP_SQL),
     (notices.inputs_ready_gate, notices.INPUTS_READY_GATE_SQL),
     (notices.marker_triggered_load, notices.MARKER_TRIGGERED_LOAD_SQL),
+    (notices.monthly_marker_loads, notices.MONTHLY_MARKER_LOADS_SQL),
     (exports.csv_export, exports.EXPORT_ROUND_TRIP_SQL),
     (exports.report_reload, cohort.COUNTRY_REPORT_SQL),
 ]

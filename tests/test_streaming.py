@@ -3,17 +3,21 @@
 from __future__ import annotations
 
 import datetime
+import os
+import time
 
+import pytest
 from pyspark.sql import functions as F
 
 import fixtures
 from cohortkit.plans import reports
 from cohortkit.session import new_work_dir
+from cohortkit.sources.attempts import read_attempts
 from cohortkit.sources.keyed_store import KeyedStore
-from cohortkit.sources.tables import NAMES_SCHEMA
+from cohortkit.sources.tables import COUNTRY_STORE_SCHEMA, INBOUND_FILES_SCHEMA, NAMES_SCHEMA
 from cohortkit.streaming.first_seen import compact_first_seen, first_seen, read_first_seen, start_first_seen
-from cohortkit.streaming.ingest import ingest_available, read_ingested
-from cohortkit.streaming.upsert import start_triggered_upsert
+from cohortkit.streaming.ingest import ingest_available, read_ingested, start_manifest
+from cohortkit.streaming.upsert import _apply_batch, start_triggered_upsert
 
 
 def _names_file(spark, day, names):
@@ -75,14 +79,61 @@ def test_triggered_upsert_equals_batch_load_with_late_and_replayed_drops(spark):
     batch = {tuple(r) for r in reports.public_view(reports.merge_drops(reports.store_from_table(target), everything)).collect()}
     assert streamed == batch
     assert {r[0]: r[2] for r in streamed} == {"Aland": 5, "Borea": 2}
-    rejects = spark.read.parquet(f"{work}/rejects")
+    rejects = read_attempts(spark, f"{work}/rejects")
     assert rejects.where(F.col("country").isNull()).count() == 1
 
 
-def test_manifest_stream_drops_copies_across_batches_and_restarts(spark):
-    from cohortkit.sources.tables import INBOUND_FILES_SCHEMA
-    from cohortkit.streaming.ingest import start_manifest
+def test_replayed_batch_rejects_are_read_once(spark):
+    work = new_work_dir(spark, "replayed_batch_test")
+    store = KeyedStore(spark, f"{work}/store")
+    store.commit(reports.merge_drops(reports.store_from_table(spark.createDataFrame([], COUNTRY_STORE_SCHEMA)), fixtures.drops(spark, [("Aland", 1, 1)])))
+    apply = _apply_batch(store, f"{work}/rejects")
+    for _ in range(2):
+        apply(fixtures.drops(spark, [(None, 1, 2), (None, 2, 2), ("Borea", 3, 2)]), 0)
+    assert read_attempts(spark, f"{work}/rejects").count() == 2
+    assert store.read().count() == 2
+
+
+@pytest.mark.parametrize("start", ["ingest", "first_seen", "manifest", "upsert"])
+def test_streams_take_in_files_with_old_modification_times(spark, start):
+    work = new_work_dir(spark, "old_file_test")
+    landing, ckpt = f"{work}/landing", f"{work}/ckpt"
+    store = KeyedStore(spark, f"{work}/store")
+    at = datetime.datetime(2024, 1, 1)
+
+    def land(day, age_days):
+        if start == "upsert":
+            rows = fixtures.drops(spark, [(f"Place {day}", 1, day)])
+        elif start == "manifest":
+            rows = spark.createDataFrame([(day, "path", "names", 1, at, "20240101")], INBOUND_FILES_SCHEMA)
+        else:
+            rows = _names_file(spark, day, [f"Name {day}"])
+        rows.coalesce(1).write.parquet(f"{landing}/{day}")
+        folder = f"{landing}/{day}".removeprefix("file:")
+        for name in os.listdir(folder):
+            os.utime(f"{folder}/{name}", (time.time() - age_days * 86400,) * 2)
+
+    def run():
+        if start == "ingest":
+            ingest_available(spark, f"{landing}/*", NAMES_SCHEMA, f"{work}/table", ckpt)
+            return read_ingested(spark, f"{work}/table").count()
+        if start == "first_seen":
+            start_first_seen(spark, f"{landing}/*", NAMES_SCHEMA, f"{work}/log", ckpt).awaitTermination()
+            return read_first_seen(spark, f"{work}/log").count()
+        if start == "manifest":
+            start_manifest(spark, f"{landing}/*", INBOUND_FILES_SCHEMA, "event_id", f"{work}/table", ckpt).awaitTermination()
+            return read_ingested(spark, f"{work}/table").count()
+        store.create(reports.store_from_table(spark.createDataFrame([], COUNTRY_STORE_SCHEMA)))
+        start_triggered_upsert(spark, f"{landing}/*", store, f"{work}/rejects", ckpt).awaitTermination()
+        return store.read().count()
+
+    land(1, 0)
+    assert run() == 1
+    land(2, 30)
+    assert run() == 2
 
+
+def test_manifest_stream_drops_copies_across_batches_and_restarts(spark):
     work = new_work_dir(spark, "manifest_test")
     at = datetime.datetime(2024, 3, 1, 8)
 
