@@ -27,6 +27,9 @@ from pyspark.sql import types as T
 SAMPLE_PAGES = 12
 # Texts that fewer distinct pages share aren't taken for the site's own.
 MIN_PAGES = 5
+# Share of a host's sampled pages that have such a text, and the share of all text that such texts may make up.
+SHARED_BY = 0.8
+MAX_FIXED = 0.3
 # Longest unit, in tokens, that is looked for as a repeated group.
 MAX_UNIT = 12
 
@@ -163,11 +166,20 @@ def expression(items: list) -> str:
     return " ".join(written)
 
 
+def blocks_of(texts: list[Text]) -> list[tuple[tuple[str, ...], str]]:
+    """Each block's elements and its text, with white space turned into single spaces; empty ones are left out."""
+    parts: dict[int, list[Text]] = {}
+    for t in texts:
+        parts.setdefault(t.block, []).append(t)
+    joined = ((own[0].path, " ".join("".join(t.text for t in own).split())) for own in parts.values())
+    return [(path, text) for path, text in joined if text]
+
+
 class Wrapper(NamedTuple):
     """What a host's pages have in common.
 
     ``region`` labels the element that holds the article, empty if there is
-    none. ``fixed`` are texts that all sampled pages have in the same element.
+    none. ``fixed`` are blocks that most sampled pages have in the same element.
     """
 
     expression: str
@@ -187,7 +199,7 @@ def infer_wrapper(pages: list[str | None]) -> Wrapper:
         for text in texts:
             for depth in range(1, len(text.path) + 1):
                 mass[text.path[:depth]] += len(text.text)
-        shared.update({(t.path, t.text.strip()) for t in texts if t.text.strip()})
+        shared.update(set(blocks_of(texts)))
     regions: Counter = Counter()
     for path, size in mass.items():
         if re.match(r"(article|main)\b", path[-1]):
@@ -200,7 +212,11 @@ def infer_wrapper(pages: list[str | None]) -> Wrapper:
         total = max(mass.values(), default=0)
         holders = [p for p, size in mass.items() if size >= 0.7 * total and re.match(r"(div|section|td)\b", p[-1])]
         region = max(holders, key=lambda p: (len(p), p))[-1] if holders else ""
-    fixed = sorted({text for (_, text), n in shared.items() if n == len(read) >= MIN_PAGES})
+    least = max(MIN_PAGES, SHARED_BY * len(read))
+    fixed = sorted({text for (_, text), n in shared.items() if n >= least})
+    # Pages that have most of their text in common are copies of one article.
+    if sum(map(len, fixed)) * len(read) > MAX_FIXED * sum(len(t.text) for texts, _ in read for t in texts):
+        fixed = []
     return Wrapper(expression(wrapper), region, fixed)
 
 
@@ -212,12 +228,7 @@ def main_text(html: str | None, region: str | None, fixed: list[str]) -> str:
     """
     texts, _ = read_page(html)
     inside = [t for t in texts if region in t.path] or texts
-    blocks: dict[int, list[str]] = {}
-    for t in inside:
-        if t.text.strip() not in fixed or not t.text.strip():
-            blocks.setdefault(t.block, []).append(t.text)
-    joined = (" ".join("".join(parts).split()) for parts in blocks.values())
-    return " ".join(block for block in joined if block)
+    return " ".join(text for _, text in blocks_of(inside) if text not in fixed)
 
 
 def host(url: str) -> F.Column:
