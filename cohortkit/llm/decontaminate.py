@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortkit.session import broadcast_if_small
+from cohortkit.session import broadcast_if_small, new_work_dir
 
 # Positions that a seed hashes, of the words that it spans.
 MASKS = ((0, 1, 2, 3, 5), (0, 1, 3, 4, 5))
@@ -37,16 +37,24 @@ def seeds(texts: DataFrame, hashes: str, at: str) -> DataFrame:
     return spans.select(*texts.columns, at, F.explode(F.array(*masked)).alias("seed"))
 
 
-def best_agreement(document: str, item: str, start: F.Column) -> F.Column:
-    """Largest share of equal words in any window, with the item's first word at ``start`` of the document."""
+def best_agreement(document: str, item: str, start: str) -> F.Column:
+    """Largest share of equal words in any window, with the item's first word at ``start`` of the document.
+
+    One pass over the item: the low bits of a number say which of the last
+    words were equal, and the best count so far goes along.
+    """
     length = F.size(item)
-    window = F.least(length, F.lit(WINDOW))
-    equal = F.transform(item, lambda w, i: F.coalesce((F.get(F.col(document), start + i) == w).cast("int"), F.lit(0)))
-    sums = F.transform(
-        F.sequence(F.lit(1), length - window + 1),
-        lambda i: F.aggregate(F.slice(equal, i, window), F.lit(0), lambda total, x: total + x),
-    )
-    return F.array_max(sums) / window
+    missing = F.greatest(-F.col(start), F.lit(0))
+    there = F.slice(document, F.greatest(F.col(start), F.lit(0)) + 1, F.greatest(length - missing, F.lit(0)))
+    aligned = F.concat(F.array_repeat(F.lit(None).cast("long"), missing), there)
+    equal = F.zip_with(aligned, item, lambda a, b: F.coalesce((a == b).cast("int"), F.lit(0)))
+
+    def step(state: F.Column, x: F.Column) -> F.Column:
+        last = (F.shiftleft(state["last"], 1) + x).bitwiseAND((1 << WINDOW) - 1)
+        return F.struct(last.alias("last"), F.greatest(state["best"], F.bit_count(last)).alias("best"))
+
+    best = F.aggregate(equal, F.struct(F.lit(0).alias("last"), F.lit(0).alias("best")), step, lambda state: state["best"])
+    return best / F.least(length, F.lit(WINDOW))
 
 
 def find_passages(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
@@ -57,12 +65,23 @@ def find_passages(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     window). Items of under six words can't be told from common phrases and are
     never found; null texts count as empty. Other columns are ignored.
     """
+    spark = documents.sparkSession
     items = benchmark.select("item_id", word_hashes("text").alias("item_words"))
-    item_seeds, _ = broadcast_if_small(seeds(items, "item_words", "item_at").dropDuplicates(["item_id", "seed"]))
-    texts = documents.select("doc_id", word_hashes("text").alias("doc_words"))
-    hits = seeds(texts, "doc_words", "doc_at").join(item_seeds, "seed")
-    start = F.col("doc_at") - F.col("item_at")
-    verified = hits.select("doc_id", "item_id", start.alias("start"), best_agreement("doc_words", "item_words", start).alias("agreement"))
+    item_seeds, _ = broadcast_if_small(
+        seeds(items, "item_words", "item_at").select("item_id", "item_at", "seed").dropDuplicates(["item_id", "seed"])
+    )
+    doc_seeds = seeds(documents.select("doc_id", word_hashes("text").alias("doc_words")), "doc_words", "doc_at")
+    start = (F.col("doc_at") - F.col("item_at")).alias("start")
+    hits = doc_seeds.select("doc_id", "doc_at", "seed").join(item_seeds, "seed").select("doc_id", "item_id", start).distinct()
+    path = f"{new_work_dir(spark, 'decontaminate')}/hits"
+    hits.write.parquet(path)
+
+    # Only documents with hits are read in full again, for the comparison word by word.
+    candidates, _ = broadcast_if_small(spark.read.parquet(path).withColumnRenamed("doc_id", "hit_id"))
+    texts = documents.select("doc_id", "text").join(candidates, F.col("doc_id").eqNullSafe(F.col("hit_id")))
+    compared = texts.join(items.dropDuplicates(["item_id", "item_words"]), "item_id").withColumn("doc_words", word_hashes("text"))
+    agreement = best_agreement("doc_words", "item_words", "start")
+    verified = compared.select("doc_id", "item_id", "start", agreement.alias("agreement"))
     best = F.max(F.struct("agreement", (-F.col("start")).alias("first")))
     found = verified.where(F.col("agreement") >= MIN_SHARE).groupBy("doc_id", "item_id").agg(best.alias("best"))
     return found.select("doc_id", "item_id", (-F.col("best.first")).alias("start"), "best.agreement")
