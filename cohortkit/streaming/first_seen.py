@@ -29,6 +29,9 @@ from pyspark.sql.streaming import StreamingQuery
 from cohortkit.sources import files
 from cohortkit.streaming.ingest import landed_files
 
+# Batches after which the stream folds its log into a snapshot.
+COMPACT_EVERY = 50
+
 FIRST_SEEN_COLUMNS = ["userName", "first_landed_at", "first_file", "rows"]
 
 
@@ -53,6 +56,8 @@ def _append_batch(log_dir: str):
     def write(batch: DataFrame, batch_id: int) -> None:
         path = f"{log_dir}/batch={batch_id:012d}/attempt={uuid.uuid4().hex}"
         batch.withColumn("batch_id", F.lit(batch_id).cast("bigint")).write.mode("errorifexists").parquet(path)
+        if batch_id % COMPACT_EVERY == COMPACT_EVERY - 1:
+            compact_first_seen(batch.sparkSession, log_dir)
 
     return write
 
