@@ -53,6 +53,8 @@ def _value_bytes(df: DataFrame):
         c = F.col(f"`{field.name}`")
         if field.dataType.typeName() in ("string", "binary"):
             sizes.append(F.coalesce(F.octet_length(c), F.lit(0)))
+        elif field.dataType.typeName() in ("array", "map", "struct"):
+            sizes.append(F.coalesce(F.octet_length(F.to_json(F.struct(c))), F.lit(0)))
         else:
             sizes.append(F.lit(_FIXED_VALUE_BYTES))
     return sum(sizes, F.lit(0)).cast("bigint")

@@ -48,3 +48,9 @@ def test_pairing_past_the_broadcast_bound_gives_the_same_rows(spark):
     fallback = cross_with_small(large, small, cond, max_small_rows=5)
     assert sorted(map(tuple, hinted.collect())) == sorted(map(tuple, fallback.collect()))
     assert fallback.count() == sum(1 for a in range(300) for b in range(40) if (a + b) % 7 == 0)
+
+
+def test_nested_values_count_towards_the_broadcast_bound(spark):
+    df = spark.range(3).select(F.array_repeat(F.lit("x" * 100), 50).alias("texts"))
+    assert fits_in_broadcast(df, max_bytes=20_000)
+    assert not fits_in_broadcast(df, max_bytes=10_000)
