@@ -23,6 +23,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from cohortkit.session import broadcast_if_small, new_work_dir
+
 # Pages of a host that its wrapper is inferred from, at most; chosen by a hash.
 SAMPLE_PAGES = 12
 # Texts that fewer distinct pages share aren't taken for the site's own.
@@ -266,7 +268,10 @@ def extract_text(pages: DataFrame) -> DataFrame:
 
     The text is empty for a null or empty page and for one without an article.
     """
-    wrappers = infer_wrappers(pages).select(F.col("host").alias("site"), "region", "fixed")
+    path = f"{new_work_dir(pages.sparkSession, 'wrappers')}/hosts"
+    infer_wrappers(pages).write.parquet(path)
+    # With few hosts, pages needn't move to meet their wrappers. With many, Spark splits a host that has most pages.
+    wrappers, _ = broadcast_if_small(pages.sparkSession.read.parquet(path).select(F.col("host").alias("site"), "region", "fixed"))
     joined = pages.select("page_id", "url", "html").join(wrappers, host("url") == F.col("site"))
     texts = joined.select("page_id", "url", _main_texts("html", "region", "fixed").alias("text"))
     return texts.withColumn("n_chars", F.length("text").cast("long"))
