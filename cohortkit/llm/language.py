@@ -17,6 +17,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from cohortkit.session import broadcast_if_small
+
 UNKNOWN = "und"
 # n-grams in a profile.
 PROFILE_SIZE = 300
@@ -107,6 +109,7 @@ def learn_profiles(documents: DataFrame, size: int = PROFILE_SIZE, limit: int =
                 columns = {"lang": pa.repeat(lang, len(grams)), "gram": pa.array(grams.view(np.int64)), "n": pa.array(counts)}
                 yield pa.record_batch(columns)
 
+    chosen, _ = broadcast_if_small(chosen)
     texts = documents.select("doc_id", "text").join(chosen, "doc_id").select("lang", "text")
     totals = texts.mapInArrow(count, "lang string, gram long, n long").groupBy("lang", "gram").agg(F.sum("n").alias("n"))
     rank = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("n"), "gram")) - 1
