@@ -22,8 +22,9 @@ from cohortkit.llm.components import merge_links, smallest_reachable
 from cohortkit.session import new_work_dir
 
 MIN_COSINE = 0.93
-# Reference vectors taken from the data, the bound on what the driver gathers.
+# Reference vectors taken from the data, at most, and candidates that the driver gathers for each.
 PIVOTS = 128
+CANDIDATES = 16
 # Nearest pivots that describe a vector, and how many of them a pair must share.
 NEAREST = 8
 SHARED = 2
@@ -35,16 +36,34 @@ def usable(vector: str) -> F.Column:
     return F.coalesce(finite & F.exists(vector, lambda x: x != 0), F.lit(False))
 
 
-def choose_pivots(vectors: DataFrame, pivots: int) -> np.ndarray:
-    """Up to ``pivots`` vectors in the order of a hash of their values, scaled to length one."""
-    rows = vectors.select("embedding").orderBy(F.xxhash64("embedding", F.lit("pivot")), "embedding").limit(pivots).collect()
+def choose_pivots(vectors: DataFrame, pivots: int, min_cosine: float = MIN_COSINE) -> np.ndarray:
+    """Up to ``pivots`` vectors that lie far apart, scaled to length one.
+
+    Candidates come in the order of a hash of their values, and each pivot is
+    the one farthest from those before it. Many pivots in one group of near
+    copies would give its members different nearest ones, so candidates that
+    could link to the same vector as a pivot are left out.
+    """
+    order = F.xxhash64("embedding", F.lit("pivot"))
+    rows = vectors.select("embedding").orderBy(order, "embedding").limit(pivots * CANDIDATES).collect()
     width = max((len(r[0]) for r in rows), default=1)
-    chosen = np.zeros((len(rows), width))
+    candidates = np.zeros((len(rows), width))
     for i, r in enumerate(rows):
-        chosen[i, : len(r[0])] = r[0]
+        candidates[i, : len(r[0])] = r[0]
     # Scaled by the largest component first, so that no square overflows.
-    chosen /= np.abs(chosen).max(axis=1, keepdims=True, initial=1e-300)
-    return chosen / np.linalg.norm(chosen, axis=1, keepdims=True)
+    candidates /= np.abs(candidates).max(axis=1, keepdims=True, initial=1e-300)
+    candidates /= np.linalg.norm(candidates, axis=1, keepdims=True)
+    # Two vectors that link to a third are at most twice the angle of a link apart.
+    too_close = np.cos(min(2 * np.arccos(np.clip(min_cosine, -1, 1)), np.pi))
+    chosen: list[int] = []
+    closest = np.full(len(rows), -np.inf)
+    while len(chosen) < min(pivots, len(rows)):
+        farthest = int(np.argmin(closest))
+        if closest[farthest] >= too_close:
+            break
+        chosen.append(farthest)
+        closest = np.maximum(closest, candidates @ candidates[farthest])
+    return candidates[chosen]
 
 
 def _nearest_pivots(pivots: np.ndarray, nearest: int):
@@ -120,7 +139,7 @@ def linked_vectors(
     same.write.parquet(f"{work}/distinct")
     distinct = spark.read.parquet(f"{work}/distinct")
 
-    reference = choose_pivots(distinct, pivots)
+    reference = choose_pivots(distinct, pivots, min_cosine)
     with_pivots = T.StructType([*distinct.schema.fields, T.StructField("pivots", T.ArrayType(T.IntegerType()))])
     described = distinct.mapInArrow(_nearest_pivots(reference, nearest), with_pivots)
     lists = described.withColumn("pivot", F.explode("pivots")).withColumn("width", F.size("embedding"))

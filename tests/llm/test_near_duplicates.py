@@ -106,3 +106,14 @@ def test_vector_links_against_all_pairs(spark):
     assert all(found[r[0]].n_links == 0 and found[r[0]].kept for r in odd)
     assert all(r.kept == (r.vec_id == r.component_id) and r.component_id <= r.vec_id for r in found.values())
     assert vector_links.linked_vectors(frame.where("false")).count() == 0
+
+
+def test_links_within_a_large_group_of_near_copies(spark):
+    rng = np.random.default_rng(7)
+    vectors = rng.normal(size=(3000, 64))
+    vectors[:1000] = vectors[0] + rng.normal(scale=0.2, size=(1000, 64))
+    rows = [(i, v, 0) for i, v in enumerate(vectors.astype(np.float32).tolist())]
+    found = vector_links.linked_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<float>, label int"))
+    unit = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    links = (unit @ unit.T >= 0.93).sum() - len(vectors)
+    assert links > 900_000 and 0.9 * links <= found.groupBy().sum("n_links").first()[0] <= links
