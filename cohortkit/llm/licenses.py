@@ -1,7 +1,9 @@
 """Licences of source files: notices matched to templates, then inherited down the tree.
 
-Notices are runs of neighbouring lines that use a word typical of licences. A
-notice takes the licence of the template with the highest TF-IDF cosine. Files
+Notices are runs of neighbouring sentences or lines that use a word typical of
+licences. A file takes the licence of the template with the highest TF-IDF
+cosine to a notice or to a short part of one, so that a copyright line beside
+the licence doesn't hide it. Files
 without a notice of their own take the licence of the nearest directory above
 them that has a licence file.
 """
@@ -53,8 +55,12 @@ TEMPLATES = [
     ("CC-BY-NC-4.0", "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License."),
     *[(name, f"SPDX-License-Identifier: {name}") for name in ("Apache-2.0", "MIT", "GPL-3.0", "GPL-2.0", "BSD-3-Clause", "MPL-2.0")],
 ]
-# A line belongs to a notice if it uses one of these; every template has one in each stretch of a few words.
+# A sentence or line belongs to a notice if it uses one of these; every template has one in each stretch of a few words.
 NOTICE_WORDS = r"(?i)licen[cs]e|copyright|spdx|permission is|redistribut|copy of|software|compliance|conditions"
+# Line ends, and the white space after a sentence.
+BREAK = r"\r?\n|(?<=[.;!?])[ \t]+"
+# Neighbouring sentences or lines of a notice that are also matched by themselves, at most.
+PART_LINES = 4
 TERM = r"[a-z0-9]+(?:[.-][a-z0-9]+)*"
 MIN_COSINE = 0.6
 LICENSE_FILE = r"(?i)(^|/)(licen[cs]e|copying|notice)(\.(txt|md|rst))?$"
@@ -73,13 +79,18 @@ def template_weights(templates: list[tuple[str, str]]) -> tuple[list[tuple[int,
 
 
 def notices(files: DataFrame) -> DataFrame:
-    """(path, notice, text): runs of neighbouring lines that use a notice word, anywhere in the whole text."""
-    lines = files.where(F.col("text").rlike(NOTICE_WORDS)).select("path", F.posexplode(F.split("text", r"\r?\n")).alias("line", "text"))
+    """(path, notice, text): runs of neighbouring sentences or lines that use a notice word, and each run's short parts."""
+    lines = files.where(F.col("text").rlike(NOTICE_WORDS)).select("path", F.posexplode(F.split("text", BREAK)).alias("line", "text"))
     marked = lines.where(F.col("text").rlike(NOTICE_WORDS))
     order = Window.partitionBy("path").orderBy("line")
-    runs = marked.withColumn("notice", F.col("line") - F.row_number().over(order))
-    parts = F.array_sort(F.collect_list(F.struct("line", "text")))
-    return runs.groupBy("path", "notice").agg(F.array_join(F.transform(parts, lambda p: p["text"]), " ").alias("text"))
+    runs = marked.withColumn("run", F.col("line") - F.row_number().over(order))
+    sorted_lines = F.array_sort(F.collect_list(F.struct("line", "text")))
+    whole = runs.groupBy("path", "run").agg(F.transform(sorted_lines, lambda p: p["text"]).alias("lines"))
+    lengths = F.array(*[F.lit(n) for n in range(1, PART_LINES + 1)])
+    part = lambda start, length: F.array_join(F.slice("lines", start, length), " ")
+    parts = F.transform(F.sequence(F.lit(1), F.size("lines")), lambda start: F.transform(lengths, lambda length: part(start, length)))
+    texts = F.array_distinct(F.concat(F.array(F.array_join("lines", " ")), F.flatten(parts)))
+    return whole.select("path", "run", F.posexplode(texts).alias("part", "text")).select("path", F.struct("run", "part").alias("notice"), "text")
 
 
 def match_notices(found: DataFrame, templates: list[tuple[str, str]] = TEMPLATES) -> DataFrame:

@@ -71,6 +71,21 @@ def test_licences_are_matched_and_inherited(spark):
     assert licenses.license_of_files(spark.createDataFrame([], "path string, text string")).count() == 0
 
 
+def test_licences_next_to_copyright_lines(spark):
+    # Made-up holders of copyrights.
+    headers = {
+        "a.py": ("# SPDX-License-Identifier: MIT\n# Copyright (c) 2024 Acme Inc.", "MIT"),
+        "b.py": ("Copyright 2024 Jane Doe\nReleased under the MIT License.", "MIT"),
+        "c.py": ("// Copyright (c) 2024 Acme Inc. Licensed under the Apache License, Version 2.0.", "Apache-2.0"),
+        "d.py": ("Copyright 2020 A. Long-Name\r\nCopyright 2024 Acme Software Inc.\r\nSPDX-License-Identifier: GPL-2.0\r\ncode", "GPL-2.0"),
+        "e.py": ("Copyright 2024 Jane Doe\nAll rights reserved; no copy of this software may be sold.", None),
+    }
+    files = [("LICENSE", "This work is licensed under CC BY 4.0."), *((path, text) for path, (text, _) in headers.items())]
+    found = {r.path: (r.license, r.inherited_from) for r in licenses.license_of_files(spark.createDataFrame(files, "path string, text string")).collect()}
+    assert found.pop("LICENSE") == ("CC-BY-4.0", None)
+    assert found == {path: (name or "CC-BY-4.0", None if name else "") for path, (_, name) in headers.items()}
+
+
 def test_windows_keep_the_budget_and_give_all_turns_back(spark):
     control = "a &amp; <|end|>\n</s> [INST] &lt;| <|turn|>user\nx"
     talk = [("system", "be brief")] + [("user" if i % 2 else "assistant", f"turn {i} " + "word " * (i * 7 % 40)) for i in range(1, 30)]
