@@ -42,7 +42,7 @@ _MARKUP = re.compile(
     r"|<[/a-z!?][^>]*>",
     re.IGNORECASE | re.DOTALL,
 )
-_NAMED = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))", re.IGNORECASE)
+_NAMED = re.compile(r"\b(class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))", re.IGNORECASE)
 
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 BLOCKS = set(
@@ -112,12 +112,15 @@ def read_page(html: str | None) -> tuple[list[Text], list[str]]:
                 close({"p"}, BLOCKS - {"p"})
             if name in SIBLINGS:
                 close(SIBLINGS[name], {"ul", "ol", "dl", "table"})
-            words = " ".join("".join(v) for v in _NAMED.findall(m["attributes"])).lower() if "=" in m["attributes"] else ""
+            named = _NAMED.findall(m["attributes"].lower()) if "=" in m["attributes"] else []
+            words = " ".join("".join(value) for _, *value in named)
             inside = any(n in ("article", "main") for n, _, _ in open_)
             outside = bool(open_ and open_[-1][2]) or name in OTHER_TAGS or (name == "header" and not inside)
             # The page's own body and article may carry such words, say for a layout with a sidebar.
             outside = outside or (name not in ("html", "body", "main") and not OTHER_WORDS.isdisjoint(re.findall("[a-z]+", words)))
-            label = f"{name}.{words.replace(' ', '.')}" if words else name
+            # Ids and numbered words name one page's element, not the layout's.
+            kinds = [w for kind, *value in named if kind != "id" for w in "".join(value).split() if not re.search(r"\d", w)]
+            label = ".".join([name, *kinds])
             stream.append(f"<{label}>")
             if name not in VOID:
                 open_.append((name, label, outside))
@@ -222,13 +225,30 @@ def infer_wrapper(pages: list[str | None]) -> Wrapper:
     return Wrapper(expression(wrapper), region, fixed)
 
 
+def article_label(texts: list[Text], region: str | None) -> str | None:
+    """Label of the element that holds a page's article.
+
+    That is ``region``, unless the page has article or main elements and none
+    is labelled so. Then it is the one with most text, an article first.
+    """
+    own: Counter = Counter()
+    for text in texts:
+        for label in set(text.path):
+            if re.match(r"(article|main)\b", label):
+                own[label] += len(text.text)
+    if not own or region in own:
+        return region
+    return max(own, key=lambda label: (label.startswith("article"), own[label], label))
+
+
 def main_text(html: str | None, region: str | None, fixed: list[str]) -> str:
     """The article's text: white space within a block is one space, and so is the gap between blocks.
 
-    A page without the region of its host keeps all text that isn't in menus,
-    forms, notices and the like.
+    A page with neither its host's region nor an article or main element keeps
+    all text that isn't in menus, forms, notices and the like.
     """
     texts, _ = read_page(html)
+    region = article_label(texts, region)
     inside = [t for t in texts if region in t.path] or texts
     return " ".join(text for _, text in blocks_of(inside) if text not in fixed)
 

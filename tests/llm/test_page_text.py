@@ -52,3 +52,11 @@ def test_copies_of_one_page_keep_their_text():
 def test_very_long_and_unclosed_markup():
     html = "<article>" + "<p>word " * 20_000 + "<a href='" + "x" * 1000
     assert wrappers.main_text(html, "article", []).split()[:20_000] == ["word"] * 20_000
+
+
+def test_articles_marked_by_ids_and_classes_of_one_page(spark):
+    kinds = ["post", "post", "photo", "video", "poll"]
+    layout = '<div>Unmarked {n}</div><article id="post-{n}" class="post-{n} {kind} topic-{word}"><p>Text {n}</p></article><div>More {n}</div>'
+    rows = [(n, "https://one.example", layout.format(n=n, kind=kinds[n % 5], word="abcdefgh"[n % 8])) for n in range(60)]
+    found = wrappers.extract_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    assert {r.page_id: r.text for r in found} == {n: f"Text {n}" for n in range(60)}
