@@ -77,9 +77,10 @@ def find_passages(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     hits.write.parquet(path)
 
     # Only documents with hits are read in full again, for the comparison word by word.
-    candidates, _ = broadcast_if_small(spark.read.parquet(path).withColumnRenamed("doc_id", "hit_id"))
+    candidates, _ = broadcast_if_small(spark.read.parquet(path).withColumnsRenamed({"doc_id": "hit_id", "item_id": "hit_item"}))
     texts = documents.select("doc_id", "text").join(candidates, F.col("doc_id").eqNullSafe(F.col("hit_id")))
-    compared = texts.join(items.dropDuplicates(["item_id", "item_words"]), "item_id").withColumn("doc_words", word_hashes("text"))
+    same_item = F.col("item_id").eqNullSafe(F.col("hit_item"))
+    compared = texts.join(items.dropDuplicates(["item_id", "item_words"]), same_item).withColumn("doc_words", word_hashes("text"))
     agreement = best_agreement("doc_words", "item_words", "start")
     verified = compared.select("doc_id", "item_id", "start", agreement.alias("agreement"))
     best = F.max(F.struct("agreement", (-F.col("start")).alias("first")))

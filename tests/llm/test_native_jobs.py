@@ -43,6 +43,13 @@ def test_passages_with_replaced_words_are_found(spark):
     assert decontaminate.find_passages(docs.where("false"), items).count() == 0
 
 
+def test_passages_without_an_item_id_are_found(spark):
+    docs = spark.createDataFrame([(1, f"before {ITEM}"), (2, "clean")], "doc_id long, text string")
+    items = spark.createDataFrame([(None, ITEM)], "item_id long, text string")
+    assert [(r.doc_id, r.item_id, r.start) for r in decontaminate.find_passages(docs, items).collect()] == [(1, None, 1)]
+    assert [r.doc_id for r in decontaminate.without_passages(docs, items).collect()] == [2]
+
+
 def test_licences_are_matched_and_inherited(spark):
     header = '# Licensed under the Apache License, Version 2.0 (the "License");\n# you may not use this file except in compliance\n# with the License.'
     files = [
