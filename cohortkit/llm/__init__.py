@@ -14,5 +14,8 @@ sub-package.
 - ``chat``           conversations formatted into token-budgeted windows
 - ``packing``        documents packed into fixed-length token sequences
 - ``token_files``    token ids stored as directly addressable codes
-- ``tokens``, ``components``, ``blocks``  what several of them share
+- ``middle_fill``    documents rearranged to train filling in their middle
+- ``collocations``   phrases of each language whose words belong together
+- ``mixing``         sources mixed to target weights and dealt out to shards
+- ``tokens``, ``components``, ``blocks``, ``top_rows``  what several of them share
 """
