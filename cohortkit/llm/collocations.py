@@ -7,9 +7,11 @@ exactly one window, so Spark's ``ROLLUP`` over the four columns sums the counts
 of all shorter phrases from the same rows.
 
 Most windows of a large corpus occur once. Before counting, a window is cut at
-the first pair of neighbours that is rare for certain, because no phrase that
-holds a rare pair can be frequent. A table of hashed pairs tells which are: it
-never counts too little, so the cut changes no count of a frequent phrase.
+the first two or three neighbours that are rare for certain, because no phrase
+that holds rare neighbours can be frequent. A table of hashed neighbours tells
+which are: it never counts too little, so the cut changes no count of a frequent
+phrase. The table's size is bounded. On a corpus far beyond 100 GB it finds few
+rare neighbours unless ``min_count`` grows too; results stay the same, with more to shuffle.
 """
 
 from __future__ import annotations
@@ -30,11 +32,14 @@ MIN_COUNT = 30
 # A phrase goes when a longer one makes up at least this percentage of its occurrences.
 COVERED_PERCENT = 80
 TOP_PHRASES = 2_000
-# Hashed pairs are counted in this many buckets. The tasks get one bit of each, 16 MB.
-PAIR_BUCKETS = 1 << 27
+# Neighbours are hashed into about a bucket per so many code points, and into so many
+# buckets at most. Each task gets one bit of each bucket, up to 128 MB.
+POINTS_PER_BUCKET = 12
+MAX_BUCKETS = 1 << 30
 UNKNOWN = "und"
-# Bytes of text that are split into words at once.
-_SLICE = 1 << 22
+# Bytes of text that are split into words at once, and that a task counts together.
+_SLICE = 1 << 21
+_TOGETHER = 1 << 23
 
 _BREAK = b"\xff"  # never part of UTF-8
 _UPPER, _ENDS = bytes(range(65, 91)), b".,;:!?\n\x0b\x0c\r"
@@ -74,86 +79,104 @@ class Words:
             self.numbers[word] = len(self.numbers)
         return np.fromiter(map(self.numbers.__getitem__, words), dtype=np.int32, count=len(words))
 
-    def pair_buckets(self, words: np.ndarray, lang: str, buckets: int) -> np.ndarray:
-        """The bucket of each word and the next one."""
+    def buckets(self, words: np.ndarray, lang: str, buckets: int) -> tuple[np.ndarray, np.ndarray]:
+        """The buckets of each two and of each three neighbours, -1 where a piece ends between them."""
         seed = xxhash.xxh64_intdigest(lang.encode("utf-8", "surrogatepass"))
-        hashes = np.fromiter((xxhash.xxh64_intdigest(w, seed) for w in self.numbers), dtype=np.uint64, count=len(self.numbers))
-        first, second = hashes[words[:-1]], hashes[words[1:]]
-        mixed = (first * np.uint64(0x9E3779B97F4A7C15)) ^ (second >> np.uint64(7)) ^ (second << np.uint64(57))
-        mixed *= np.uint64(0xBF58476D1CE4E5B9)
-        return ((mixed >> np.uint64(32)) % np.uint64(buckets)).astype(np.int64)
+        hashes = np.fromiter((xxhash.xxh64_intdigest(w, seed) for w in self.numbers), dtype=np.uint64, count=len(self.numbers))[words]
+        two = _mixed(hashes[:-1], hashes[1:])
+        three = _mixed(two[:-1], hashes[2:])
+        inside = (words[:-1] > 0) & (words[1:] > 0)
+        place = lambda h, valid: np.where(valid, (h >> np.uint64(33)).astype(np.int32) & np.int32(buckets - 1), np.int32(-1))
+        return place(two, inside), place(three, inside[:-1] & inside[1:])
 
 
-def _by_language(batch: pa.RecordBatch) -> Iterator[tuple[str, Words, np.ndarray]]:
-    table = pa.table({"lang": batch["lang"], "text": batch["text"]})
-    for lang in batch["lang"].unique():
-        own = table.filter(pa.compute.equal(table["lang"], lang))["text"]
+def _mixed(first: np.ndarray, second: np.ndarray) -> np.ndarray:
+    """A hash of two hashes in order."""
+    mixed = (first * np.uint64(0x9E3779B97F4A7C15)) ^ (second >> np.uint64(7)) ^ (second << np.uint64(57))
+    return mixed * np.uint64(0xBF58476D1CE4E5B9)
+
+
+def _by_language(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, Words, np.ndarray]]:
+    """The words of some texts of one language at a time."""
+    for batch in batches:
+        groups: dict[str, list[str | None]] = {}
+        size = 0
+        for lang, text in zip(batch["lang"], batch["text"]):
+            groups.setdefault(lang.as_py(), []).append(text.as_py())
+            size += len(groups[lang.as_py()][-1] or "")
+            if size > _TOGETHER:
+                yield from _numbered(groups)
+                groups, size = {}, 0
+        yield from _numbered(groups)
+
+
+def _numbered(groups: dict[str, list[str | None]]) -> Iterator[tuple[str, Words, np.ndarray]]:
+    for lang, texts in groups.items():
         words = Words()
-        yield lang.as_py(), words, words.read(text.as_py() for text in own)
+        yield lang, words, words.read(texts)
 
 
-def frequent_pairs(texts: DataFrame, min_count: int, buckets: int = PAIR_BUCKETS) -> np.ndarray:
-    """One bit per bucket of hashed pairs: whether its pairs occur ``min_count`` times together.
+def frequent_neighbours(texts: DataFrame, min_count: int, buckets: int) -> np.ndarray:
+    """One bit per bucket of hashed neighbours: whether they occur ``min_count`` times together.
 
-    Bits are packed with the lowest first. They take ``buckets / 8`` bytes, whatever the corpus.
+    ``buckets`` is a power of two. Bits are packed with the lowest first.
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for lang, words, read in _by_language(batch):
-                inside = (read[:-1] > 0) & (read[1:] > 0)
-                found, times = np.unique(words.pair_buckets(read, lang, buckets)[inside], return_counts=True)
-                yield pa.record_batch({"bucket": pa.array(found), "n": pa.array(times)})
+        for lang, words, read in _by_language(batches):
+            for places in words.buckets(read, lang, buckets):
+                found, times = np.unique(places[places >= 0], return_counts=True)
+                yield pa.record_batch({"bucket": pa.array(found), "n": pa.array(times.astype(np.int32))})
 
-    totals = texts.mapInArrow(count, "bucket long, n long").groupBy("bucket").agg(F.sum("n").alias("n"))
+    totals = texts.mapInArrow(count, "bucket int, n int").groupBy("bucket").agg(F.sum("n").alias("n"))
     often = totals.where(F.col("n") >= min_count)
     # Spark numbers bitmaps from 1 for positions from 1.
-    place = F.col("bucket") + 1
+    place = F.col("bucket").cast("long") + 1
     maps = often.groupBy(F.bitmap_bucket_number(place).alias("number")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(place)).alias("bits"))
     width = 4096
     bits = np.zeros(-(-buckets // (8 * width)) * width, dtype=np.uint8)
-    for row in maps.collect():
+    for row in maps.toLocalIterator():
         start = (row["number"] - 1) * width
         bits[start : start + width] = np.frombuffer(row["bits"], dtype=np.uint8)
     return bits
 
 
-def count_windows(texts: DataFrame, pairs: np.ndarray, buckets: int = PAIR_BUCKETS) -> DataFrame:
-    """Windows of ``texts`` (lang, text) with their counts in each batch: lang, w1 to w4 and n.
+def count_windows(texts: DataFrame, often: np.ndarray, buckets: int) -> DataFrame:
+    """Windows of ``texts`` (lang, text) with their counts in some of the texts: lang, w1 to w4 and n.
 
-    A window ends before the first pair that isn't among ``pairs``.
+    A window ends before neighbours that aren't among the ``often`` ones.
     """
-    shipped = texts.sparkSession.sparkContext.broadcast(pairs)
+    shipped = texts.sparkSession.sparkContext.broadcast(often)
     columns = [f"w{i}" for i in range(1, MAX_WORDS + 1)]
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bits = shipped.value
-        for batch in batches:
-            for lang, words, read in _by_language(batch):
-                bucket = words.pair_buckets(read, lang, buckets)
-                often = (bits[bucket >> 3] >> (bucket & 7).astype(np.uint8) & 1).astype(bool)
-                often &= (read[:-1] > 0) & (read[1:] > 0)
-                starts = np.flatnonzero(read[: 1 - MAX_WORDS])
-                window, going = [read[starts]], np.ones(len(starts), dtype=bool)
-                for lead in range(1, MAX_WORDS):
-                    going = going & often[starts + lead - 1]
-                    window.append(np.where(going, read[starts + lead], 0))
-                counted = pa.table(window, names=columns).group_by(columns).aggregate([([], "count_all")])
-                names = pa.array([b"", *list(words.numbers)[1:]], pa.binary()).cast(pa.string())
-                found = {c: names.take(counted[c].combine_chunks()) for c in columns}
-                yield pa.record_batch({"lang": pa.repeat(lang, len(counted)), **found, "n": counted["count_all"].combine_chunks()})
+        for lang, words, read in _by_language(batches):
+            two, three = ((places >= 0) & (bits[places >> 3] >> (places & 7).astype(np.uint8) & 1 > 0) for places in words.buckets(read, lang, buckets))
+            starts = np.flatnonzero(read[: 1 - MAX_WORDS])
+            window, going = [read[starts]], two[starts]
+            for lead in range(1, MAX_WORDS):
+                if lead > 1:
+                    going = going & three[starts + lead - 2]
+                window.append(np.where(going, read[starts + lead], 0))
+            counted = pa.table(window, names=columns).group_by(columns).aggregate([([], "count_all")])
+            names = pa.array([b"", *list(words.numbers)[1:]], pa.binary()).cast(pa.string())
+            found = {c: names.take(counted[c].combine_chunks()) for c in columns}
+            yield pa.record_batch({"lang": pa.repeat(lang, len(counted)), **found, "n": counted["count_all"].combine_chunks()})
 
     return texts.mapInArrow(count, f"lang string, {', '.join(f'{c} string' for c in columns)}, n long")
 
 
-def phrase_counts(texts: DataFrame, min_count: int = MIN_COUNT, buckets: int = PAIR_BUCKETS) -> DataFrame:
+def phrase_counts(texts: DataFrame, min_count: int = MIN_COUNT, max_buckets: int = MAX_BUCKETS) -> DataFrame:
     """How often each phrase of up to four words occurs, for those with ``min_count`` occurrences.
 
     Columns are lang, phrase, words and f. The row with 0 words and an empty
     phrase has the number of all words of the language.
     """
     columns = [f"w{i}" for i in range(1, MAX_WORDS + 1)]
-    windows = count_windows(texts, frequent_pairs(texts, min_count, buckets), buckets)
+    points = texts.agg(F.sum(F.length("text"))).first()[0] or 0
+    buckets = min(max_buckets, 1 << (points // POINTS_PER_BUCKET).bit_length())
+    windows = count_windows(texts, frequent_neighbours(texts, min_count, buckets), buckets)
     # A column that is rolled up is null, a padded one empty.
     rolled = windows.rollup("lang", *columns).agg(F.sum("n").alias("f"))
     words = sum((F.col(c).isNotNull().cast("int") for c in columns), F.lit(0))
@@ -167,7 +190,7 @@ def collocations(
     min_count: int = MIN_COUNT,
     top: int = TOP_PHRASES,
     covered_percent: int = COVERED_PERCENT,
-    buckets: int = PAIR_BUCKETS,
+    max_buckets: int = MAX_BUCKETS,
 ) -> DataFrame:
     """The strongest phrases of each language in documents (text, lang).
 
@@ -185,7 +208,7 @@ def collocations(
     spark = documents.sparkSession
     path = f"{new_work_dir(spark, 'collocations')}/phrases"
     texts = documents.select(F.coalesce("lang", F.lit(UNKNOWN)).alias("lang"), "text")
-    phrase_counts(texts, min_count, buckets).write.parquet(path)
+    phrase_counts(texts, min_count, max_buckets).write.parquet(path)
     counted = spark.read.parquet(path)
     phrases = counted.where("words > 0").select("lang", "phrase", "f")
     candidates = counted.where("words > 1").select("lang", "phrase", "words", F.col("f").alias("a"), F.split("phrase", " ").alias("own"))

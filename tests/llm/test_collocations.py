@@ -39,8 +39,8 @@ def expected_phrases(rows, min_count, top):
     return found
 
 
-@pytest.mark.parametrize("buckets", [1 << 16, 50])
-def test_phrases_match_plain_counts(spark, buckets):
+@pytest.mark.parametrize("max_buckets", [1 << 16, 32])
+def test_phrases_match_plain_counts(spark, max_buckets):
     rng = np.random.default_rng(3)
     vocabulary = ["New", "york", "the", "Éa", "x\x00y", "a", "la", "of", "city", "\x1c", "new", "a b"]
     rows = [(None, "en"), ("", None), (" .\t", "de"), ("one", "en")]
@@ -50,7 +50,7 @@ def test_phrases_match_plain_counts(spark, buckets):
         rows.append(("".join(w + g for w, g in zip(words, gaps, strict=True)), ["en", "fr", None][i % 3]))
     rows += rows[-5:]
     documents = spark.createDataFrame([(*r, 1, "w") for r in rows], "text string, lang string, n long, phrase string")
-    found = collocations.collocations(documents, min_count=4, top=25, buckets=buckets).collect()
+    found = collocations.collocations(documents, min_count=4, top=25, max_buckets=max_buckets).collect()
     assert {tuple(r) for r in found} == expected_phrases(rows, 4, 25)
     assert len(found) > 30
 
