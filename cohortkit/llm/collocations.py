@@ -40,6 +40,8 @@ UNKNOWN = "und"
 # Bytes of text that are split into words at once, and that a task counts together.
 _SLICE = 1 << 21
 _TOGETHER = 1 << 23
+# Neighbours that a task counts before it hands them on.
+_COUNTED = 1 << 23
 
 _BREAK = b"\xff"  # never part of UTF-8
 _UPPER, _ENDS = bytes(range(65, 91)), b".,;:!?\n\x0b\x0c\r"
@@ -123,12 +125,21 @@ def frequent_neighbours(texts: DataFrame, min_count: int, buckets: int) -> np.nd
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held: list[np.ndarray] = []
         for lang, words, read in _by_language(batches):
-            for places in words.buckets(read, lang, buckets):
-                found, times = np.unique(places[places >= 0], return_counts=True)
-                yield pa.record_batch({"bucket": pa.array(found), "n": pa.array(times.astype(np.int32))})
-
-    totals = texts.mapInArrow(count, "bucket int, n int").groupBy("bucket").agg(F.sum("n").alias("n"))
+            held += [places[places >= 0] for places in words.buckets(read, lang, buckets)]
+            if sum(map(len, held)) > _COUNTED:
+                yield counted(held)
+                held = []
+        if held:
+            yield counted(held)
+
+    def counted(places: list[np.ndarray]) -> pa.RecordBatch:
+        found, times = np.unique(np.concatenate(places), return_counts=True)
+        return pa.record_batch({"bucket": pa.array(found), "n": pa.array(times.astype(np.int32))})
+
+    # The tasks have counted already, so Spark needn't do it again before the exchange.
+    totals = texts.mapInArrow(count, "bucket int, n int").repartition("bucket").groupBy("bucket").agg(F.sum("n").alias("n"))
     often = totals.where(F.col("n") >= min_count)
     # Spark numbers bitmaps from 1 for positions from 1.
     place = F.col("bucket").cast("long") + 1
