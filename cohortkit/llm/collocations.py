@@ -17,6 +17,7 @@ rare neighbours unless ``min_count`` grows too; results stay the same, with more
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
@@ -40,8 +41,9 @@ UNKNOWN = "und"
 # Bytes of text that are split into words at once, and that a task counts together.
 _SLICE = 1 << 21
 _TOGETHER = 1 << 23
-# Neighbours that a task counts before it hands them on.
+# Neighbours that a task counts before it hands them on, and buckets in a range.
 _COUNTED = 1 << 23
+_RANGE = 1 << 20
 
 _BREAK = b"\xff"  # never part of UTF-8
 _UPPER, _ENDS = bytes(range(65, 91)), b".,;:!?\n\x0b\x0c\r"
@@ -121,8 +123,10 @@ def _numbered(groups: dict[str, list[str | None]]) -> Iterator[tuple[str, Words,
 def frequent_neighbours(texts: DataFrame, min_count: int, buckets: int) -> np.ndarray:
     """One bit per bucket of hashed neighbours: whether they occur ``min_count`` times together.
 
-    ``buckets`` is a power of two. Bits are packed with the lowest first.
+    ``buckets`` is a power of two. Bits are packed with the lowest first. The
+    tasks send their counts as compressed lists, one for each range of buckets.
     """
+    width = min(buckets, _RANGE)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[np.ndarray] = []
@@ -136,20 +140,39 @@ def frequent_neighbours(texts: DataFrame, min_count: int, buckets: int) -> np.nd
 
     def counted(places: list[np.ndarray]) -> pa.RecordBatch:
         found, times = np.unique(np.concatenate(places), return_counts=True)
-        return pa.record_batch({"bucket": pa.array(found), "n": pa.array(times.astype(np.int32))})
-
-    # The tasks have counted already, so Spark needn't do it again before the exchange.
-    totals = texts.mapInArrow(count, "bucket int, n int").repartition("bucket").groupBy("bucket").agg(F.sum("n").alias("n"))
-    often = totals.where(F.col("n") >= min_count)
-    # Spark numbers bitmaps from 1 for positions from 1.
-    place = F.col("bucket").cast("long") + 1
-    maps = often.groupBy(F.bitmap_bucket_number(place).alias("number")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(place)).alias("bits"))
-    width = 4096
-    bits = np.zeros(-(-buckets // (8 * width)) * width, dtype=np.uint8)
-    for row in maps.toLocalIterator():
-        start = (row["number"] - 1) * width
-        bits[start : start + width] = np.frombuffer(row["bits"], dtype=np.uint8)
-    return bits
+        cuts = np.searchsorted(found, np.arange(0, buckets + 1, width))
+        rows = [
+            (number, b - a, _packed(np.diff(found[a:b], prepend=number * width)), _packed(times[a:b]))
+            for number, (a, b) in enumerate(zip(cuts[:-1], cuts[1:], strict=True))
+            if b > a
+        ]
+        types = [("range", pa.int32()), ("entries", pa.int64()), ("gaps", pa.binary()), ("times", pa.binary())]
+        return pa.RecordBatch.from_pylist([dict(zip(("range", "entries", "gaps", "times"), r, strict=True)) for r in rows], schema=pa.schema(types))
+
+    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = (tuple(v.as_py() for v in row) for batch in batches for row in zip(*batch.columns))
+        for number, lists in groupby(rows, key=lambda r: r[0]):
+            totals = np.zeros(max(width, 8), dtype=np.int64)
+            for _, entries, gaps, times in lists:
+                totals[_unpacked(gaps, entries).cumsum()] += _unpacked(times, entries)
+            bits = np.packbits(totals >= min_count, bitorder="little").tobytes()
+            yield pa.record_batch({"range": pa.array([number], pa.int32()), "bits": pa.array([bits], pa.binary())})
+
+    lists = texts.mapInArrow(count, "range int, entries long, gaps binary, times binary")
+    together = lists.repartition("range").sortWithinPartitions("range")
+    often = np.zeros(max(buckets // 8, 1), dtype=np.uint8)
+    for row in together.mapInArrow(merge, "range int, bits binary").collect():
+        start = row["range"] * width // 8
+        often[start : start + len(row["bits"])] = np.frombuffer(row["bits"], dtype=np.uint8)
+    return often
+
+
+def _packed(numbers: np.ndarray) -> bytes:
+    return pa.compress(numbers.astype("<i4").tobytes(), codec="zstd", asbytes=True)
+
+
+def _unpacked(packed: bytes, entries: int) -> np.ndarray:
+    return np.frombuffer(pa.decompress(packed, 4 * entries, codec="zstd"), dtype="<i4")
 
 
 def count_windows(texts: DataFrame, often: np.ndarray, buckets: int) -> DataFrame:
