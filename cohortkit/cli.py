@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 if __package__ in (None, ""):
     sys.path.insert(0, os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
 
-from cohortkit.plans import cohort, exports, locations, names, notices, people, reports, run
+from cohortkit.plans import cohort, exports, history, locations, names, notices, people, reports, run, spellings
 
 
 def jobs() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
@@ -33,12 +33,14 @@ def jobs() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
             "country_report", "keyed_hash_table", "assign_status", "assign_vaccine", "assign_dose_count",
             "assign_age", "enrich_users", "cross_join", "build_cohort", "status_vaccine_crosstab",
             "vaccine_pivot_report", "dose_count_report", "attach_group_counts", "stage_row_counts",
+            "country_panel",
         ],
         names: [
             "project_columns", "row_counts", "dedup_by_key", "distinct_rows", "pivot_count", "bernoulli_sample",
             "row_slice", "approx_distinct_users", "name_case_variants", "gender_conflicts", "late_names_files",
-            "gender_spellings",
+            "gender_spellings", "names_clean", "name_rankings",
         ],
+        spellings: ["misspelt_names", "rolling_distinct_names"],
         locations: [
             "rename_columns", "filter_not_null", "locations_clean", "country_dedup", "duplicate_locations",
             "right_outer_join", "store_coverage",
@@ -46,9 +48,13 @@ def jobs() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
         people: ["drop_columns", "threshold_label"],
         reports: [
             "derive_column", "left_outer_join", "report_consistency_check", "drop_key_conflicts",
-            "upsert_rejects", "replayed_drops", "keyed_upsert", "upsert_change_log",
+            "upsert_rejects", "replayed_drops", "keyed_upsert", "bucketed_upsert",
+            "upsert_change_log", "store_history",
+        ],
+        history: ["country_trends", "store_repair"],
+        notices: [
+            "inbound_manifest_dedup", "inputs_ready_gate", "marker_triggered_load", "monthly_marker_loads", "landing_audit",
         ],
-        notices: ["inbound_manifest_dedup", "inputs_ready_gate", "marker_triggered_load"],
         exports: ["csv_export", "report_reload"],
         run: ["orchestrated_run"],
     }

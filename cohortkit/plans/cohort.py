@@ -20,7 +20,7 @@ Plan shape, which is what makes this scale:
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cohortkit.functions.keyed_hash import DEFAULT_SEED, hash_below, int_between, key_part, keyed_hash, pick
@@ -40,6 +40,9 @@ AGE_RANGE = (5, 85)
 # Share of (location, name) pairs kept in the cohort.
 COHORT_FRACTION = 0.2
 
+# Members of a country's panel.
+PANEL_SIZE = 100
+
 # Report columns: one per status, then one per vaccination label.
 REPORT_STATUS_COLUMNS = ["Affected", "Dead", "Recovered"]
 REPORT_VACCINATION_COLUMNS = [NOT_VACCINATED, VACCINATED]
@@ -307,6 +310,27 @@ def attach_group_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return with_group_counts(cohort_of(t.locations, t.baby_names), countries_bounded=bounded)
 
 
+def panel_of(locations: DataFrame, names: DataFrame, size: int = PANEL_SIZE) -> DataFrame:
+    """The ``size`` cohort members of each country with the smallest sampling hashes, with their ``place``.
+
+    The hash depends on country and name alone, so the panel doesn't change with
+    partitioning or repeated rows, and a smaller panel is the start of a larger
+    one. Each country is listed once first, so no pair occurs twice. Every task
+    keeps its own first members of a country, and only those are shuffled.
+    """
+    once = locations.where(F.col("continent").isNotNull()).groupBy("location").agg(F.min("continent").alias("continent"))
+    cohort = cohort_of(once, names).withColumn("drawn", keyed_hash("sample", "country", "userName"))
+    place = F.row_number().over(Window.partitionBy("country").orderBy("drawn", F.asc_nulls_first("userName")))
+    chosen = cohort.withColumn("place", place).where(F.col("place") <= size)
+    return chosen.select("country", "place", "userName", "gender", "status", "med", "medCount", "vaccineStatus")
+
+
+def country_panel(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A repeatable panel of equally many cohort members from every country."""
+    t = Tables(spark, tables_dir)
+    return panel_of(t.locations, t.baby_names)
+
+
 def stage_row_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Row counts at each stage of the report: names, users, locations, cohort, report.
 
@@ -387,6 +411,17 @@ WHERE ('0x' || substr(md5('42|sample|' || coalesce(l.location, '<null>') || '|'
        || coalesce(u.userName, '<null>')), 1, 8))::BIGINT < 858993459
 """
 
+COUNTRY_PANEL_SQL = f"""
+WITH c AS (
+  SELECT DISTINCT country, userName, gender, status, med, medCount, vaccineStatus,
+    ('0x' || substr(md5('42|sample|' || coalesce(country, '<null>') || '|' || coalesce(userName, '<null>')), 1, 8))::BIGINT AS h
+  FROM ({BUILD_COHORT_SQL})
+)
+SELECT country, CAST(row_number() OVER (PARTITION BY country ORDER BY h, userName NULLS FIRST) AS INTEGER) AS place,
+  userName, gender, status, med, medCount, vaccineStatus
+FROM c QUALIFY place <= 100
+"""
+
 COUNTRY_REPORT_SQL = f"""
 SELECT min(continent) AS continent, country,
   nullif(count(*) FILTER (WHERE status = 'Affected'), 0) AS "Affected",

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from cohortkit.plans.cohort import usable_locations
 from cohortkit.session import new_work_dir
+from cohortkit.sources.attempts import write_batch
 from cohortkit.sources.tables import Tables
 
 
@@ -34,11 +35,12 @@ def locations_clean(spark: SparkSession, tables_dir: str, quarantine_dir: str |
     """Usable locations; rows without a continent are written to a quarantine table.
 
     The quarantine goes to ``quarantine_dir``, by default a new folder under
-    the session's checkpoint folder.
+    the session's checkpoint folder. It keeps the rows of every run there, those
+    of equal runs once; read it with ``sources.attempts.read_attempts``.
     """
     usable, rejected = split_locations(Tables(spark, tables_dir).locations)
     target = quarantine_dir or new_work_dir(spark, "locations_quarantine")
-    rejected.write.mode("errorifexists").parquet(target)
+    write_batch(rejected, target)
     return usable
 
 

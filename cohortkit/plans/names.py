@@ -18,7 +18,7 @@ from cohortkit.operators.crosstab import pivot_count as pivot_count_op
 from cohortkit.operators.relational import distinct_count, keep_first_by, slice_rows
 from cohortkit.operators.sampling import keyed_sample
 from cohortkit.session import new_work_dir
-from cohortkit.sources.attempts import write_attempt
+from cohortkit.sources.attempts import write_batch
 from cohortkit.sources.tables import Tables
 
 # Gender spellings that get their own column in the per-year count.
@@ -94,16 +94,25 @@ def approx_distinct_users(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def fold_name(name: F.Column) -> F.Column:
-    """A name without outer white space, lower-cased letter by letter; accents are left alone.
+def without_outer_space(text: F.Column) -> F.Column:
+    return F.regexp_replace(text, _OUTER_SPACE, "")
+
+
+def fold_letters(text: F.Column) -> F.Column:
+    """Text lower-cased letter by letter; accents are left alone.
 
     Lower-casing a whole word can depend on a letter's place in it, as with a
     final sigma, so each letter is lower-cased on its own.
     """
-    letters = F.regexp_extract_all(F.regexp_replace(name, _OUTER_SPACE, ""), F.lit("(?s)."), 0)
+    letters = F.regexp_extract_all(text, F.lit("(?s)."), 0)
     return F.array_join(F.transform(letters, F.lower), "")
 
 
+def fold_name(name: F.Column) -> F.Column:
+    """A name without outer white space and letter case."""
+    return fold_letters(without_outer_space(name))
+
+
 def name_case_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Folded names that have two or more exact spellings.
 
@@ -119,7 +128,7 @@ def name_case_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 @F.pandas_udf(T.StringType())
-def _composed(text: pd.Series) -> pd.Series:
+def composed(text: pd.Series) -> pd.Series:
     """Composed Unicode form (NFC), which Spark has no function for."""
     return text.str.normalize("NFC")
 
@@ -139,7 +148,7 @@ def clean_names(names: DataFrame) -> tuple[DataFrame, DataFrame]:
         "year_of_birth",
         F.when(gender.isin("F", "FEMALE"), "FEMALE").when(gender.isin("M", "MALE"), "MALE").alias("gender"),
         F.coalesce(F.try_element_at(spelled, ethnicity), ethnicity).alias("ethnicity"),
-        _composed(fold_name(F.col("first_name"))).alias("userName"),
+        composed(fold_name(F.col("first_name"))).alias("userName"),
     )
     return cleaned, names.where(~has_name)
 
@@ -147,7 +156,7 @@ def clean_names(names: DataFrame) -> tuple[DataFrame, DataFrame]:
 def names_clean(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:
     """Names records in one spelling; rows without a name go to ``quarantine`` under ``work_dir``."""
     cleaned, nameless = clean_names(Tables(spark, tables_dir).baby_names)
-    write_attempt(nameless, f"{work_dir or new_work_dir(spark, 'names_clean')}/quarantine", "nameless")
+    write_batch(nameless, f"{work_dir or new_work_dir(spark, 'names_clean')}/quarantine")
     return cleaned
 
 

@@ -140,6 +140,30 @@ def marker_triggered_load(spark: SparkSession, tables_dir: str, work_dir: str |
     return matches
 
 
+def landing_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every names and report file with its notices, the rows that arrived and the markers that announced it.
+
+    A file without rows is missing, one without notices came unannounced, and
+    no marker told the loader about a report without markers. Every table is
+    counted per file before the counts meet.
+    """
+    t = Tables(spark, tables_dir)
+    zero, one = F.lit(0).cast("bigint"), F.lit(1).cast("bigint")
+
+    def counted(df: DataFrame, kind: F.Column, path: str, notices: F.Column, rows: F.Column, markers: F.Column) -> DataFrame:
+        return df.select(kind.alias("kind"), F.col(path).alias("file_path"), notices.alias("notices"), rows.alias("rows"), markers.alias("markers"))
+
+    notices = t.inbound_files.where(F.col("kind").isin(NAMES_KIND, REPORT_KIND)).select("kind", "file_path", "event_id").distinct()
+    announced = match_markers(t.inbound_files).where("report_path is not null")
+    per_row = (
+        counted(notices, F.col("kind"), "file_path", one, zero, zero)
+        .unionByName(counted(t.baby_names, F.lit(NAMES_KIND), "source_file", zero, one, zero))
+        .unionByName(counted(t.report_drops, F.lit(REPORT_KIND), "file_name", zero, one, zero))
+        .unionByName(counted(announced, F.lit(REPORT_KIND), "report_path", zero, zero, one))
+    )
+    return per_row.groupBy("kind", "file_path").agg(*[F.sum(c).alias(c) for c in ("notices", "rows", "markers")])
+
+
 def monthly_marker_loads(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:
     """What a loader that runs at the end of each month consumed and loaded, month by month.
 
@@ -213,6 +237,18 @@ SELECT m.event_id, m.run_date, m.marker_at, b.file_path AS report_path, b.landed
 FROM m LEFT JOIN (SELECT * FROM best WHERE rn = 1) b ON b.event_id = m.event_id
 """
 
+LANDING_AUDIT_SQL = f"""
+SELECT kind, file_path, sum(notices)::BIGINT AS notices, sum(rows)::BIGINT AS rows, sum(markers)::BIGINT AS markers
+FROM (
+  SELECT kind, file_path, count(DISTINCT event_id) AS notices, 0 AS rows, 0 AS markers
+  FROM inbound_files WHERE kind IN ('names', 'report') GROUP BY kind, file_path
+  UNION ALL SELECT 'names', source_file, 0, count(*), 0 FROM baby_names GROUP BY source_file
+  UNION ALL SELECT 'report', file_name, 0, count(*), 0 FROM report_drops GROUP BY file_name
+  UNION ALL SELECT 'report', report_path, 0, 0, count(*) FROM ({MARKER_TRIGGERED_LOAD_SQL})
+    WHERE report_path IS NOT NULL GROUP BY report_path
+) GROUP BY kind, file_path
+"""
+
 MONTHLY_MARKER_LOADS_SQL = """
 WITH n AS (SELECT DISTINCT * FROM inbound_files),
 r AS (SELECT DISTINCT run_date, landed_at, file_path FROM n WHERE kind = 'report' AND file_path IN (SELECT file_name FROM report_drops)),

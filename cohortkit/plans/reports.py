@@ -21,7 +21,8 @@ from pyspark.sql import functions as F
 
 from cohortkit.operators.ordered import last_before
 from cohortkit.session import broadcast_if_small, new_work_dir
-from cohortkit.sources.attempts import write_attempt
+from cohortkit.sources.attempts import write_attempt, write_batch
+from cohortkit.sources.bucketed_store import BucketedStore
 from cohortkit.sources.keyed_store import KeyedStore
 from cohortkit.sources.tables import REPORT_COUNTS, Tables
 
@@ -86,19 +87,19 @@ def public_view(store: DataFrame) -> DataFrame:
     return store.select(*STORE_COLUMNS)
 
 
-def upsert_into_store(store: KeyedStore, drops: DataFrame, rejects_dir: str | None = None, step: str = "load") -> int:
+def upsert_into_store(store: KeyedStore, drops: DataFrame, rejects_dir: str | None = None, step: str | None = None) -> int:
     """Apply ``drops`` to the newest version of ``store`` and publish the result.
 
-    Rows without a country go to ``rejects_dir`` (when given) as an attempt of
-    ``step`` and change nothing. Loading the same drops again gives the same
-    table, and readers of the rejects see each step's once. Returns the new
-    version number.
+    Rows without a country go to ``rejects_dir`` (when given) and change
+    nothing. Loading the same drops again gives the same table, and readers of
+    the rejects see every load's, each once. ``step`` names the load; by
+    default its rejects do. Returns the new version number.
     """
     if store.latest_version() is None:
         raise ValueError(f"store {store.root} has no version to upsert into")
     loadable, rejected = split_rejects(drops)
     if rejects_dir is not None:
-        write_attempt(rejected, rejects_dir, step)
+        write_attempt(rejected, rejects_dir, step) if step else write_batch(rejected, rejects_dir)
     return store.update(lambda current: merge_drops(current, loadable))
 
 
@@ -118,6 +119,25 @@ def keyed_upsert(spark: SparkSession, tables_dir: str, work_dir: str | None = No
     return public_view(store.read(version))
 
 
+def bucketed_upsert(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Load the drops of one year after the other into a store kept in buckets, and return its newest version.
+
+    The result is that of :func:`keyed_upsert`, but a load rewrites only the
+    buckets of the countries that it names. Rejects go to ``rejects`` under ``work_dir``.
+    """
+    t = Tables(spark, tables_dir)
+    work = work_dir or new_work_dir(spark, "bucketed_upsert")
+    store = BucketedStore(spark, f"{work}/store", "country")
+    if store.latest_version() is None:
+        store.upsert(store_from_table(t.country_store), lambda current, initial: initial if current is None else current)
+    loadable, rejected = split_rejects(t.report_drops)
+    write_batch(rejected, f"{work}/rejects")
+    year = F.year("published_at")
+    for row in loadable.select(year.alias("year")).distinct().orderBy("year").collect():
+        store.upsert(loadable.where(year == row["year"]), merge_drops)
+    return public_view(store.read())
+
+
 def store_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every state of every country in the keyed store, with when it began and ended.
 
@@ -232,7 +252,7 @@ def upsert_change_log(spark: SparkSession, tables_dir: str, work_dir: str | None
 
     Under ``work_dir`` (by default a new folder under the checkpoint folder):
     ``store`` holds the initial table and the loaded table as two versions,
-    ``step=change_log`` the log, ``rejects`` the rows without a country, and
+    ``change_log`` the log, ``rejects`` the rows without a country, and
     ``step=winners`` each drop's row per country, written once and read by
     both passes of the log. Another run there writes the same log again.
     """
@@ -246,7 +266,7 @@ def upsert_change_log(spark: SparkSession, tables_dir: str, work_dir: str | None
     log = change_log(
         public_view(initial).withColumnRenamed("updated_at", "loaded_at"), t.report_drops, winners=winners
     )
-    return write_attempt(log, work, "change_log")
+    return write_batch(log, f"{work}/change_log")
 
 
 def derive_column(spark: SparkSession, tables_dir: str) -> DataFrame:

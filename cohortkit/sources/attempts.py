@@ -11,6 +11,7 @@ import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cohortkit.sources import files
 
@@ -22,6 +23,17 @@ def write_attempt(df: DataFrame, root: str, step: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
+def write_batch(df: DataFrame, root: str) -> DataFrame:
+    """Write ``df`` as a step named for its rows.
+
+    Batches with different rows are steps of their own, so readers get them
+    all. A batch that is written again counts once.
+    """
+    rows = F.sum(F.xxhash64(*df.columns).cast("decimal(38,0)"))
+    count, total = df.agg(F.count(F.lit(1)), F.coalesce(rows, F.lit(0))).first()
+    return write_attempt(df, root, f"rows-{count}-{int(total) % (1 << 64):016x}")
+
+
 def finished_steps(spark: SparkSession, root: str, step: str = "*") -> list[str]:
     """One finished attempt's folder for each step that has any."""
     by_step: dict[str, str] = {}

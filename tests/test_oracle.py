@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import pytest
 
-from cohortkit.plans import cohort, exports, locations, names, notices, people, reports
+from cohortkit.plans import cohort, exports, history, locations, names, notices, people, reports, spellings
 from oracle import assert_same, assert_same_multiset
 
 JOBS = [
@@ -53,7 +53,13 @@ JOBS = [
     (reports.replayed_drops, reports.REPLAYED_DROPS_SQL),
     (reports.keyed_upsert, reports.KEYED_UPSERT_SQL),
     (reports.upsert_change_log, reports.UPSERT_CHANGE_LOG_SQL),
+    (reports.bucketed_upsert, reports.KEYED_UPSERT_SQL),
     (reports.store_history, reports.STORE_HISTORY_SQL),
+    (history.country_trends, history.COUNTRY_TRENDS_SQL),
+    (history.store_repair, history.STORE_REPAIR_SQL),
+    (spellings.misspelt_names, spellings.MISSPELT_NAMES_SQL),
+    (cohort.country_panel, cohort.COUNTRY_PANEL_SQL),
+    (notices.landing_audit, notices.LANDING_AUDIT_SQL),
     (notices.inbound_manifest_dedup, notices.INBOUND_MANIFEST_DEDUP_SQL),
     (notices.inputs_ready_gate, notices.INPUTS_READY_GATE_SQL),
     (notices.marker_triggered_load, notices.MARKER_TRIGGERED_LOAD_SQL),
