@@ -3,13 +3,15 @@
 A wrapper is a regular expression without alternatives over a page's tags and
 texts. It starts as one page's token stream and is aligned with the streams of
 other pages of the host. Units that repeat become repeated groups, parts that
-one side lacks become optional, and texts that differ become slots. What stays
-the same in every page is the site's and not the article's. The slots that
-carry most text show which element holds the article.
+one side lacks become optional, and texts that differ become slots. The element
+of the wrapper whose slots carry most text holds the article. A page is matched
+by aligning it with its host's wrapper, and the text of that element is its
+article, with texts that all pages share, such as the headings of a recipe.
 """
 
 from __future__ import annotations
 
+import functools
 import html as html_entities
 import re
 from collections import Counter
@@ -27,11 +29,8 @@ from cohortkit.session import broadcast_if_small, new_work_dir
 
 # Pages of a host that its wrapper is inferred from, at most; chosen by a hash.
 SAMPLE_PAGES = 12
-# Texts that fewer distinct pages share aren't taken for the site's own.
-MIN_PAGES = 5
-# Share of a host's sampled pages that have such a text, and the share of all text that such texts may make up.
-SHARED_BY = 0.8
-MAX_FIXED = 0.3
+# Share of the differing text that the article's element holds at least.
+ARTICLE_SHARE = 0.7
 # Longest unit, in tokens, that is looked for as a repeated group.
 MAX_UNIT = 12
 
@@ -61,37 +60,57 @@ OTHER_WORDS = set(
 SIBLINGS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
 
 
+class Element(NamedTuple):
+    """An element of a page: its tag, its tag with classes, its place in the token stream, and how it is marked.
+
+    ``other`` is 1 for menus, forms, notices and the like, and 2 for headers,
+    which are the site's unless they are inside of the article.
+    """
+
+    name: str
+    label: str
+    token: int
+    other: int
+
+
 class Text(NamedTuple):
-    """A piece of text, the number of its block, and the elements around it."""
+    """A piece of text, the number of its block, and the numbers of the elements around it."""
 
     text: str
     block: int
-    path: tuple[str, ...]
+    path: tuple[int, ...]
 
 
-def read_page(html: str | None) -> tuple[list[Text], list[str]]:
-    """Texts outside of menus, forms, notices and the like, and the page's token stream.
+class Page(NamedTuple):
+    texts: list[Text]
+    elements: list[Element]
+    stream: list[str]
 
-    The stream has a token per tag and ``#`` per text. Null and empty pages have neither.
+
+def read_page(html: str | None) -> Page:
+    """A page's texts and elements, and its stream with a token per tag and ``#`` per text.
+
+    Texts of menus, forms, notices and the like have no token. Null and empty pages have nothing.
     """
     html = html or ""
     texts: list[Text] = []
+    elements: list[Element] = []
     stream: list[str] = []
-    open_: list[tuple[str, str, bool]] = []  # name, label, whether it is outside of the article
+    open_: list[int] = []
     block = at = 0
 
     def close(names: set[str], stop: set[str]) -> None:
         for i in range(len(open_) - 1, -1, -1):
-            if open_[i][0] in names:
+            if elements[open_[i]].name in names:
                 del open_[i:]
                 return
-            if open_[i][0] in stop:
+            if elements[open_[i]].name in stop:
                 return
 
     def add(text: str) -> None:
-        if not (open_ and open_[-1][2]) and text:
-            texts.append(Text(html_entities.unescape(text), block, tuple(label for _, label, _ in open_)))
-            if not text.isspace():
+        if text:
+            texts.append(Text(html_entities.unescape(text), block, tuple(open_)))
+            if not text.isspace() and not any(elements[e].other for e in open_):
                 stream.append("#")
 
     for m in _MARKUP.finditer(html):
@@ -114,18 +133,18 @@ def read_page(html: str | None) -> tuple[list[Text], list[str]]:
                 close(SIBLINGS[name], {"ul", "ol", "dl", "table"})
             named = _NAMED.findall(m["attributes"].lower()) if "=" in m["attributes"] else []
             words = " ".join("".join(value) for _, *value in named)
-            inside = any(n in ("article", "main") for n, _, _ in open_)
-            outside = bool(open_ and open_[-1][2]) or name in OTHER_TAGS or (name == "header" and not inside)
-            # The page's own body and article may carry such words, say for a layout with a sidebar.
-            outside = outside or (name not in ("html", "body", "main") and not OTHER_WORDS.isdisjoint(re.findall("[a-z]+", words)))
+            # The whole page may carry such words, say for a layout with a sidebar.
+            marked = name not in ("html", "body") and not OTHER_WORDS.isdisjoint(re.findall("[a-z]+", words))
+            other = 1 if marked or name in OTHER_TAGS else 2 * (name == "header")
             # Ids and numbered words name one page's element, not the layout's.
             kinds = [w for kind, *value in named if kind != "id" for w in "".join(value).split() if not re.search(r"\d", w)]
             label = ".".join([name, *kinds])
-            stream.append(f"<{label}>")
             if name not in VOID:
-                open_.append((name, label, outside))
+                open_.append(len(elements))
+                elements.append(Element(name, label, len(stream), other))
+            stream.append(f"<{label}>")
     add(html[at:])
-    return texts, stream
+    return Page(texts, elements, stream)
 
 
 def fold(tokens: list) -> list:
@@ -171,86 +190,132 @@ def expression(items: list) -> str:
     return " ".join(written)
 
 
-def blocks_of(texts: list[Text]) -> list[tuple[tuple[str, ...], str]]:
-    """Each block's elements and its text, with white space turned into single spaces; empty ones are left out."""
-    parts: dict[int, list[Text]] = {}
-    for t in texts:
-        parts.setdefault(t.block, []).append(t)
-    joined = ((own[0].path, " ".join("".join(t.text for t in own).split())) for own in parts.values())
-    return [(path, text) for path, text in joined if text]
+def tokens_of(items: list) -> list[str]:
+    """A wrapper's tokens in order, with each optional or repeated part once."""
+    return [t for item in items for t in (tokens_of(list(item[1:])) if isinstance(item, tuple) else [item])]
 
 
 class Wrapper(NamedTuple):
     """What a host's pages have in common.
 
-    ``region`` labels the element that holds the article, empty if there is
-    none. ``fixed`` are blocks that most sampled pages have in the same element.
+    ``region`` is the opening tag of the element that holds the article, empty
+    if there is none, and ``place`` its place among the wrapper's ``tokens``.
     """
 
     expression: str
     region: str
-    fixed: list[str]
+    tokens: str
+    place: int
+
+
+def telling_elements(page: Page) -> list[int]:
+    """The article or main elements that hold the page's article.
+
+    Those inside of a menu, list of comments or the like, or marked as one, count
+    only where there is no other. Articles go before main elements. Of different kinds, the one with most text counts.
+    """
+    mass: Counter = Counter()
+    marks: dict[int, int] = {}
+    for text in page.texts:
+        for depth, e in enumerate(text.path):
+            if page.elements[e].name in ("article", "main") and not text.text.isspace():
+                mass[e] += len(text.text)
+                # Its own classes may name what the article has, such as open comments.
+                marks[e] = 2 * sum(page.elements[a].other > 0 for a in text.path[:depth]) + (page.elements[e].other > 0)
+    if not mass:
+        return []
+    least = min(marks.values())
+    kinds: Counter = Counter()
+    for e, size in mass.items():
+        if marks[e] == least:
+            kinds[page.elements[e].label] += size
+    best = max(kinds, key=lambda label: (label.startswith("article"), kinds[label], label))
+    return [e for e in mass if marks[e] == least and page.elements[e].label == best]
 
 
 def infer_wrapper(pages: list[str | None]) -> Wrapper:
     """The wrapper of pages from one host."""
     read = [read_page(html) for html in dict.fromkeys(pages)]
-    wrapper = fold(read[0][1])
-    for _, stream in read[1:]:
-        wrapper = align(wrapper, fold(stream))
-    mass: Counter = Counter()
-    shared: Counter = Counter()
-    for texts, _ in read:
-        for text in texts:
-            for depth in range(1, len(text.path) + 1):
-                mass[text.path[:depth]] += len(text.text)
-        shared.update(set(blocks_of(texts)))
-    regions: Counter = Counter()
-    for path, size in mass.items():
-        if re.match(r"(article|main)\b", path[-1]):
-            regions[path[-1]] += size
-    if regions:
-        # An article inside the main element is the narrower choice.
-        articles = {label: size for label, size in regions.items() if label.startswith("article")}
-        region = max(articles or regions, key=lambda label: (regions[label], label))
-    else:
-        total = max(mass.values(), default=0)
-        holders = [p for p, size in mass.items() if size >= 0.7 * total and re.match(r"(div|section|td)\b", p[-1])]
-        region = max(holders, key=lambda p: (len(p), p))[-1] if holders else ""
-    least = max(MIN_PAGES, SHARED_BY * len(read))
-    fixed = sorted({text for (_, text), n in shared.items() if n >= least})
-    # Pages that have most of their text in common are copies of one article.
-    if sum(map(len, fixed)) * len(read) > MAX_FIXED * sum(len(t.text) for texts, _ in read for t in texts):
-        fixed = []
-    return Wrapper(expression(wrapper), region, fixed)
-
-
-def article_label(texts: list[Text], region: str | None) -> str | None:
-    """Label of the element that holds a page's article.
-
-    That is ``region``, unless the page has article or main elements and none
-    is labelled so. Then it is the one with most text, an article first.
-    """
-    own: Counter = Counter()
-    for text in texts:
-        for label in set(text.path):
-            if re.match(r"(article|main)\b", label):
-                own[label] += len(text.text)
-    if not own or region in own:
-        return region
-    return max(own, key=lambda label: (label.startswith("article"), own[label], label))
+    wrapper = fold(read[0].stream)
+    for page in read[1:]:
+        wrapper = align(wrapper, fold(page.stream))
+    tokens = tokens_of(wrapper)
+    place = article_place(tokens, read)
+    return Wrapper(expression(wrapper), tokens[place] if place >= 0 else "", "\n".join(tokens), place)
 
 
-def main_text(html: str | None, region: str | None, fixed: list[str]) -> str:
+def article_place(tokens: list[str], pages: list[Page]) -> int:
+    """Place of the wrapper's element whose slots hold the article's text, -1 if there is none.
+
+    Texts that all pages share are the wrapper's and fill no slot. The smallest
+    element with most of the slots' text is the article's. A page's own main
+    heading counts as much as all its other text, so that it stays with the article.
+    """
+    shared = Counter(text for page in pages for text in {t.text for t in page.texts})
+    held: Counter = Counter()
+    total = 0
+    for page in pages:
+        slots = [t for t in page.texts if (shared[t.text] < len(pages) or len(pages) == 1) and not t.text.isspace()]
+        slots = [t for t in slots if not any(page.elements[e].other for e in t.path)]
+        size = sum(len(t.text) for t in slots)
+        mass: Counter = Counter()
+        for text in slots:
+            weight = size if any(page.elements[e].name == "h1" for e in text.path) else len(text.text)
+            total += weight
+            for e in text.path:
+                mass[e] += weight
+        places = matched_places(tokens, page.stream)
+        for e, weight in mass.items():
+            if page.elements[e].name in ("div", "section", "td", "article", "main"):
+                held[places.get(page.elements[e].token, -1)] += weight
+    held.pop(-1, None)
+    large = [place for place, weight in held.items() if weight >= ARTICLE_SHARE * total]
+    return min(large, key=lambda place: (held[place], -place), default=-1)
+
+
+def matched_places(tokens: list[str], stream: list[str]) -> dict[int, int]:
+    """For places in a page's stream, the places in the wrapper that they are aligned with."""
+    return _matched("\n".join(tokens), stream)
+
+
+@functools.lru_cache(maxsize=64)
+def _matcher(tokens: str) -> SequenceMatcher:
+    return SequenceMatcher(None, [], tokens.split("\n"), autojunk=False)
+
+
+def _matched(tokens: str, stream: list[str]) -> dict[int, int]:
+    matcher = _matcher(tokens)
+    matcher.set_seq1(stream)
+    return {a + i: b + i for a, b, n in matcher.get_matching_blocks() for i in range(n)}
+
+
+def article_elements(page: Page, region: str, tokens: str, place: int) -> list[int]:
+    """The elements that hold a page's article, by its telling names or else by its host's wrapper."""
+    told = telling_elements(page)
+    if told or not region:
+        return told
+    alike = [i for i, e in enumerate(page.elements) if f"<{e.label}>" == region]
+    if len(alike) > 1:
+        places = _matched(tokens, page.stream)
+        alike = [i for i in alike if places.get(page.elements[i].token) == place]
+    return alike
+
+
+def main_text(html: str | None, region: str = "", tokens: str = "", place: int = -1) -> str:
     """The article's text: white space within a block is one space, and so is the gap between blocks.
 
-    A page with neither its host's region nor an article or main element keeps
-    all text that isn't in menus, forms, notices and the like.
+    Menus, forms, notices and the like inside of the article are left out. A
+    page without the wrapper's element keeps all text outside of such parts.
     """
-    texts, _ = read_page(html)
-    region = article_label(texts, region)
-    inside = [t for t in texts if region in t.path] or texts
-    return " ".join(text for _, text in blocks_of(inside) if text not in fixed)
+    page = read_page(html)
+    article = set(article_elements(page, region, tokens, place))
+    parts: dict[int, list[str]] = {}
+    for text in page.texts:
+        start = next((d + 1 for d, e in enumerate(text.path) if e in article), 0)
+        if (start or not article) and not any(page.elements[e].other in ((1,) if start else (1, 2)) for e in text.path[start:]):
+            parts.setdefault(text.block, []).append(text.text)
+    blocks = (" ".join("".join(own).split()) for own in parts.values())
+    return " ".join(block for block in blocks if block)
 
 
 def host(url: str) -> F.Column:
@@ -259,7 +324,7 @@ def host(url: str) -> F.Column:
 
 
 def infer_wrappers(pages: DataFrame, sample: int = SAMPLE_PAGES) -> DataFrame:
-    """(host, expression, region, fixed) for each host of pages (page_id, url, html).
+    """(host, expression, region, tokens, place) for each host of pages (page_id, url, html).
 
     A host's wrapper comes from at most ``sample`` of its pages, so a host with
     most of the pages costs no more than any other.
@@ -268,19 +333,19 @@ def infer_wrappers(pages: DataFrame, sample: int = SAMPLE_PAGES) -> DataFrame:
     def infer(key: tuple, table: pa.Table) -> pa.Table:
         found = infer_wrapper(table.sort_by([("place", "ascending")])["html"].to_pylist())
         row = {"host": key[0].as_py(), **found._asdict()}
-        types = [("host", pa.string()), ("expression", pa.string()), ("region", pa.string()), ("fixed", pa.list_(pa.string()))]
+        types = [("host", pa.string()), ("expression", pa.string()), ("region", pa.string()), ("tokens", pa.string()), ("place", pa.int32())]
         return pa.Table.from_pylist([row], schema=pa.schema(types))
 
     order = Window.partitionBy("host").orderBy(F.xxhash64("page_id", "url"), "html")
     chosen = pages.select(host("url").alias("host"), "page_id", "url", "html").withColumn("place", F.row_number().over(order))
     chosen = chosen.where(F.col("place") <= sample).select("host", "place", "html")
-    return chosen.groupBy("host").applyInArrow(infer, "host string, expression string, region string, fixed array<string>")
+    return chosen.groupBy("host").applyInArrow(infer, "host string, expression string, region string, tokens string, place int")
 
 
 @F.pandas_udf(T.StringType())
-def _main_texts(columns: Iterator[tuple[pd.Series, pd.Series, pd.Series]]) -> Iterator[pd.Series]:
-    for html, region, fixed in columns:
-        yield pd.Series([main_text(h, r, set(f)) for h, r, f in zip(html, region, fixed, strict=True)], dtype=object)
+def _main_texts(columns: Iterator[tuple[pd.Series, ...]]) -> Iterator[pd.Series]:
+    for batch in columns:
+        yield pd.Series([main_text(*page) for page in zip(*batch, strict=True)], dtype=object)
 
 
 def extract_text(pages: DataFrame) -> DataFrame:
@@ -291,9 +356,12 @@ def extract_text(pages: DataFrame) -> DataFrame:
     path = f"{new_work_dir(pages.sparkSession, 'wrappers')}/hosts"
     infer_wrappers(pages).write.parquet(path)
     # With few hosts, pages needn't move to meet their wrappers. With many, Spark splits a host that has most pages.
-    wrappers, _ = broadcast_if_small(pages.sparkSession.read.parquet(path).select(F.col("host").alias("site"), "region", "fixed"))
+    wrappers = pages.sparkSession.read.parquet(path).select(F.col("host").alias("site"), "region", "tokens", "place")
+    # Elements named article or main are found by their names, so pages don't carry such a wrapper's tokens.
+    named = F.col("region").rlike("^<(article|main)")
+    wrappers, _ = broadcast_if_small(wrappers.withColumn("tokens", F.when(named, "").otherwise(F.col("tokens"))))
     joined = pages.select("page_id", "url", "html").join(wrappers, host("url") == F.col("site"))
-    texts = joined.select("page_id", "url", _main_texts("html", "region", "fixed").alias("text"))
+    texts = joined.select("page_id", "url", _main_texts("html", "region", "tokens", "place").alias("text"))
     return texts.withColumn("n_chars", F.length("text").cast("long"))
 
 
