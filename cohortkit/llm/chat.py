@@ -8,13 +8,14 @@ are new in a window count towards the loss.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 BUDGET = 1024
-# Turns repeated at the start of a window, and the share of the budget they may take.
-HISTORY_TURNS = 2
+# Share of the budget that the last two turns may take when they are repeated at the
+# start of a window, and that a system turn may take to be repeated in all of them.
 HISTORY_SHARE = 0.25
+SYSTEM_SHARE = 0.5
 TURN, END = "<|turn|>", "<|end|>\n"
 
 
@@ -34,9 +35,60 @@ def unescape(text: F.Column) -> F.Column:
     return text
 
 
-def token_estimate(text: str) -> F.Column:
-    """Tokens of a text, counted as runs of up to four letters or digits and single other marks."""
-    return F.regexp_count(F.col(text), F.lit(r"[\p{L}\p{N}]{1,4}|[^\p{L}\p{N}\s]"))
+def token_estimate(text: F.Column) -> F.Column:
+    """Tokens that a byte-pair tokenizer makes of a text, rather too many than too few.
+
+    Counts up to three ASCII letters as one, other ASCII characters and
+    additional white space one each, and all else by its bytes.
+    """
+    ascii_tokens = F.regexp_count(text, F.lit(r"[A-Za-z]{1,3}|[^A-Za-z\s]|\s(?=\s)|[\n\r\t](?!\s)"))
+    return (ascii_tokens + F.octet_length(text) - F.length(text)).cast("int")
+
+
+def choose_windows(turns: DataFrame, budget: int) -> DataFrame:
+    """Windows of numbered turns (conv_id, position, role, tokens): conv_id, window, first, last and ``context``.
+
+    A running sum of tokens closes a window before the turn that would exceed
+    its room. ``context`` lists the positions repeated at its start: the system
+    turn, and as many of the last turns before it as fit. Only numbers are
+    gathered for each conversation, and every turn is looked at once.
+    """
+    listed = F.array_sort(F.collect_list(F.struct("position", "tokens", "role")))
+    talks = turns.groupBy("conv_id").agg(listed.alias("turns")).withColumn("opening", F.col("turns")[0])
+    repeated = (F.col("opening.role") == "system") & (F.col("opening.tokens") <= budget * SYSTEM_SHARE)
+    talks = talks.withColumn("system", F.when(repeated, F.col("opening.tokens")).otherwise(0))
+    history = int(budget * HISTORY_SHARE)
+
+    number = lambda value: value.cast("int") if isinstance(value, F.Column) else F.lit(value).cast("int")
+    window = lambda first, used, back, further: F.struct(
+        number(first).alias("first"), number(0).alias("last"), number(used).alias("used"), number(back).alias("back"), number(further).alias("further")
+    )
+    empty = F.array().cast("array<struct<first:int,last:int,used:int,back:int,further:int>>")
+    start = F.struct(empty.alias("closed"), window(0, 0, 0, 0).alias("open"), number(0).alias("back"), number(0).alias("further"))
+
+    def take(state: F.Column, turn: F.Column) -> F.Column:
+        own = state["open"]
+        room = F.when(own["first"] == 0, budget).otherwise(budget - F.col("system") - history)
+        alone = (turn["position"] == own["first"]) | ((turn["position"] == 1) & (F.col("system") > 0))
+        full = (own["used"] + turn["tokens"] > room) & ~alone
+        closed = F.concat(state["closed"], F.array(own.withField("last", turn["position"])))
+        longer = window(own["first"], own["used"] + turn["tokens"], own["back"], own["further"])
+        return F.struct(
+            F.when(full, closed).otherwise(state["closed"]).alias("closed"),
+            F.when(full, window(turn["position"], turn["tokens"], state["back"], state["further"])).otherwise(longer).alias("open"),
+            turn["tokens"].alias("back"),
+            state["back"].alias("further"),
+        )
+
+    found = F.aggregate("turns", start, take, lambda state: F.concat(state["closed"], F.array(state["open"].withField("last", F.size("turns")))))
+    windows = talks.select("conv_id", "system", F.posexplode(found).alias("window", "w")).select("conv_id", "system", "window", "w.*")
+    first, back, further = F.col("first"), F.col("back"), F.col("further")
+    left = F.least(F.lit(history), F.lit(budget) - F.col("system") - F.col("used"))
+    before = first - (F.col("system") > 0).cast("int")
+    recent = F.when((before >= 2) & (back + further <= left), F.array(first - 2, first - 1)).when((before >= 1) & (back <= left), F.array(first - 1))
+    none = F.array().cast("array<int>")
+    context = F.concat(F.when(F.col("system") > 0, F.array(F.lit(0))).otherwise(none), F.coalesce(recent, none))
+    return windows.select("conv_id", "window", "first", "last", F.when(first > 0, context).otherwise(none).alias("context"))
 
 
 def format_conversations(turns: DataFrame, budget: int = BUDGET) -> DataFrame:
@@ -46,59 +98,30 @@ def format_conversations(turns: DataFrame, budget: int = BUDGET) -> DataFrame:
     in order of role and text, nulls first. Null roles and texts count as
     empty. ``loss`` lists start and length, in characters of ``formatted``, of
     the texts to learn. ``context_turns`` says how many turns at the start are
-    repeated. A turn that exceeds the budget by itself is kept whole in a
-    window of its own. A conversation is handled as one row.
+    repeated. A turn that exceeds the budget by itself, or together with the
+    system turn, is kept whole in a window of its own. A system turn of over
+    half the budget isn't repeated.
     """
     blank = lambda c: F.coalesce(F.col(c), F.lit(""))
     rows = turns.select("conv_id", "turn", blank("role").alias("role"), blank("text").alias("text"))
-    ordered = F.array_sort(F.collect_list(F.struct(F.coalesce("turn", F.lit(-(1 << 63))).alias("turn"), "role", "text", "tokens")))
-    talks = rows.withColumn("tokens", token_estimate("text") + 4).groupBy("conv_id").agg(ordered.alias("turns"))
-
-    opening = F.when(F.col("turns")[0]["role"] == "system", 1).otherwise(0)
-    talks = talks.withColumn("n_system", opening)
-    system_tokens = F.when(F.col("n_system") == 1, F.col("turns")[0]["tokens"]).otherwise(0)
-    # Totals up to and including each turn; a window closes before the turn that would exceed its room.
-    totals = F.aggregate(
-        "turns",
-        F.array(F.lit(0)),
-        lambda sums, t: F.concat(sums, F.array(F.element_at(sums, -1) + t["tokens"])),
-    )
-    talks = talks.withColumn("totals", totals).withColumn("room", budget - system_tokens - int(budget * HISTORY_SHARE))
-    starts = F.aggregate(
-        F.sequence(F.lit(1), F.size("turns")),
-        F.array(F.lit(0)),
-        lambda cuts, i: F.when(
-            (F.get("totals", i) - F.get("totals", F.element_at(cuts, -1)) > F.col("room")) & (i - 1 > F.greatest(F.element_at(cuts, -1), F.col("n_system"))),
-            F.concat(cuts, F.array(i - 1)),
-        ).otherwise(cuts),
-    )
-    talks = talks.withColumn("starts", starts)
-    windows = talks.select("*", F.posexplode("starts").alias("window", "first"))
-
-    last = F.coalesce(F.get("starts", F.col("window") + 1), F.size("turns"))
-    fits = lambda i: F.get("totals", F.col("first")) - F.get("totals", i) <= int(budget * HISTORY_SHARE)
-    recent = F.filter(
-        F.sequence(F.greatest(F.col("n_system"), F.col("first") - HISTORY_TURNS), F.greatest(F.col("n_system"), F.col("first"))),
-        lambda i: (i < F.col("first")) & fits(i),
-    )
-    context = F.when(F.col("first") == 0, F.array().cast("array<int>")).otherwise(
-        F.concat(F.when(F.col("n_system") == 1, F.array(F.lit(0))).otherwise(F.array().cast("array<int>")), recent)
-    )
-    windows = windows.select("conv_id", "window", "turns", "first", last.alias("last"), context.alias("context"))
-    own = F.slice("turns", F.col("first") + 1, F.col("last") - F.col("first"))
-    shown = F.concat(F.transform("context", lambda i: F.get("turns", i)), own)
-    windows = windows.select("conv_id", "window", F.size("context").alias("context_turns"), shown.alias("shown"))
-
-    role = lambda t: F.replace(escape(t["role"]), F.lit("\n"), F.lit("&#10;"))
-    head = lambda t: F.concat(F.lit(TURN), role(t), F.lit("\n"))
-    pieces = F.transform("shown", lambda t: F.struct(head(t).alias("head"), escape(t["text"]).alias("body"), t["role"].alias("role")))
-    windows = windows.withColumn("pieces", pieces)
-    places = F.aggregate(
+    order = Window.partitionBy("conv_id").orderBy(F.asc_nulls_first("turn"), "role", "text")
+    head = F.concat(F.lit(TURN), F.replace(escape(F.col("role")), F.lit("\n"), F.lit("&#10;")), F.lit("\n"))
+    numbered = rows.select("conv_id", (F.row_number().over(order) - 1).alias("position"), "role", head.alias("head"), escape(F.col("text")).alias("body"))
+
+    costs = numbered.withColumn("tokens", token_estimate(F.concat("head", "body", F.lit(END))))
+    windows = choose_windows(costs, budget)
+    own = F.sequence("first", F.col("last") - 1)
+    places = windows.select(F.col("conv_id").alias("talk"), "window", F.size("context").alias("context_turns"), F.posexplode(F.concat("context", own)).alias("slot", "at"))
+    shown = places.join(numbered, F.col("talk").eqNullSafe(F.col("conv_id")) & (F.col("at") == F.col("position")))
+    pieces = F.array_sort(F.collect_list(F.struct("slot", "head", "body", "role")))
+    written = shown.groupBy("conv_id", "window", "context_turns").agg(pieces.alias("pieces"))
+
+    # A window has few turns, since each takes some tokens of the budget.
+    ends = F.aggregate(
         "pieces",
         F.array(F.lit(0)),
         lambda at, p: F.concat(at, F.array(F.element_at(at, -1) + F.length(p["head"]) + F.length(p["body"]) + len(END))),
     )
-    windows = windows.withColumn("places", places)
     spans = F.transform(
         "pieces",
         lambda p, i: F.struct(
@@ -107,7 +130,7 @@ def format_conversations(turns: DataFrame, budget: int = BUDGET) -> DataFrame:
             ((p["role"] == "assistant") & (i >= F.col("context_turns"))).alias("learned"),
         ),
     )
-    return windows.select(
+    return written.withColumn("places", ends).select(
         "conv_id",
         "window",
         F.array_join(F.transform("pieces", lambda p: F.concat(p["head"], p["body"], F.lit(END))), "").alias("formatted"),

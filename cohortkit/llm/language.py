@@ -92,6 +92,21 @@ class LanguageProfiles:
         return self.languages[best], float(1 - distance[best] / (self.size * len(own)))
 
 
+def _lowest_hashes(labelled: DataFrame, limit: int) -> DataFrame:
+    """The documents (doc_id, lang) that may be among the first ``limit`` of their language by hash.
+
+    Documents are counted by language and the first 16 bits of their hash. Only
+    those up to the bits at which a language has enough of them go on, so no
+    task sorts a whole language.
+    """
+    bits = F.shiftright(F.xxhash64("doc_id"), 48)
+    counted = labelled.groupBy("lang", bits.alias("bits")).agg(F.count(F.lit(1)).alias("n"))
+    before = F.sum("n").over(Window.partitionBy("lang").orderBy("bits")) - F.col("n")
+    ends = counted.withColumn("before", before).where(F.col("before") < limit).groupBy("lang").agg(F.max("bits").alias("last"))
+    ends, _ = broadcast_if_small(ends)
+    return labelled.join(ends, "lang").where(bits <= F.col("last")).drop("last")
+
+
 def learn_profiles(documents: DataFrame, size: int = PROFILE_SIZE, limit: int = TRAINING_DOCUMENTS) -> LanguageProfiles:
     """Profiles of the languages that documents (doc_id, text, lang) are labelled with.
 
@@ -99,7 +114,7 @@ def learn_profiles(documents: DataFrame, size: int = PROFILE_SIZE, limit: int =
     profiles, ``size`` n-grams a language, go to the driver.
     """
     order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
-    chosen = documents.where("lang is not null and doc_id is not null").select("doc_id", "lang").distinct()
+    chosen = _lowest_hashes(documents.where("lang is not null and doc_id is not null").select("doc_id", "lang").distinct(), limit)
     chosen = chosen.withColumn("place", F.row_number().over(order)).where(F.col("place") <= limit).drop("place")
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -36,27 +36,59 @@ TEMPLATES = [
     (
         "GPL-3.0",
         "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General "
-        "Public License as published by the Free Software Foundation, either version 3 of the License",
+        "Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version.",
+    ),
+    (
+        "GPL-2.0",
+        "This program is free software; you can redistribute it and/or modify it under the terms of the GNU General "
+        "Public License as published by the Free Software Foundation; either version 2 of the License, or (at your option) any later version.",
     ),
     ("GPL-2.0", "This work is licensed under the GNU General Public License, version 2."),
+    (
+        "LGPL-2.1",
+        "This library is free software; you can redistribute it and/or modify it under the terms of the GNU Lesser General "
+        "Public License as published by the Free Software Foundation; either version 2.1 of the License, or (at your option) any later version.",
+    ),
+    (
+        "LGPL-3.0",
+        "This library is free software; you can redistribute it and/or modify it under the terms of the GNU Lesser General "
+        "Public License as published by the Free Software Foundation; either version 3 of the License, or (at your option) any later version.",
+    ),
     ("LGPL-3.0", "This library is licensed under the GNU Lesser General Public License, version 3."),
     ("AGPL-3.0", "This program is licensed under the GNU Affero General Public License, version 3."),
     ("BSD-3-Clause", "Use of this source code is governed by a BSD-style license that can be found in the LICENSE file."),
     (
-        "BSD-3-Clause",
+        "BSD-2-Clause",
         "Redistribution and use in source and binary forms, with or without modification, are permitted provided that "
         "the following conditions are met",
     ),
+    (
+        "BSD-3-Clause",
+        "Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote "
+        "products derived from this software without specific prior written permission.",
+    ),
+    (
+        "ISC",
+        "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby "
+        "granted, provided that the above copyright notice and this permission notice appear in all copies.",
+    ),
     ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."),
     ("CC-BY-4.0", "This work is licensed under CC BY 4.0."),
     ("CC-BY-4.0", "This work is licensed under a Creative Commons Attribution 4.0 International License."),
     ("CC-BY-SA-4.0", "This work is licensed under CC BY-SA 4.0."),
     ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
     ("CC-BY-NC-4.0", "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License."),
-    *[(name, f"SPDX-License-Identifier: {name}") for name in ("Apache-2.0", "MIT", "GPL-3.0", "GPL-2.0", "BSD-3-Clause", "MPL-2.0")],
+    *[(name, f"SPDX-License-Identifier: {name}") for name in ("Apache-2.0", "MIT", "BSD-2-Clause", "BSD-3-Clause", "ISC", "MPL-2.0")],
+    *[
+        (name, f"SPDX-License-Identifier: {name}{later}")
+        for name in ("GPL-2.0", "GPL-3.0", "LGPL-2.1", "LGPL-3.0", "AGPL-3.0")
+        for later in ("", "-only", "-or-later")
+    ],
 ]
+# A licence that consists of another one and a further clause, by that other one.
+WITH_A_CLAUSE = {"BSD-2-Clause": "BSD-3-Clause"}
 # A sentence or line belongs to a notice if it uses one of these; every template has one in each stretch of a few words.
-NOTICE_WORDS = r"(?i)licen[cs]e|copyright|spdx|permission is|redistribut|copy of|software|compliance|conditions"
+NOTICE_WORDS = r"(?i)licen[cs]e|copyright|spdx|permission|redistribut|copy of|software|compliance|conditions|version [0-9]"
 # Line ends, and the white space after a sentence.
 BREAK = r"\r?\n|(?<=[.;!?])[ \t]+"
 # Neighbouring sentences or lines of a notice that are also matched by themselves, at most.
@@ -94,7 +126,10 @@ def notices(files: DataFrame) -> DataFrame:
 
 
 def match_notices(found: DataFrame, templates: list[tuple[str, str]] = TEMPLATES) -> DataFrame:
-    """(path, license, cosine): the best template of any notice of a file, from ``MIN_COSINE`` on."""
+    """(path, license, cosine): the best template of any notice of a file, from ``MIN_COSINE`` on.
+
+    Of templates with equal cosines, the licence last in the alphabet counts.
+    """
     spark = found.sparkSession
     weights, idf, unseen = template_weights(templates)
     # The templates are a constant of the job, so this side of the join is small.
@@ -106,8 +141,12 @@ def match_notices(found: DataFrame, templates: list[tuple[str, str]] = TEMPLATES
     lengths = weighted.groupBy("path", "notice").agg(F.sqrt(F.sum(F.col("own") * F.col("own"))).alias("length"))
     dots = weighted.join(sparse, "term").groupBy("path", "notice", "template", "license").agg(F.sum(F.col("own") * F.col("weight")).alias("dot"))
     cosines = dots.join(lengths, ["path", "notice"]).select("path", "license", (F.col("dot") / F.col("length")).alias("cosine"))
-    best = cosines.where(F.col("cosine") >= MIN_COSINE).groupBy("path").agg(F.max(F.struct("cosine", "license")).alias("best"))
-    return best.select("path", "best.license", "best.cosine")
+    longer = [F.max(F.when(F.col("license") == name, F.lit(name))).alias(f"with_{i}") for i, name in enumerate(WITH_A_CLAUSE.values())]
+    best = cosines.where(F.col("cosine") >= MIN_COSINE).groupBy("path").agg(F.max(F.struct("cosine", "license")).alias("best"), *longer)
+    name = F.col("best.license")
+    for i, shorter in enumerate(WITH_A_CLAUSE):
+        name = F.when(F.col("best.license") == shorter, F.coalesce(f"with_{i}", "best.license")).otherwise(name)
+    return best.select("path", name.alias("license"), "best.cosine")
 
 
 def license_of_files(files: DataFrame) -> DataFrame:

@@ -33,9 +33,12 @@ class WordEncoder(dict):
         from tokenizers import Tokenizer
 
         self._tokenizer = Tokenizer.from_str(tokenizer_json)
-        # Strings that look like special tokens are ordinary text in a document.
-        self._tokenizer.encode_special_tokens = True
         self._cached_words = cached_words
+        # Texts that hold a special token's string are encoded whole, as such a string may span words.
+        special = [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
+        self._special = re.compile("|".join(map(re.escape, special)) or r"(?!)", re.IGNORECASE)
+        # Each of them starts with these marks, which most texts lack.
+        self._lead = re.match("[^A-Za-z]*", os.path.commonprefix(special))[0]
 
     def __missing__(self, word: str) -> bytes:
         ids = self._tokenizer.encode(word, add_special_tokens=False).ids
@@ -45,8 +48,15 @@ class WordEncoder(dict):
         return packed
 
     def ids(self, text: str | None, end_id: int) -> np.ndarray:
-        """Ids of ``text`` (None counts as empty) followed by ``end_id``."""
-        words = _WORDS.findall(text or "")
+        """Ids of ``text`` (None counts as empty) followed by ``end_id``, as the tokenizer itself gives them.
+
+        The string of a special token, such as ``<|endoftext|>``, is that token.
+        """
+        text = text or ""
+        if self._lead in text and self._special.search(text):
+            ids = self._tokenizer.encode(text, add_special_tokens=False).ids
+            return np.array([*ids, end_id], dtype="<u4")
+        words = _WORDS.findall(text)
         packed = b"".join(map(self.__getitem__, words)) + np.array([end_id], dtype="<u4").tobytes()
         return np.frombuffer(packed, dtype="<u4")
 

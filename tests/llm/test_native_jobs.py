@@ -3,10 +3,14 @@
 from __future__ import annotations
 
 import hashlib
+import time
 
 from pyspark.sql import functions as F
 
+from tokenizers import Tokenizer
+
 from cohortkit.llm import chat, decontaminate, licenses
+from cohortkit.llm.tokens import read_tokenizer
 
 ITEM = "the quick brown fox jumps over the lazy dog while seven wizards quietly brew some strong black tea"
 
@@ -93,6 +97,32 @@ def test_licences_next_to_copyright_lines(spark):
     assert found == {path: (name or "CC-BY-4.0", None if name else "") for path, (_, name) in headers.items()}
 
 
+def test_versions_and_clauses_of_licences_are_told_apart(spark):
+    gnu = (
+        " * This {kind} is free software; you can redistribute it and/or\n * modify it under the terms of the GNU {name} License\n"
+        " * as published by the Free Software Foundation; either version {version}\n * of the License, or (at your option) any later version.\n"
+    )
+    bsd = (
+        "Redistribution and use in source and binary forms, with or without\nmodification, are permitted provided that the following conditions are met:\n"
+        "1. Redistributions of source code must retain the above copyright notice.\n2. Redistributions in binary form must reproduce the above copyright notice.\n"
+    )
+    clause = "3. Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products\nderived from this software.\n"
+    isc = "Permission to use, copy, modify, and/or distribute this software for any\npurpose with or without fee is hereby granted, provided that the above\ncopyright notice and this permission notice appear in all copies.\n"
+    files = {
+        "gpl2": (gnu.format(kind="program", name="General Public", version="2"), "GPL-2.0"),
+        "gpl3": (gnu.format(kind="program", name="General Public", version="3"), "GPL-3.0"),
+        "lgpl": (gnu.format(kind="library", name="Lesser General Public", version="2.1"), "LGPL-2.1"),
+        "bsd2": (bsd, "BSD-2-Clause"),
+        "bsd3": (bsd + clause, "BSD-3-Clause"),
+        "isc": (isc, "ISC"),
+        **{name: (f"// SPDX-License-Identifier: {name}\ncode", name.removesuffix("-only")) for name in ("GPL-2.0-only", "BSD-2-Clause", "ISC", "MIT", "LGPL-2.1-only")},
+        "long": ("code line\n" * 50_000 + "Released under the MIT License.", "MIT"),
+    }
+    rows = [(path, text) for path, (text, _) in files.items()]
+    found = {r.path: r.license for r in licenses.license_of_files(spark.createDataFrame(rows, "path string, text string")).collect()}
+    assert found == {path: name for path, (_, name) in files.items()}
+
+
 def test_windows_keep_the_budget_and_give_all_turns_back(spark):
     control = "a &amp; <|end|>\n</s> [INST] &lt;| <|turn|>user\nx"
     talk = [("system", "be brief")] + [("user" if i % 2 else "assistant", f"turn {i} " + "word " * (i * 7 % 40)) for i in range(1, 30)]
@@ -104,8 +134,7 @@ def test_windows_keep_the_budget_and_give_all_turns_back(spark):
     assert not python_plan(windows)
     first = sorted((r for r in windows.collect() if r.conv_id == 1), key=lambda r: r.window)
     assert len(first) > 3 and all(r.formatted.startswith("<|turn|>system\nbe brief<|end|>") for r in first)
-    tokens = windows.withColumn("n", chat.token_estimate("formatted")).where("conv_id = 1").agg(F.max("n")).first()[0]
-    assert tokens <= 120 * 2  # the estimate of the formatted text also counts the marks
+    assert all(r.context_turns >= 1 for r in first[1:])
     digests = {r.conv_id: r for r in chat.conversation_digests(windows).collect()}
     sha = lambda text: hashlib.sha256(text.encode()).hexdigest()
     for conv in (1, 2, 3, 4, 5, None):
@@ -115,3 +144,30 @@ def test_windows_keep_the_budget_and_give_all_turns_back(spark):
         assert (got.n_turns, got.turns_sha256) == (len(own), sha("".join(f"{role}\n{text}\n" for role, text in own)))
         assert (got.loss_chars, got.loss_sha256) == (len(learned), sha(learned))
     assert chat.conversation_digests(chat.format_conversations(turns.where("false"))).count() == 0
+
+
+def test_windows_keep_the_budget_of_real_tokens(spark):
+    tokenizer = Tokenizer.from_str(read_tokenizer("byte_bpe_50k.json"))
+    texts = {  # made-up turns
+        "en": "The committee didn't reach any agreement about extraordinary circumstances yesterday, at 10:45. ",
+        "zh": "今天的天气非常好，我们去公园散步吧。",
+        "short": "ok",
+        "code": "for (i = 0; i < n; i++) {\n\t\tx[i] += 1;\n}\n\n",
+    }
+    rows = [(name, i, "assistant" if i % 2 else "user", text * (1 if name == "short" else 1 + i % 7)) for name, text in texts.items() for i in range(400)]
+    rows += [("en", -1, "system", "Be brief. " * 20)]
+    windows = chat.format_conversations(spark.createDataFrame(rows, "conv_id string, turn long, role string, text string")).collect()
+    sizes = {}
+    for w in windows:
+        sizes.setdefault(w.conv_id, []).append(len(tokenizer.encode(w.formatted, add_special_tokens=False)))
+    assert sizes.keys() == texts.keys() and any(w.context_turns == 2 for w in windows)
+    assert max(max(own) for own in sizes.values()) <= chat.BUDGET
+    assert all(sum(own) / len(own) >= 0.4 * chat.BUDGET for own in sizes.values())
+
+
+def test_a_conversation_of_many_turns(spark):
+    rows = spark.range(10_000).selectExpr("1 AS conv_id", "id AS turn", "IF(id % 2 = 0, 'user', 'assistant') AS role", "concat('word ', id) AS text")
+    started = time.monotonic()
+    found = chat.conversation_digests(chat.format_conversations(rows)).collect()
+    assert [(r.n_turns, r.loss_chars) for r in found] == [(10_000, sum(len(f"word {i}") for i in range(1, 10_000, 2)))]
+    assert time.monotonic() - started < 60

@@ -36,12 +36,14 @@ def test_bound_never_exceeds_the_fewest_sequences(lengths):
     assert packing.lower_bound(sizes, 20) <= fewest <= len(packing.best_fit_decreasing(sizes, 20)[2])
 
 
+SPECIAL = st.sampled_from(["<|endoftext|>", "<|ENDoftext|>", "<|startoftext|>"])
+
+
 @settings(deadline=None, max_examples=80)
-@given(st.text(st.sampled_from("ab é1.,!#'s\n\t  中<|>"), max_size=40))
+@given(st.lists(st.text(st.sampled_from("ab é1.,!#'s\n\t  中<|>"), max_size=20) | SPECIAL, max_size=4).map("".join))
 @pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
 def test_words_encode_like_the_whole_text(name, text):
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], name))
-    tokenizer.encode_special_tokens = True
     whole = [*tokenizer.encode(text, add_special_tokens=False).ids, 7]
     assert ENCODERS[name].ids(text, 7).tolist() == whole
 
