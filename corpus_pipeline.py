@@ -28,9 +28,17 @@ def known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The document with the smallest doc_id of each group of near duplicates."""
+    """The document with the smallest doc_id of each group of near duplicates.
+
+    Of rows that repeat a doc_id, the one with the smallest values stays. Rows without a doc_id all stay.
+    """
     repeated = simhash.near_duplicates(docs).where("doc_id != component_id").select("doc_id")
-    return docs.join(repeated, "doc_id", "left_anti").select(*docs.columns)
+    kept = docs.join(repeated, "doc_id", "left_anti").select(*docs.columns)
+    several = docs.where("doc_id is not null").groupBy("doc_id").agg(F.count(F.lit(1)).alias("rows")).where("rows > 1").select("doc_id")
+    if several.isEmpty():
+        return kept
+    first = kept.join(several, "doc_id", "left_semi").groupBy("doc_id").agg(F.min(F.struct(*docs.columns)).alias("row"))
+    return kept.join(several, "doc_id", "left_anti").select(*docs.columns).unionByName(first.select("row.*"))
 
 
 def clean_of_benchmarks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
