@@ -17,6 +17,8 @@ from collections import Counter
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from cohortkit.session import new_work_dir
+
 # Notices as their licences' own texts recommend them, and the short forms in common use.
 TEMPLATES = [
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
@@ -159,7 +161,11 @@ def license_of_files(files: DataFrame) -> DataFrame:
     taken as one file.
     """
     files = files.where("path is not null").select("path", "text")
-    own = match_notices(notices(files))
+    # Few texts have notices. Written once, they spare the steps below from reading all texts again.
+    work = new_work_dir(files.sparkSession, "licenses")
+    notices(files).write.parquet(f"{work}/notices")
+    match_notices(files.sparkSession.read.parquet(f"{work}/notices")).write.parquet(f"{work}/matched")
+    own = files.sparkSession.read.parquet(f"{work}/matched")
     directory = lambda path: F.regexp_replace(path, r"/?[^/]*$", "")
     licensed = own.where(F.col("path").rlike(LICENSE_FILE)).groupBy(directory("path").alias("above"))
     licensed = licensed.agg(F.max(F.struct("cosine", "license")).alias("found"))
