@@ -1,10 +1,12 @@
 """Near-duplicate embeddings through a pivot-permutation index.
 
-A bounded set of reference vectors, the pivots, describes every vector by the
-order of its nearest ones. Each pivot has a list of the vectors that have it
-near the front of their order. Vectors in one list that share enough pivots
-are candidates, and their exact cosine decides. The index is approximate:
-a pair is missed when its vectors share too few of their nearest pivots.
+A set of reference vectors, the pivots, describes every vector by the order of
+its nearest ones. Each pivot has a list of the vectors that have it near the
+front of their order. Vectors that share two pivots or more are candidates, and
+their exact cosine decides. The number of pivots grows with the square root of
+the table, so that a vector meets about as many candidates in a table of any
+size. The index is approximate: a pair is missed when its vectors share fewer
+than two of their nearest pivots.
 """
 
 from __future__ import annotations
@@ -22,12 +24,16 @@ from cohortkit.llm.components import merge_links, smallest_reachable
 from cohortkit.session import new_work_dir
 
 MIN_COSINE = 0.93
-# Reference vectors taken from the data, at most, and candidates that the driver gathers for each.
-PIVOTS = 128
-CANDIDATES = 16
-# Nearest pivots that describe a vector, and how many of them a pair must share.
+# Nearest pivots that describe a vector.
 NEAREST = 8
-SHARED = 2
+# Pivots: this many for each square root of the largest label's vectors, within these bounds.
+PIVOTS_PER_ROOT = 2.5
+MIN_PIVOTS, MAX_PIVOTS = 128, 8192
+# Vectors that the driver gathers to choose the pivots from: so many a pivot, and at least so many.
+CANDIDATES_PER_PIVOT, MIN_CANDIDATES = 4, 2048
+# Rows of one pivot's list that go to one task together, and rows compared at once.
+LIST_ROWS = 8192
+TILE_ROWS = 1024
 
 
 def usable(vector: str) -> F.Column:
@@ -36,80 +42,131 @@ def usable(vector: str) -> F.Column:
     return F.coalesce(finite & F.exists(vector, lambda x: x != 0), F.lit(False))
 
 
-def choose_pivots(vectors: DataFrame, pivots: int, min_cosine: float = MIN_COSINE) -> np.ndarray:
-    """Up to ``pivots`` vectors that lie far apart, scaled to length one.
+def to_unit(vectors: np.ndarray) -> np.ndarray:
+    """Rows scaled to length one in double precision; zero rows stay zero."""
+    # Scaled by the largest component first, so that no square overflows.
+    scaled = vectors / np.abs(vectors).max(axis=1, keepdims=True, initial=1e-300)
+    return scaled / np.maximum(np.linalg.norm(scaled, axis=1, keepdims=True), 1e-300)
+
+
+def far_apart(candidates: np.ndarray, pivots: int, min_cosine: float = MIN_COSINE) -> np.ndarray:
+    """Positions of up to ``pivots`` rows of length one, each the farthest from those before it.
 
-    Candidates come in the order of a hash of their values, and each pivot is
-    the one farthest from those before it. Many pivots in one group of near
-    copies would give its members different nearest ones, so candidates that
-    could link to the same vector as a pivot are left out.
+    Many pivots in one group of near copies would give its members different
+    nearest ones, so the choice ends where every candidate links to a pivot.
     """
-    order = F.xxhash64("embedding", F.lit("pivot"))
-    rows = vectors.select("embedding").orderBy(order, "embedding").limit(pivots * CANDIDATES).collect()
-    width = max((len(r[0]) for r in rows), default=1)
-    candidates = np.zeros((len(rows), width))
-    for i, r in enumerate(rows):
-        candidates[i, : len(r[0])] = r[0]
-    # Scaled by the largest component first, so that no square overflows.
-    candidates /= np.abs(candidates).max(axis=1, keepdims=True, initial=1e-300)
-    candidates /= np.linalg.norm(candidates, axis=1, keepdims=True)
-    # Two vectors that link to a third are at most twice the angle of a link apart.
-    too_close = np.cos(min(2 * np.arccos(np.clip(min_cosine, -1, 1)), np.pi))
     chosen: list[int] = []
-    closest = np.full(len(rows), -np.inf)
-    while len(chosen) < min(pivots, len(rows)):
+    closest = np.full(len(candidates), -np.inf)
+    while len(chosen) < min(pivots, len(candidates)):
         farthest = int(np.argmin(closest))
-        if closest[farthest] >= too_close:
+        if closest[farthest] >= min_cosine:
             break
         chosen.append(farthest)
         closest = np.maximum(closest, candidates @ candidates[farthest])
-    return candidates[chosen]
+    # Vectors meet where they share two pivots, so a lone one counts twice.
+    return np.array(chosen * 2 if len(chosen) == 1 else chosen, dtype=int)
 
 
-def _nearest_pivots(pivots: np.ndarray, nearest: int):
+class PivotIndex:
+    """Pivots as directions from the middle of the candidates that they were chosen from.
+
+    Embeddings often share a common part, which would make the same few pivots
+    the nearest ones of every vector. Measured from the middle, it cancels out.
+    """
+
+    def __init__(self, candidates: np.ndarray, pivots: int, min_cosine: float = MIN_COSINE):
+        candidates = to_unit(candidates)
+        self.middle = candidates.mean(axis=0) if len(candidates) else np.zeros(candidates.shape[1])
+        self.pivots = to_unit(candidates[far_apart(candidates, pivots, min_cosine)] - self.middle)
+
+    def nearest(self, vectors: np.ndarray, count: int = NEAREST) -> np.ndarray:
+        """Numbers of the ``count`` nearest pivots of each row, nearest first."""
+        width = min(vectors.shape[1], len(self.middle))
+        parts = [np.zeros((0, min(count, len(self.pivots))), dtype=np.int32)]
+        for at in range(0, len(vectors), TILE_ROWS):
+            away = to_unit(vectors[at : at + TILE_ROWS])[:, :width] - self.middle[:width]
+            order = np.argsort(-(away @ self.pivots[:, :width].T), axis=1, kind="stable")
+            parts.append(order[:, :count].astype(np.int32))
+        return np.concatenate(parts)
+
+
+def build_index(vectors: DataFrame, pivots: int | None = None, min_cosine: float = MIN_COSINE) -> PivotIndex:
+    """Choose pivots from a bounded sample of ``vectors`` (label, embedding), taken in the order of a hash of their values."""
+    if pivots is None:
+        largest = vectors.groupBy("label").count().agg(F.max("count")).first()[0] or 0
+        pivots = min(max(MIN_PIVOTS, int(PIVOTS_PER_ROOT * largest**0.5)), MAX_PIVOTS)
+    order = F.xxhash64("embedding", F.lit("pivot"))
+    sample = max(MIN_CANDIDATES, CANDIDATES_PER_PIVOT * pivots)
+    rows = vectors.select("embedding").orderBy(order, "embedding").limit(sample).collect()
+    candidates = np.zeros((len(rows), max((len(r[0]) for r in rows), default=1)))
+    for i, r in enumerate(rows):
+        candidates[i, : len(r[0])] = r[0]
+    return PivotIndex(candidates, pivots, min_cosine)
+
+
+def _describe(index: PivotIndex, nearest: int):
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            orders = []
-            for vector in batch["embedding"]:
-                v = np.asarray(vector.values, dtype=np.float64)[: pivots.shape[1]]
-                order = np.argsort(-(pivots[:, : len(v)] @ v), kind="stable")
-                orders.append(order[:nearest].astype(np.int32))
-            column = pa.array(orders, pa.list_(pa.int32()))
+            widths = batch["width"].to_numpy()
+            orders = np.zeros((len(widths), min(nearest, len(index.pivots))), dtype=np.int32)
+            for width in np.unique(widths):
+                same = np.flatnonzero(widths == width)
+                values = batch["embedding"].take(pa.array(same)).flatten().to_numpy(zero_copy_only=False)
+                orders[same] = index.nearest(values.reshape(len(same), width).astype(np.float64), nearest)
+            column = pa.array(list(orders), pa.list_(pa.int32()))
             yield pa.record_batch({**{c: batch[c] for c in batch.schema.names}, "pivots": column})
 
     return describe
 
 
-def cosines(vectors: np.ndarray) -> np.ndarray:
-    """Cosine of each pair of rows, in double precision."""
-    scaled = vectors / np.abs(vectors).max(axis=1, keepdims=True)
-    norms = np.linalg.norm(scaled, axis=1)
-    return scaled @ scaled.T / np.outer(norms, norms)
+def _runs(keys: np.ndarray) -> Iterator[tuple[int, int]]:
+    """Start and end of each run of two or more equal values."""
+    cuts = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1], [True]]))
+    several = np.diff(cuts) > 1
+    return zip(cuts[:-1][several].tolist(), cuts[1:][several].tolist(), strict=True)
+
+
+def _share_none(orders: np.ndarray, left: np.ndarray, right: np.ndarray, first: int, second: int) -> np.ndarray:
+    """True for the pairs of rows that share no pivot below ``second`` but ``first``."""
+    rows = np.concatenate([left, right])
+    row, place = np.nonzero((orders[rows] < second) & (orders[rows] != first))
+    names, column = np.unique(orders[rows][row, place], return_inverse=True)
+    has = np.zeros((len(rows), len(names)), dtype=np.float32)
+    has[row, column] = 1
+    return has[: len(left)] @ has[len(left) :].T == 0
 
 
-def _compare_lists(n_pivots: int, min_cosine: float, shared: int):
+def _compare_lists(min_cosine: float):
     def compare(pool: pa.Table) -> pa.Table:
         pool = pool.sort_by([("block", "ascending"), ("vector_id", "ascending")])
-        blocks, ids = pool["block"].to_numpy(), pool["vector_id"].to_numpy()
-        cuts = [*np.flatnonzero(np.concatenate([[True], blocks[1:] != blocks[:-1]])), len(blocks)]
+        ids, copies = pool["vector_id"].to_numpy(), pool["copies"].to_numpy()
+        blocks, sides, here = pool["block"].to_numpy(), pool["side"].to_numpy(), pool["pivot"].to_numpy()
+        orders = np.stack(pool["pivots"].to_numpy())
         root, links = np.arange(len(ids)), np.zeros(len(ids), dtype=np.int64)
-        copies, sides = pool["copies"].to_numpy(), pool["side"].to_numpy()
-        for a, b in zip(cuts[:-1], cuts[1:], strict=True):
-            if b - a < 2:
-                continue
-            part = pool.slice(a, b - a)
-            has = np.zeros((b - a, n_pivots), dtype=np.float32)
-            orders = np.stack(part["pivots"].to_numpy())
-            np.put_along_axis(has, orders, 1, axis=1)
-            here = part["pivot"][0].as_py()
-            # A pair meets in the list of each pivot it shares; only the first one counts it.
-            near = (has @ has.T >= min(shared, orders.shape[1])) & (has[:, :here] @ has[:, :here].T == 0)
-            near &= cosines(np.stack(part["embedding"].to_numpy()).astype(np.float64)) >= min_cosine
-            if sides[a:b].any():
-                near &= sides[a:b, None] != sides[None, a:b]
-            np.fill_diagonal(near, False)
-            links[a:b] = near @ copies[a:b]
-            merge_links(root, *(a + x for x in np.nonzero(near)))
+        for a, b in _runs(blocks):
+            units = to_unit(np.stack(pool["embedding"].slice(a, b - a).to_numpy()).astype(np.float64))
+            # Within the list of a pivot, rows meet under each further pivot that they share.
+            row, place = np.nonzero(orders[a:b] > here[a])
+            further = orders[a:b][row, place]
+            by_pivot = np.argsort(further, kind="stable")
+            row, further = row[by_pivot], further[by_pivot]
+            for c, d in _runs(further):
+                members = row[c:d]
+                split = sides[a + members]
+                left, right = (members[split == 0], members[split == 1]) if sides[a:b].any() else (members, members)
+                for i in range(0, len(left), TILE_ROWS):
+                    for j in range(0, len(right), TILE_ROWS):
+                        x, y = left[i : i + TILE_ROWS], right[j : j + TILE_ROWS]
+                        near = (units[x] @ units[y].T >= min_cosine) & (x[:, None] != y[None, :])
+                        if not near.any():
+                            continue
+                        # A pair counts only under the first two pivots that it shares.
+                        near &= _share_none(orders[a:b], x, y, here[a], further[c])
+                        links[a + x] += near @ copies[a + y]
+                        if left is not right:
+                            links[a + y] += copies[a + x] @ near
+                        p, q = np.nonzero(near)
+                        merge_links(root, a + x[p], a + y[q])
         found = links > 0
         return pa.table({"a": ids[found], "b": ids[root[found]], "n_links": links[found]})
 
@@ -119,9 +176,8 @@ def _compare_lists(n_pivots: int, min_cosine: float, shared: int):
 def linked_vectors(
     embeddings: DataFrame,
     min_cosine: float = MIN_COSINE,
-    pivots: int = PIVOTS,
+    pivots: int | None = None,
     nearest: int = NEAREST,
-    shared: int = SHARED,
 ) -> DataFrame:
     """Per vector (vec_id, embedding, label): its links, its component and whether it is kept.
 
@@ -130,6 +186,7 @@ def linked_vectors(
     or vec_id, and those of different lengths link with nothing. Equal vectors
     are compared once and count as often as they occur. ``component_id`` is
     the smallest vec_id reachable, and one vector of each component is kept.
+    The number of ``pivots`` follows the table's size where none is given.
     """
     spark = embeddings.sparkSession
     work = new_work_dir(spark, "vector_links")
@@ -139,13 +196,15 @@ def linked_vectors(
     same.write.parquet(f"{work}/distinct")
     distinct = spark.read.parquet(f"{work}/distinct")
 
-    reference = choose_pivots(distinct, pivots, min_cosine)
-    with_pivots = T.StructType([*distinct.schema.fields, T.StructField("pivots", T.ArrayType(T.IntegerType()))])
-    described = distinct.mapInArrow(_nearest_pivots(reference, nearest), with_pivots)
-    lists = described.withColumn("pivot", F.explode("pivots")).withColumn("width", F.size("embedding"))
-    blocks = comparison_blocks(lists, ["label", "width", "pivot"], "vector_id")
-    compare = _compare_lists(len(reference), min_cosine, shared)
-    blocks.groupBy("pool").applyInArrow(compare, "a long, b long, n_links long").write.parquet(f"{work}/links")
+    index = build_index(distinct, pivots, min_cosine)
+    wide = distinct.withColumn("width", F.size("embedding"))
+    with_pivots = T.StructType([*wide.schema.fields, T.StructField("pivots", T.ArrayType(T.IntegerType()))])
+    wide.mapInArrow(_describe(index, nearest), with_pivots).write.parquet(f"{work}/described")
+    # The last pivot of a vector has no further one to meet under.
+    but_last = F.slice(F.array_sort("pivots"), 1, F.size("pivots") - 1)
+    lists = spark.read.parquet(f"{work}/described").withColumn("pivot", F.explode(but_last))
+    blocks = comparison_blocks(lists, ["label", "width", "pivot"], "vector_id", LIST_ROWS)
+    blocks.groupBy("pool").applyInArrow(_compare_lists(min_cosine), "a long, b long, n_links long").write.parquet(f"{work}/links")
     links = spark.read.parquet(f"{work}/links")
 
     direct = links.groupBy("a").agg(F.sum("n_links").alias("to_others"))

@@ -117,3 +117,36 @@ def test_links_within_a_large_group_of_near_copies(spark):
     unit = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
     links = (unit @ unit.T >= 0.93).sum() - len(vectors)
     assert links > 900_000 and 0.9 * links <= found.groupBy().sum("n_links").first()[0] <= links
+
+
+@pytest.mark.parametrize("typical", [0.0, 0.5, 0.8])
+def test_candidates_grow_no_faster_than_the_table(typical):
+    rng = np.random.default_rng(8)
+    compared, recall = [], []
+    for n in (3000, 30_000):
+        vectors = vector_links.to_unit(rng.normal(size=(n, 64))) * np.sqrt(1 - typical)
+        vectors[:, 0] += np.sqrt(typical)
+        near = vectors[: n // 5] + rng.normal(scale=0.03, size=(n // 5, 64))
+        vectors[-len(near) :] = near
+        pivots = max(vector_links.MIN_PIVOTS, int(vector_links.PIVOTS_PER_ROOT * n**0.5))
+        index = vector_links.PivotIndex(vectors[rng.permutation(n)[: max(2048, 4 * pivots)]], pivots)
+        orders = np.sort(index.nearest(vectors), axis=1).astype(np.int64)
+        first, second = np.triu_indices(orders.shape[1], 1)
+        keys = orders[:, first] * len(index.pivots) + orders[:, second]
+        counts = np.unique(keys, return_counts=True)[1]
+        compared.append((counts * (counts - 1)).sum() / 2)
+        recall.append((keys[: len(near), :, None] == keys[-len(near) :, None, :]).any(axis=(1, 2)).mean())
+    assert compared[1] <= 15 * compared[0]
+    assert min(recall) >= 0.9
+
+
+def test_links_across_split_lists_are_counted_once(spark, monkeypatch):
+    monkeypatch.setattr(vector_links, "LIST_ROWS", 40)
+    rng = np.random.default_rng(9)
+    centres = rng.normal(size=(4, 16))
+    vectors = np.repeat(centres, 60, axis=0) + rng.normal(scale=0.1, size=(240, 16))
+    rows = [(i, v, "x") for i, v in enumerate(vectors.tolist())]
+    found = vector_links.linked_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>, label string"))
+    unit = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    near = unit @ unit.T >= 0.93
+    assert {r.vec_id: r.n_links for r in found.collect()} == dict(enumerate((near.sum(axis=1) - 1).tolist()))
