@@ -2,12 +2,16 @@
 
 A seed hashes five of six consecutive words and ignores one. Two such masks
 with different gaps find every passage of 13 words with up to two replaced
-words, which runs of five unbroken words do not. Seeds of documents join those
-of the benchmark; around each hit the words are then compared one by one.
+words, which runs of five unbroken words do not. Items shorter than that have
+masks over their whole length. Seeds of documents join those of the benchmark;
+around each hit the words are then compared one by one.
 """
 
 from __future__ import annotations
 
+import math
+from itertools import combinations
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,14 +31,36 @@ def word_hashes(text: str) -> F.Column:
     return F.transform(F.filter(words, lambda w: w != ""), lambda w: F.xxhash64(w))
 
 
-def seeds(texts: DataFrame, hashes: str, at: str) -> DataFrame:
-    """One row per position and mask, with its place ``at`` and its hash ``seed``."""
-    shifted = [F.slice(hashes, i + 1, F.greatest(F.size(hashes) - (SPAN - 1), F.lit(0))) for i in range(SPAN)]
-    names = [f"w{i}" for i in range(SPAN)]
-    zipped = F.arrays_zip(*[s.alias(n) for s, n in zip(shifted, names, strict=True)])
+def whole_masks(length: int) -> list[tuple[int, ...]]:
+    """Masks over a whole item of under ``WINDOW`` words: whichever words may be replaced, one mask ignores them.
+
+    Items shorter than a seed must be there word by word.
+    """
+    replaced = length - math.ceil(MIN_SHARE * length) if length >= SPAN else 0
+    parts = replaced + 2
+    return [tuple(i for i in range(length) if i % parts not in ignored) for ignored in combinations(range(parts), replaced)]
+
+
+def seeds(texts: DataFrame, hashes: str, at: str, lengths: list[int]) -> DataFrame:
+    """One row per position and mask, with its place ``at`` and its hash ``seed``.
+
+    ``lengths`` are those of the short items, whose masks are hashed too.
+    ``whole`` is the length that a mask is for, and 0 for the masks of all items.
+    """
+    masks = [(0, SPAN, mask) for mask in MASKS] + [(n, n, mask) for n in lengths for mask in whole_masks(n)]
+    names = [f"w{i}" for i in range(max(span for _, span, _ in masks))]
+    zipped = F.arrays_zip(*[F.slice(hashes, i + 1, F.size(hashes)).alias(n) for i, n in enumerate(names)])
     spans = texts.select("*", F.posexplode(zipped).alias(at, "span"))
-    masked = [F.xxhash64(F.lit(m), *[F.col("span")[names[i]] for i in mask]) for m, mask in enumerate(MASKS)]
-    return spans.select(*texts.columns, at, F.explode(F.array(*masked)).alias("seed"))
+    # Spans that reach past the end of the text have nulls there and give no seed.
+    masked = [
+        F.when(
+            F.col("span")[names[span - 1]].isNotNull(),
+            F.struct(F.lit(whole).alias("whole"), F.xxhash64(F.lit(whole), F.lit(m), *[F.col("span")[names[i]] for i in mask]).alias("seed")),
+        )
+        for m, (whole, span, mask) in enumerate(masks)
+    ]
+    found = spans.select(*texts.columns, at, F.explode(F.array(*masked)).alias("found")).where("found is not null")
+    return found.select(*texts.columns, at, "found.whole", "found.seed")
 
 
 def best_agreement(document: str, item: str, start: str) -> F.Column:
@@ -62,15 +88,18 @@ def find_passages(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
 
     Returns doc_id, item_id, ``start`` (word of the document where the item
     begins or would begin) and ``agreement`` (share of equal words in the best
-    window). Items of under six words can't be told from common phrases and are
-    never found; null texts count as empty. Other columns are ignored.
+    window; of equal ones the first). Items of under six words are found where all
+    their words follow each other, so leave out those that are common phrases.
+    Null texts and texts without words count as empty and are never found. Rows
+    that repeat give one result. Other columns are ignored.
     """
     spark = documents.sparkSession
     items = benchmark.select("item_id", word_hashes("text").alias("item_words"))
-    item_seeds, _ = broadcast_if_small(
-        seeds(items, "item_words", "item_at").select("item_id", "item_at", "seed").dropDuplicates(["item_id", "seed"])
-    )
-    doc_seeds = seeds(documents.select("doc_id", word_hashes("text").alias("doc_words")), "doc_words", "doc_at")
+    short = items.where(F.size("item_words").between(1, WINDOW - 1)).select(F.size("item_words")).distinct()
+    lengths = sorted(r[0] for r in short.collect())
+    own = seeds(items, "item_words", "item_at", lengths).where((F.col("whole") == 0) | (F.col("whole") == F.size("item_words")))
+    item_seeds, _ = broadcast_if_small(own.select("item_id", "item_at", "seed").dropDuplicates(["item_id", "seed"]))
+    doc_seeds = seeds(documents.select("doc_id", word_hashes("text").alias("doc_words")), "doc_words", "doc_at", lengths)
     start = (F.col("doc_at") - F.col("item_at")).alias("start")
     hits = doc_seeds.select("doc_id", "doc_at", "seed").join(item_seeds, "seed").select("doc_id", "item_id", start).distinct()
     path = f"{new_work_dir(spark, 'decontaminate')}/hits"

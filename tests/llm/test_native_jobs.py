@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import hashlib
+import random
 import time
+from itertools import combinations
 
 from pyspark.sql import functions as F
 
@@ -54,6 +56,51 @@ def test_passages_without_an_item_id_are_found(spark):
     assert [r.doc_id for r in decontaminate.without_passages(docs, items).collect()] == [2]
 
 
+def test_short_items_and_all_their_replaced_words(spark):
+    names = "alpha bravo charlie delta echo foxtrot golf hotel india juliett kilo lima".split()
+    items, docs, expected = [], [], set()
+    for n in range(1, 13):
+        words = [f"{w}{n}" for w in names[:n]]
+        items.append((n, " ".join(words)))
+        for replaced in (0, 1, 2, 3):
+            for places in combinations(range(n), replaced):
+                text = ["changed" if i in places else w for i, w in enumerate(words)]
+                docs.append((len(docs), " ".join(["start", *text, "end"])))
+                if not replaced or (n >= 6 and 10 * (n - replaced) >= 8 * n):
+                    expected.add((len(docs) - 1, n, 1))
+    docs = spark.createDataFrame(docs, "doc_id long, text string")
+    found = decontaminate.find_passages(docs, spark.createDataFrame(items, "item_id long, text string"))
+    assert {(r.doc_id, r.item_id, r.start) for r in found.collect()} == expected
+
+
+def test_passages_against_a_comparison_at_every_place(spark):
+    rng = random.Random(3)
+    vocabulary = [f"word{i}" for i in range(40)]
+    items = [rng.choices(vocabulary, k=rng.randint(13, 30)) for _ in range(12)]
+    docs = []
+    for _ in range(150):
+        words = list(rng.choice(items))
+        for i in rng.sample(range(len(words)), rng.randint(0, 6)):
+            words[i] = rng.choice(vocabulary)
+        docs.append(rng.choices(vocabulary, k=20) + words + rng.choices(vocabulary, k=20))
+
+    def holds(doc: list[str], item: list[str]) -> bool:
+        """Whether 11 of some 13 consecutive words of the item are in their places in the document."""
+        for start in range(len(doc) - len(item) + 1):
+            equal = [a == b for a, b in zip(doc[start:], item)]
+            if any(sum(equal[i : i + 13]) >= 11 for i in range(len(item) - 12)):
+                return True
+        return False
+
+    found = decontaminate.find_passages(
+        spark.createDataFrame([(i, " ".join(d)) for i, d in enumerate(docs)], "doc_id long, text string"),
+        spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(items)], "item_id long, text string"),
+    )
+    expected = {(d, i) for d, doc in enumerate(docs) for i, item in enumerate(items) if holds(doc, item)}
+    assert 20 < len(expected) < 150
+    assert {(r.doc_id, r.item_id) for r in found.collect()} == expected
+
+
 def test_licences_are_matched_and_inherited(spark):
     header = '# Licensed under the Apache License, Version 2.0 (the "License");\n# you may not use this file except in compliance\n# with the License.'
     files = [
