@@ -51,7 +51,7 @@ def jobs() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
             "upsert_rejects", "replayed_drops", "keyed_upsert", "bucketed_upsert",
             "upsert_change_log", "store_history",
         ],
-        history: ["country_trends", "store_repair"],
+        history: ["country_trends", "store_repair", "values_on_arrival"],
         notices: [
             "inbound_manifest_dedup", "inputs_ready_gate", "marker_triggered_load", "monthly_marker_loads", "landing_audit",
         ],

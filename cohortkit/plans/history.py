@@ -1,10 +1,11 @@
-"""Jobs over the states of the country-keyed store: trends over time and repair of its keys."""
+"""Jobs over the states of the country-keyed store: trends, values at a report's arrival, and repair of its keys."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from cohortkit.operators.intervals import join_valid
 from cohortkit.plans.names import composed, fold_letters, without_outer_space
 from cohortkit.plans.reports import (
     INTERNAL_STORE_COLUMNS,
@@ -104,6 +105,25 @@ def store_repair(spark: SparkSession, tables_dir: str, work_dir: str | None = No
     return repaired.select(*STORE_COLUMNS, "spellings")
 
 
+def values_on_arrival(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every report row with the version of its country that was valid when the report arrived.
+
+    A report that arrives days late may be ``superseded``: a report published
+    after it had already brought other values. Rows without a country, and
+    countries of which nothing was known yet, have no version.
+    """
+    drops = Tables(spark, tables_dir).report_drops.select("drop_id", "country", "published_at", "received_at")
+    versions = store_history(spark, tables_dir).select("country", "version", "vaccinated", "valid_from", "valid_to")
+    met = join_valid(drops, "received_at", versions, ["country"])
+    return met.select(
+        *drops.columns,
+        F.col("version_then.version").alias("version"),
+        F.col("version_then.vaccinated").alias("vaccinated_then"),
+        F.col("version_then.valid_from").alias("valid_from"),
+        F.coalesce(F.col("version_then.valid_from") > F.col("published_at"), F.lit(False)).alias("superseded"),
+    )
+
+
 # ---------------------------------------------------------------------------
 # DuckDB SQL stating what these jobs return
 # ---------------------------------------------------------------------------
@@ -134,3 +154,11 @@ SELECT plain AS country, continent, affected, dead, recovered, not_vaccinated, v
   count(*) OVER (PARTITION BY lower(plain)) AS spellings
 FROM s QUALIFY row_number() OVER (PARTITION BY lower(plain) ORDER BY updated_at DESC, country DESC) = 1
 """
+
+VALUES_ON_ARRIVAL_SQL = f"""
+WITH h AS ({STORE_HISTORY_SQL})
+SELECT d.drop_id, d.country, d.published_at, d.received_at, h.version, h.vaccinated AS vaccinated_then, h.valid_from,
+  coalesce(h.valid_from > d.published_at, false) AS superseded
+FROM report_drops d LEFT JOIN h
+  ON h.country = d.country AND h.valid_from <= d.received_at AND (h.valid_to IS NULL OR d.received_at < h.valid_to)
+"""

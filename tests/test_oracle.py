@@ -57,6 +57,7 @@ JOBS = [
     (reports.store_history, reports.STORE_HISTORY_SQL),
     (history.country_trends, history.COUNTRY_TRENDS_SQL),
     (history.store_repair, history.STORE_REPAIR_SQL),
+    (history.values_on_arrival, history.VALUES_ON_ARRIVAL_SQL),
     (spellings.misspelt_names, spellings.MISSPELT_NAMES_SQL),
     (cohort.country_panel, cohort.COUNTRY_PANEL_SQL),
     (notices.landing_audit, notices.LANDING_AUDIT_SQL),
