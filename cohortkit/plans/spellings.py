@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from cohortkit.plans.names import NAMES_CLEAN_SQL, clean_names, composed, fold_name
 from cohortkit.session import new_work_dir
-from cohortkit.sources.attempts import write_batch
+from cohortkit.sources.attempts import write_attempt, write_batch
 from cohortkit.sources.tables import Tables
 
 # A name is probably misspelt when a neighbour has at least so many times its children.
@@ -25,6 +25,10 @@ def misspelt(counted: DataFrame, times: int = MUCH_COMMONER) -> DataFrame:
     and the place of the gap; a name and a longer one meet under the shorter
     one. Under each such key only the commonest name is kept, in a partial
     aggregation, so names are never paired with all their neighbours.
+
+    Each name has several keys per character, which makes both sides of the
+    join far larger than the table of names. Spark's estimate does not see
+    that and would broadcast one of them, so the join asks for a sort-merge.
     """
     gaps = F.transform(F.sequence(F.lit(1), F.length("userName")), lambda i: F.concat(F.substring("userName", F.lit(1), i - 1), F.substring("userName", i + 1, F.length("userName"))))
     entry = lambda gap, role, key: F.struct(gap.cast("int").alias("gap"), F.lit(role).alias("role"), key.alias("key"))
@@ -37,7 +41,7 @@ def misspelt(counted: DataFrame, times: int = MUCH_COMMONER) -> DataFrame:
     commonest = F.min(F.struct((-F.col("children")).alias("fewer"), F.col("userName").alias("suggestion"))).alias("best")
     meets = F.when(F.col("role") == "longer", "shorter").when(F.col("role") == "shorter", "longer").otherwise("same")
     best = keyed.groupBy("gap", meets.alias("role"), "key").agg(commonest)
-    found = keyed.join(best, ["gap", "role", "key"]).where(-F.col("best.fewer") >= times * F.col("children"))
+    found = keyed.join(best.hint("merge"), ["gap", "role", "key"]).where(-F.col("best.fewer") >= times * F.col("children"))
     chosen = found.groupBy("userName", "children").agg(F.min("best").alias("best"))
     return chosen.select("userName", "children", "best.suggestion", (-F.col("best.fewer")).alias("suggestion_children"))
 
@@ -45,8 +49,7 @@ def misspelt(counted: DataFrame, times: int = MUCH_COMMONER) -> DataFrame:
 def misspelt_names(spark: SparkSession, tables_dir: str) -> DataFrame:
     """First names that are probably misspelt, each with the commoner name that was probably meant."""
     cleaned, _ = clean_names(Tables(spark, tables_dir).baby_names)
-    path = f"{new_work_dir(spark, 'misspelt_names')}/children"
-    counted = write_batch(cleaned.groupBy("userName").agg(F.count(F.lit(1)).alias("children")), path)
+    counted = write_attempt(cleaned.groupBy("userName").agg(F.count(F.lit(1)).alias("children")), new_work_dir(spark, "misspelt_names"), "children")
     return misspelt(counted)
 
 

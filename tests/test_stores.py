@@ -138,6 +138,14 @@ def test_misspelt_names_match_all_pairs(spark):
     assert {tuple(r) for r in found.collect()} == expected and len(expected) > 5
 
 
+def test_misspelt_names_are_not_broadcast(spark):
+    path = f"{new_work_dir(spark, 'misspelt_test')}/children"
+    spark.createDataFrame([("ava", 30), ("avb", 1)], "userName string, children long").write.parquet(path)
+    found = spellings.misspelt(spark.read.parquet(path))
+    assert [tuple(r) for r in found.collect()] == [("avb", 1, "ava", 30)]
+    assert "Broadcast" not in found._jdf.queryExecution().executedPlan().toString()
+
+
 @pytest.mark.parametrize("tables", ["odd", "sf0.01"])
 def test_estimates_of_rolling_names_are_close(spark, data_dir, tables):
     from oracle import duckdb_rows
