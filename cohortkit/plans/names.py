@@ -55,15 +55,24 @@ def row_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def spread_records(names: DataFrame) -> DataFrame:
+    """Names rows dealt out evenly by record, copies of a record together.
+
+    Names files compress well, so one split of them can hold many millions of
+    rows. An aggregation that keeps whole rows would hold all of these in one
+    task's memory; after this exchange a task has a shuffle partition's share.
+    """
+    return names.repartition("record_id")
+
+
 def dedup_by_key(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One names row per first name: the smallest by (gender, record_id), NULL gender last."""
-    names = Tables(spark, tables_dir).baby_names
-    return keep_first_by(names, ["first_name"], ["gender", "record_id"], nulls_last=True)
+    return keep_first_by(Tables(spark, tables_dir).baby_names, ["first_name"], ["gender", "record_id"], nulls_last=True)
 
 
 def distinct_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Names rows with exact repeats removed."""
-    return Tables(spark, tables_dir).baby_names.distinct()
+    return spread_records(Tables(spark, tables_dir).baby_names).distinct()
 
 
 def pivot_count(spark: SparkSession, tables_dir: str) -> DataFrame:

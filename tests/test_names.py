@@ -71,3 +71,11 @@ def test_names_fold_letter_by_letter(spark):
     # A final sigma would make these two differ if whole words were lower-cased.
     rows = spark.createDataFrame([("ΑΣ",), ("ασ",), (" Ασ ",)], "first_name string")
     assert {r[0] for r in rows.select(names.fold_name(F.col("first_name"))).collect()} == {"ασ"}
+
+
+def _below_record_exchange(df):
+    return df._jdf.queryExecution().executedPlan().toString().rsplit("Exchange hashpartitioning(record_id", 1)[-1]
+
+
+def test_distinct_rows_holds_no_whole_input_split(spark, data_dir):
+    assert "Aggregate" not in _below_record_exchange(names.distinct_rows(spark, f"{data_dir}/odd"))
