@@ -67,7 +67,7 @@ def spread_records(names: DataFrame) -> DataFrame:
 
 def dedup_by_key(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One names row per first name: the smallest by (gender, record_id), NULL gender last."""
-    return keep_first_by(Tables(spark, tables_dir).baby_names, ["first_name"], ["gender", "record_id"], nulls_last=True)
+    return keep_first_by(spread_records(Tables(spark, tables_dir).baby_names), ["first_name"], ["gender", "record_id"], nulls_last=True)
 
 
 def distinct_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
