@@ -16,7 +16,7 @@ from cohortkit.sources.attempts import read_attempts
 from cohortkit.sources.keyed_store import KeyedStore
 from cohortkit.sources.tables import COUNTRY_STORE_SCHEMA, INBOUND_FILES_SCHEMA, NAMES_SCHEMA
 from cohortkit.streaming.first_seen import compact_first_seen, first_seen, read_first_seen, start_first_seen
-from cohortkit.streaming.ingest import ingest_available, read_ingested, start_manifest
+from cohortkit.streaming.ingest import ingest_available, read_ingested, start_ingest, start_manifest
 from cohortkit.streaming.upsert import _apply_batch, start_triggered_upsert
 
 
@@ -154,6 +154,17 @@ def test_manifest_stream_drops_copies_across_batches_and_restarts(spark):
     assert got == [1, 2, 3]
 
 
+def test_many_small_files_are_looked_up_in_few_tasks(spark):
+    work = new_work_dir(spark, "listing_test")
+    _names_file(spark, 1, ["Ava"] * 100).repartition(100, "record_id").write.option("maxRecordsPerFile", 1).parquet(f"{work}/landing")
+    query = start_ingest(spark, f"{work}/landing", NAMES_SCHEMA, f"{work}/table", f"{work}/ckpt")
+    query.awaitTermination()
+    assert read_ingested(spark, f"{work}/table").count() == 100
+    tracker = spark.sparkContext.statusTracker()
+    stages = [s for job in tracker.getJobIdsForGroup(str(query.runId)) for s in tracker.getJobInfo(job).stageIds]
+    assert stages and max(tracker.getStageInfo(s).numTasks for s in stages) < 100
+
+
 def test_ingest_of_headed_csv_files(spark):
     from cohortkit.sources.csv import export_csv
 
@@ -168,8 +179,6 @@ def test_ingest_of_headed_csv_files(spark):
 
 
 def test_ingest_keeps_polling_with_a_processing_time_trigger(spark):
-    from cohortkit.streaming.ingest import start_ingest
-
     work = new_work_dir(spark, "polling_test")
     _names_file(spark, 1, ["Ava"]).coalesce(1).write.mode("append").parquet(f"{work}/landing")
     query = start_ingest(
