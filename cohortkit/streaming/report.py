@@ -43,17 +43,25 @@ def _check_locations(locations: DataFrame, state_dir: str) -> None:
         raise ValueError(f"the locations changed since {state_dir} was begun; start anew with all names files")
 
 
+def unseen_names(names: DataFrame, seen: DataFrame) -> DataFrame:
+    """The distinct names of ``names`` that aren't among the ``userName`` of ``seen``.
+
+    ``seen`` grows with all names counted so far, so it is joined by sort-merge
+    and never collected for a broadcast, however small it still is.
+    """
+    before = seen.select(F.col("userName").alias("seen")).hint("merge")
+    return distinct_names(names).join(before, F.col("userName").eqNullSafe(F.col("seen")), "left_anti")
+
+
 def add_names(names: DataFrame, locations: DataFrame, state_dir: str, step: str) -> None:
     """Count the names that ``names`` brings for the first time. One writer at a time."""
     spark = names.sparkSession
     _check_locations(locations, state_dir)
 
     def unseen() -> DataFrame:
-        own = distinct_names(names).select("userName")
         if not finished_steps(spark, f"{state_dir}/names"):
-            return own
-        seen = read_attempts(spark, f"{state_dir}/names").withColumnRenamed("userName", "seen")
-        return own.join(seen, F.col("userName").eqNullSafe(F.col("seen")), "left_anti")
+            return distinct_names(names)
+        return unseen_names(names, read_attempts(spark, f"{state_dir}/names"))
 
     new = once(spark, f"{state_dir}/names", step, unseen)
     as_rows = new.select(F.col("userName").alias("first_name"), F.lit(None).cast("string").alias("gender"))

@@ -19,7 +19,7 @@ from cohortkit.sources.attempts import read_attempts
 from cohortkit.sources.bucketed_store import BucketedStore
 from cohortkit.sources.keyed_store import KeyedStore
 from cohortkit.sources.tables import COUNTRY_STORE_SCHEMA
-from cohortkit.streaming.report import add_names, current_report
+from cohortkit.streaming.report import add_names, current_report, unseen_names
 
 OLD = datetime.datetime(2023, 12, 1)
 
@@ -101,6 +101,14 @@ def test_report_follows_the_names_that_land(spark):
         add_names(fixtures.names(spark, []), fixtures.locations(spark, [("North", "Cusp")]), state, "batch-9")
 
 
+def test_names_counted_before_are_joined_without_collecting_them(spark):
+    path = f"{new_work_dir(spark, 'seen_test')}/names"
+    spark.createDataFrame([("Ava",), (None,)], "userName string").write.parquet(path)
+    new = unseen_names(fixtures.names(spark, [("F", "Ava"), ("F", None), ("F", ""), ("M", "Ben"), ("M", "Ben")]), spark.read.parquet(path))
+    assert sorted(r.userName for r in new.collect()) == ["", "Ben"]
+    assert "Broadcast" not in new._jdf.queryExecution().executedPlan().toString()
+
+
 def test_history_joins_equal_states(spark, tmp_path):
     initial_store(spark, ["Aland"]).write.parquet(f"{tmp_path}/country_store.parquet")
     fixtures.drops(spark, [("Aland", 1, 2), ("Aland", 5, 3), ("Aland", 5, 4), ("Aland", 1, 6), ("Borea", 2, 3), (None, 9, 9)]).write.parquet(
