@@ -1,15 +1,14 @@
 """Track each distinct user name as names files land: when and where it first appeared.
 
-A streaming aggregation keeps, per exact first name, the earliest
-(landed_at, source_file) and a row count in Spark's state store, checkpointed
-with the query. Each micro-batch emits the names whose aggregate changed
-(update mode); ``foreachBatch`` appends them, tagged with the batch id, to a
-log of Parquet folders. The current table is the newest entry per name.
+Each micro-batch is reduced to one entry per exact first name, with its earliest
+(landed_at, source_file) and its row count in the batch, and appended to a log
+of Parquet folders. The current table merges the entries of each name: the
+earliest first sighting and the sum of the rows. So a batch costs what its own
+files cost, however many names earlier batches brought.
 
-Replays are harmless: a batch re-run after a failure produces the same rows,
-so a second copy changes nothing when the newest entry per name is taken.
-Each write goes to a fresh folder, and only folders whose write completed
-(``_SUCCESS``) are read, so no file is ever overwritten or deleted.
+A batch that runs again after a failure counts once: each write goes to a fresh
+folder, only folders whose write completed (``_SUCCESS``) are read, and of each
+batch only one. No file is ever overwritten or deleted.
 
 :func:`compact_first_seen` folds the log into a snapshot that stands for
 every batch up to its number; readers then take the newest snapshot and only
@@ -36,10 +35,7 @@ FIRST_SEEN_COLUMNS = ["userName", "first_landed_at", "first_file", "rows"]
 
 
 def first_seen(names: DataFrame) -> DataFrame:
-    """Per exact first name: earliest landing, its file (smallest path on ties), row count.
-
-    Works on a batch or a streaming DataFrame of names rows.
-    """
+    """Per exact first name: earliest landing, its file (smallest path on ties), row count."""
     agg = names.groupBy(F.col("first_name").alias("userName")).agg(
         F.min(F.struct(F.col("landed_at").alias("at"), F.col("source_file").alias("file"))).alias("first"),
         F.count(F.lit(1)).alias("rows"),
@@ -55,7 +51,7 @@ def first_seen(names: DataFrame) -> DataFrame:
 def _append_batch(log_dir: str):
     def write(batch: DataFrame, batch_id: int) -> None:
         path = f"{log_dir}/batch={batch_id:012d}/attempt={uuid.uuid4().hex}"
-        batch.withColumn("batch_id", F.lit(batch_id).cast("bigint")).write.mode("errorifexists").parquet(path)
+        first_seen(batch).write.mode("errorifexists").parquet(path)
         if batch_id % COMPACT_EVERY == COMPACT_EVERY - 1:
             compact_first_seen(batch.sparkSession, log_dir)
 
@@ -74,9 +70,7 @@ def start_first_seen(
     """Start tracking first sightings of names from files landing in ``landing_dir``."""
     names = landed_files(spark, landing_dir, schema, file_format, options)
     return (
-        first_seen(names)
-        .writeStream.outputMode("update")
-        .foreachBatch(_append_batch(log_dir))
+        names.writeStream.foreachBatch(_append_batch(log_dir))
         .option("checkpointLocation", checkpoint_dir)
         .trigger(availableNow=True)
         .start()
@@ -92,11 +86,12 @@ def _committed(spark: SparkSession, log_dir: str, pattern: str) -> list[tuple[in
     return found
 
 
-def _newest_entries(log: DataFrame) -> DataFrame:
-    newest = log.groupBy("userName").agg(
-        F.max(F.struct("batch_id", "first_landed_at", "first_file", "rows")).alias("n")
+def _merged_entries(log: DataFrame) -> DataFrame:
+    """One row per name from the entries of several batches."""
+    merged = log.groupBy("userName").agg(
+        F.min(F.struct("first_landed_at", "first_file")).alias("first"), F.sum("rows").alias("rows")
     )
-    return newest.select("userName", *[F.col(f"n.{c}").alias(c) for c in FIRST_SEEN_COLUMNS[1:]])
+    return merged.select("userName", "first.first_landed_at", "first.first_file", "rows")
 
 
 def _current_log(spark: SparkSession, log_dir: str) -> tuple[DataFrame | None, int]:
@@ -104,22 +99,20 @@ def _current_log(spark: SparkSession, log_dir: str) -> tuple[DataFrame | None, i
     snapshots = _committed(spark, log_dir, "snapshot")
     covered = max((n for n, _ in snapshots), default=-1)
     paths = [p for n, p in snapshots if n == covered][:1]
-    batches = [(n, p) for n, p in _committed(spark, log_dir, "batch") if n > covered]
-    paths += [p for _, p in batches]
+    batches = {n: p for n, p in _committed(spark, log_dir, "batch") if n > covered}
+    paths += batches.values()
     if not paths:
         return None, covered
-    newest = max([covered, *[n for n, _ in batches]])
-    log = spark.read.parquet(*paths).select("userName", "first_landed_at", "first_file", "rows", "batch_id")
-    return log, newest
+    return spark.read.parquet(*paths).select(*FIRST_SEEN_COLUMNS), max([covered, *batches])
 
 
 def read_first_seen(spark: SparkSession, log_dir: str) -> DataFrame:
-    """The current first-seen table: the newest logged entry per name."""
+    """The current first-seen table, merged from the log."""
     log, _ = _current_log(spark, log_dir)
     if log is None:
         schema = "userName string, first_landed_at timestamp_ntz, first_file string, rows bigint"
         return spark.createDataFrame([], schema)
-    return _newest_entries(log).select(*FIRST_SEEN_COLUMNS)
+    return _merged_entries(log)
 
 
 def compact_first_seen(spark: SparkSession, log_dir: str) -> int | None:
@@ -132,7 +125,6 @@ def compact_first_seen(spark: SparkSession, log_dir: str) -> int | None:
     log, newest = _current_log(spark, log_dir)
     if log is None:
         return None
-    snapshot = _newest_entries(log).withColumn("batch_id", F.lit(newest).cast("bigint"))
     path = f"{log_dir}/snapshot={newest:012d}/attempt={uuid.uuid4().hex}"
-    snapshot.write.mode("errorifexists").parquet(path)
+    _merged_entries(log).write.mode("errorifexists").parquet(path)
     return newest

@@ -12,10 +12,11 @@ from pyspark.sql import functions as F
 import fixtures
 from cohortkit.plans import reports
 from cohortkit.session import new_work_dir
+from cohortkit.sources import files
 from cohortkit.sources.attempts import read_attempts
 from cohortkit.sources.keyed_store import KeyedStore
 from cohortkit.sources.tables import COUNTRY_STORE_SCHEMA, INBOUND_FILES_SCHEMA, NAMES_SCHEMA
-from cohortkit.streaming.first_seen import compact_first_seen, first_seen, read_first_seen, start_first_seen
+from cohortkit.streaming.first_seen import _append_batch, compact_first_seen, first_seen, read_first_seen, start_first_seen
 from cohortkit.streaming.ingest import ingest_available, read_ingested, start_ingest, start_manifest
 from cohortkit.streaming.upsert import _apply_batch, start_triggered_upsert
 
@@ -58,6 +59,28 @@ def test_first_seen_stream_equals_batch(spark):
     assert ava[1].day == 1 and ava[3] == 3
 
 
+def test_a_batch_logs_its_own_sightings_and_counts_once(spark):
+    log = f"{new_work_dir(spark, 'first_seen_log_test')}/log"
+    append = _append_batch(log)
+    append(_names_file(spark, 2, ["Ava", "Ava", None]), 0)
+    for _ in range(2):  # a batch may run again
+        append(_names_file(spark, 1, ["Ava", "Ben"]), 1)
+    logged = spark.read.parquet(f"{log}/batch=000000000001/*")
+    assert {(r["userName"], r["rows"]) for r in logged.collect()} == {("Ava", 1), ("Ben", 1)}
+    for _ in range(2):
+        got = {(r["userName"], r["first_landed_at"].day, r["rows"]) for r in read_first_seen(spark, log).collect()}
+        assert got == {("Ava", 1, 3), ("Ben", 1, 1), (None, 2, 1)}
+        compact_first_seen(spark, log)
+
+
+def test_first_seen_stream_keeps_no_state_store(spark):
+    work = new_work_dir(spark, "first_seen_state_test")
+    _names_file(spark, 1, ["Ava"]).write.parquet(f"{work}/landing")
+    start_first_seen(spark, f"{work}/landing", NAMES_SCHEMA, f"{work}/log", f"{work}/ckpt").awaitTermination()
+    assert read_first_seen(spark, f"{work}/log").count() == 1
+    assert not files.child_names(spark, f"{work}/ckpt/state")
+
+
 def test_triggered_upsert_equals_batch_load_with_late_and_replayed_drops(spark):
     work = new_work_dir(spark, "triggered_test")
     at = datetime.datetime(2023, 12, 1)
